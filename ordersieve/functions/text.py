@@ -17,13 +17,9 @@ WHITESPACE_CLASS = (
     "\\u2028\\u2029\\u202F\\u205F\\u3000]"
 )
 
-# A maximal run of cased letters (upper, lower or title case), or a maximal
-# run of anything else.
-_CASE_RUNS = "\\p{LC}+|\\P{LC}+"
-
-# Text with no characters other than cased letters and single spaces can be
-# title-cased by initcap alone, which stays inside whole-stage codegen.
-_LETTERS_AND_SPACES = "^[\\p{LC} ]*$"
+# A character that is not a cased letter, followed by a cased letter: the
+# place where a new run of letters starts.
+_RUN_START = "(\\P{LC})(?=\\p{LC})"
 
 
 def squeeze_whitespace(col: Column) -> Column:
@@ -39,12 +35,17 @@ def title_case(col: Column) -> Column:
 
     A run restarts after any character that is not a cased letter, so
     ``o'neil`` gives ``O'Neil``, ``usb-c`` gives ``Usb-C`` and ``3m`` gives
-    ``3M``. Spark's ``initcap`` only restarts after spaces, so other text is
-    cut into letter and non-letter runs and each run is capitalized alone.
+    ``3M``. Spark's ``initcap`` only starts a word after a space, so the
+    text is prepared for it: spaces are parked as tabs, a space is put
+    before every letter that starts a run, ``initcap`` is applied, and the
+    inserted spaces are dropped and the tabs turned back into spaces.
+
+    Expects text squeezed by ``squeeze_whitespace``, which holds no tabs.
+    Everything stays a native expression inside whole-stage codegen.
     """
-    runs = F.regexp_extract_all(col, F.lit(_CASE_RUNS), 0)
-    by_runs = F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
-    return F.when(col.rlike(_LETTERS_AND_SPACES), F.initcap(col)).otherwise(by_runs)
+    parked = F.translate(col, " ", "\t")
+    split = F.regexp_replace(parked, _RUN_START, "$1 ")
+    return F.translate(F.replace(F.initcap(split), F.lit(" "), F.lit("")), "\t", " ")
 
 
 def standardize(col: Column) -> Column:

@@ -417,3 +417,69 @@ def reported_vs_calculated_by_region(spark: SparkSession, data_dir: str) -> Data
 def export_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.export_quality_monitor(order_audit(spark, data_dir).rows_with_flags())
 
+
+
+# Web-shop CSV exports ------------------------------------------------------
+
+
+def _csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ordersieve.sources.csv_export import read_raw_order_csv
+
+    return read_raw_order_csv(spark, table(data_dir, "raw_order_csv"))
+
+
+def scan_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed order rows from the web-shop CSV lines; malformed lines are written aside."""
+    from ordersieve.sources.csv_export import write_csv_scan
+
+    orders, _ = write_csv_scan(spark, _csv_lines(spark, data_dir), run_dir(spark, "scan_orders_csv"))
+    return orders
+
+
+def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed web-shop CSV lines with the reason, written beside the parsed rows."""
+    from ordersieve.sources.csv_export import write_csv_scan
+
+    _, quarantine = write_csv_scan(spark, _csv_lines(spark, data_dir), run_dir(spark, "csv_quarantine"))
+    return quarantine
+
+
+def combined_orders(store: DataFrame, web: DataFrame) -> DataFrame:
+    """Store and web-shop rows in one table, with a source name and a source order.
+
+    All store rows (by row_id) come before all web rows (by line_id); that
+    order decides which copy of a duplicate is kept.
+    """
+    from ordersieve.schemas import BUSINESS_COLUMNS
+
+    store_rows = store.select(
+        F.lit("store").alias("source"),
+        F.struct(F.lit(0).alias("rank"), F.col("row_id").alias("id")).alias("source_order"),
+        *BUSINESS_COLUMNS,
+    )
+    web_rows = web.select(
+        F.lit("web").alias("source"),
+        F.struct(F.lit(1).alias("rank"), F.col("line_id").alias("id")).alias("source_order"),
+        *BUSINESS_COLUMNS,
+    )
+    return store_rows.unionByName(web_rows)
+
+
+def run_combined_audit(spark: SparkSession, orders_path: str, csv_path: str, work_dir: str) -> DataFrame:
+    """Clean and deduplicate store and web-shop orders together.
+
+    Malformed CSV lines are written to ``work_dir/quarantine``. Returns the
+    source name and the 28 cleaned columns of every kept row.
+    """
+    from ordersieve.sources.csv_export import read_raw_order_csv, write_csv_scan
+
+    web, _ = write_csv_scan(spark, read_raw_order_csv(spark, csv_path), work_dir)
+    store = scan_orders(read_raw_orders(spark, orders_path))
+    audit = OrderAudit(combined_orders(store, web), order_col="source_order", carry=["source"])
+    return cleaned_from_variants(audit.variants, extra=["source"])
+
+
+def combined_sources_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_combined_audit(
+        spark, table(data_dir, "raw_orders"), table(data_dir, "raw_order_csv"), run_dir(spark, "combined_sources_audit")
+    )

@@ -42,6 +42,20 @@ def check_schema(actual: T.StructType, declared: T.StructType, what: str) -> Non
         raise SchemaMismatchError(f"{what}: " + "; ".join(problems))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that yields fewer scan tasks than the cluster has cores.
+
+    Cleaning is per-row work done in the scan stage, so a small input kept
+    in one row group would be cleaned by one core. Large inputs already
+    split into many more tasks than cores and pass through untouched, with
+    no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, what: str) -> DataFrame:
     """Read a Parquet table, check it against ``schema`` and return the declared columns.
 
@@ -50,7 +64,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, what: str)
     """
     df = spark.read.parquet(path)
     check_schema(df.schema, schema, what)
-    return df.select(*[f.name for f in schema.fields])
+    return spread_small_input(df.select(*[f.name for f in schema.fields]))
 
 
 def read_raw_orders(spark: SparkSession, path: str) -> DataFrame:
