@@ -6,6 +6,7 @@ from ordersieve.functions.numbers import (
     parse_decimal_text,
     parse_integer_text,
     parse_rate,
+    parse_squeezed_rate,
     round_half_even,
 )
 from ordersieve.functions.text import squeeze_whitespace, standardize, title_case
@@ -18,6 +19,7 @@ __all__ = [
     "parse_integer_text",
     "parse_flexible_date",
     "parse_rate",
+    "parse_squeezed_rate",
     "round_half_even",
     "squeeze_whitespace",
     "standardize",

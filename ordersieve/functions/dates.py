@@ -23,20 +23,43 @@ DATE_LAYOUTS: list[tuple[str, str, str]] = [
 ]
 
 
-def _read_layout(text: Column, shape: str, pattern: str) -> Column:
-    return F.when(text.rlike(shape), F.try_to_date(text, pattern))
+def _layout_index(text: Column) -> Column:
+    """Which layout could read the text, judged by its separators alone.
+
+    Only one layout can read a given text (each has its own separators, and
+    the two hyphen layouts differ in where the first hyphen is), so picking
+    it by cheap string searches lets every value run one shape check and
+    one parse instead of trying the layouts in turn.
+    """
+    hyphen = F.instr(text, "-")
+    return (
+        F.when(F.instr(text, " ") > 0, F.lit(0))
+        .when(F.instr(text, "/") > 0, F.lit(1))
+        .when(hyphen == 5, F.lit(3))
+        .when(hyphen > 0, F.lit(2))
+    )
+
+
+def _parse_text(text: Column, index: Column) -> Column:
+    parsed = F.lit(None).cast("date")
+    for i, (_, shape, pattern) in enumerate(DATE_LAYOUTS):
+        parsed = F.when((index == i) & text.rlike(shape), F.try_to_date(text, pattern)).otherwise(parsed)
+    return parsed
 
 
 def parse_flexible_date(col: Column) -> Column:
     """Parse date text written in any accepted layout; null when none reads it."""
     text = squeeze_whitespace(col)
-    return F.coalesce(*[_read_layout(text, shape, pattern) for _, shape, pattern in DATE_LAYOUTS])
+    return _parse_text(text, _layout_index(text))
 
 
 def date_layout(col: Column) -> Column:
-    """Name the first layout that reads the text: a layout name, 'unreadable' or 'missing'."""
+    """Name the layout that reads the text: a layout name, 'unreadable' or 'missing'."""
     text = squeeze_whitespace(col)
-    expr = F.when(col.isNull(), F.lit("missing"))
-    for name, shape, pattern in DATE_LAYOUTS:
-        expr = expr.when(_read_layout(text, shape, pattern).isNotNull(), F.lit(name))
-    return expr.otherwise(F.lit("unreadable"))
+    index = _layout_index(text)
+    names = F.array(*[F.lit(name) for name, _, _ in DATE_LAYOUTS])
+    return (
+        F.when(col.isNull(), F.lit("missing"))
+        .when(_parse_text(text, index).isNotNull(), F.element_at(names, index + 1))
+        .otherwise(F.lit("unreadable"))
+    )

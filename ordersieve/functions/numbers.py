@@ -31,7 +31,11 @@ def parse_rate(col: Column) -> Column:
     trailing percent signs and is divided by 100; anything unreadable is
     null. Nothing is clipped, so ``-0.19`` and bare ``70`` pass unchanged.
     """
-    text = squeeze_whitespace(col)
+    return parse_squeezed_rate(squeeze_whitespace(col))
+
+
+def parse_squeezed_rate(text: Column) -> Column:
+    """``parse_rate`` for text whose whitespace is already squeezed and trimmed."""
     percent_body = F.trim(F.regexp_replace(text, "%+$", ""))
     return F.when(text.endswith("%"), parse_decimal_text(percent_body) / F.lit(100.0)).otherwise(
         parse_decimal_text(text)

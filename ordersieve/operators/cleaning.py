@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ordersieve.functions import (
     parse_flexible_date,
     parse_rate,
+    parse_squeezed_rate,
     round_half_even,
     squeeze_whitespace,
     standardize,
@@ -235,8 +236,13 @@ def clean_rows(
     """
     df = standardize_text(scanned)
     df = fill_missing(df, fill_text)
-    df = df.withColumn("discount_is_percent_text", discount_is_percent_text(F.col("discount")))
-    df = parse_discount(df)
+    df = df.withColumn("_discount_text", squeeze_whitespace(F.col("discount")))
+    df = df.withColumns(
+        {
+            "discount_is_percent_text": F.coalesce(F.col("_discount_text").endswith("%"), F.lit(False)),
+            "parsed_discount": parse_squeezed_rate(F.col("_discount_text")),
+        }
+    )
     df = impute_discount(df)
     df = validate_discount(df, high_discount_threshold)
     df = parse_dates(df)
@@ -245,7 +251,7 @@ def clean_rows(
     df = recalculate_financials(df)
     df = reconcile_financials(df, money_tolerance)
     df = validate_status(df, completed_status)
-    return df.drop("parsed_discount", "imputed_discount")
+    return df.drop("_discount_text", "parsed_discount", "imputed_discount")
 
 
 __all__ = [

@@ -29,13 +29,30 @@ from ordersieve.operators.cleaning import (
     date_features,
     flag_mask,
     flag_text,
-    flag_text_from_mask,
     recalculate_financials,
 )
 from ordersieve.schemas import ALL_FLAGS, CLEANED_COLUMNS, ROW_FLAGS, VARIANT_KEY
 
 VARIANT_RULES = ("reference", "any_variant")
 
+# Row flags that copies of one variant can disagree on: they depend on how a
+# value was typed (a blank region and a typed "unknown" both clean to
+# Unknown; a blank discount and "0" both clean to 0; 0.50004 and 0.5 both
+# round to 0.5). Every other row flag is a function of the comparison key,
+# so all copies share it.
+VARYING_FLAGS = [
+    "missing_region",
+    "missing_ship_mode",
+    "missing_discount_filled_as_zero",
+    "negative_discount",
+    "unusually_high_discount",
+]
+
+
+def _bit(position: Column) -> Column:
+    """The long with only bit ``position`` set (positions below 53 are exact)."""
+    return F.pow(F.lit(2.0), position).cast("long")
+
 
 def variant_key(columns: list[str] | None = None) -> Column:
     """The comparison key as one struct value; struct equality treats nulls as equal."""
@@ -50,8 +67,10 @@ def summarize_variants(rows: DataFrame, order_col: str = "row_id", carry: list[s
     first row's order (field ``_order``, from ``order_col``), ``carry``
     columns, row flags and ``discount_is_percent_text``; per-flag row
     counts ``n_<flag>``; ``n_percent_text``; ``n_clean`` (rows without any
-    row-level flag); and ``flag_masks``, the distinct row-flag combinations
-    (at most 2^12 values, usually one).
+    row-level flag); and ``varying_patterns``, a bitmap of the distinct
+    combinations of ``VARYING_FLAGS`` seen among its rows (bit ``p`` set for
+    combination ``p``). Together with the first row's other flags it gives
+    every distinct flag text of the variant, with plain hash aggregation.
     """
     carry = [] if carry is None else carry
     fields = [F.col(order_col).alias("_order"), *[F.col(c) for c in [*carry, *ROW_FLAGS, "discount_is_percent_text"]]]
@@ -63,7 +82,7 @@ def summarize_variants(rows: DataFrame, order_col: str = "row_id", carry: list[s
         *counts,
         F.count_if(F.col("discount_is_percent_text")).alias("n_percent_text"),
         F.count_if(~any_flag(ROW_FLAGS)).alias("n_clean"),
-        F.collect_set(flag_mask(ROW_FLAGS)).alias("flag_masks"),
+        F.bit_or(_bit(flag_mask(VARYING_FLAGS))).alias("varying_patterns"),
     )
 
 
@@ -94,23 +113,36 @@ def conflict_rule(rule: str = "reference") -> Column:
 def flag_variants(variants: DataFrame, rule: str = "reference") -> DataFrame:
     """Add ``exact_duplicate_row`` and ``conflicting_duplicate_order_id`` to variants.
 
-    Variants without an order id never conflict and skip the id join, so
-    they are not all hashed to one partition.
+    The per-id results are joined back on a two-part key: whether the id is
+    null, and the id itself or, for null ids, a hash of the variant's key.
+    Variants without an id can never match (ids are never null on the other
+    side), so they never conflict, and the hash spreads them over all
+    partitions instead of sending every null id to one.
     """
-    ids = summarize_order_ids(variants).withColumn("conflicting_duplicate_order_id", conflict_rule(rule))
-    with_id = variants.where(F.col("order_id").isNotNull()).join(
-        ids.select("order_id", "id_rows", "variant_count", "id_first_order", "conflicting_duplicate_order_id"),
-        "order_id",
+    ids = summarize_order_ids(variants).select(
+        F.lit(False).alias("_id_missing"),
+        F.col("order_id").alias("_id_key"),
+        "id_rows",
+        "variant_count",
+        "id_first_order",
+        conflict_rule(rule).alias("conflicting_duplicate_order_id"),
     )
-    without_id = variants.where(F.col("order_id").isNull()).withColumns(
+    missing = F.col("order_id").isNull()
+    keyed = variants.withColumns(
         {
-            "id_rows": F.lit(None).cast("long"),
-            "variant_count": F.lit(None).cast("long"),
-            "id_first_order": F.lit(None).cast(variants.schema["first"].dataType["_order"].dataType),
-            "conflicting_duplicate_order_id": F.lit(False),
+            "_id_missing": missing,
+            "_id_key": F.when(missing, F.xxhash64(*[F.col(c) for c in VARIANT_KEY]).cast("string")).otherwise(
+                F.col("order_id")
+            ),
+        }
+    )
+    joined = keyed.join(ids, ["_id_missing", "_id_key"], "left").drop("_id_missing", "_id_key")
+    return joined.withColumns(
+        {
+            "conflicting_duplicate_order_id": F.coalesce(F.col("conflicting_duplicate_order_id"), F.lit(False)),
+            "exact_duplicate_row": F.col("variant_rows") > 1,
         }
     )
-    return with_id.unionByName(without_id).withColumn("exact_duplicate_row", F.col("variant_rows") > 1)
 
 
 def cleaned_from_variants(flagged: DataFrame, extra: list[str] | None = None, with_flags: bool = False) -> DataFrame:
@@ -154,17 +186,26 @@ def audit_rows(rows: DataFrame, flagged: DataFrame, order_col: str = "row_id") -
 
 
 def flag_texts_of_variants(flagged: DataFrame) -> DataFrame:
-    """Distinct (order_id, flag text) pairs of each variant's rows, from the masks."""
+    """(order_id, flag text) for every distinct flag combination of each variant.
+
+    The key-determined flags come from the first row; each set bit of
+    ``varying_patterns`` adds one combination of the varying flags.
+    """
+    patterns = F.filter(
+        F.sequence(F.lit(0), F.lit(2 ** len(VARYING_FLAGS) - 1)),
+        lambda p: F.col("varying_patterns").bitwiseAND(_bit(p)) != 0,
+    )
     exploded = flagged.select(
         "order_id",
         "exact_duplicate_row",
         "conflicting_duplicate_order_id",
-        F.explode("flag_masks").alias("mask"),
+        *[F.col("first")[f].alias(f) for f in ROW_FLAGS if f not in VARYING_FLAGS],
+        F.explode(patterns).alias("_pattern"),
     )
-    dup_bits = F.when(F.col("exact_duplicate_row"), F.lit(1 << len(ROW_FLAGS))).otherwise(F.lit(0)) + F.when(
-        F.col("conflicting_duplicate_order_id"), F.lit(1 << (len(ROW_FLAGS) + 1))
-    ).otherwise(F.lit(0))
-    return exploded.select("order_id", flag_text_from_mask(F.col("mask") + dup_bits, ALL_FLAGS).alias("data_quality_flag"))
+    varying = {
+        f: F.col("_pattern").bitwiseAND(F.lit(1 << i)) != 0 for i, f in enumerate(VARYING_FLAGS)
+    }
+    return exploded.withColumns(varying).select("order_id", flag_text(ALL_FLAGS).alias("data_quality_flag"))
 
 
 def variant_sizes(flagged: DataFrame) -> DataFrame:

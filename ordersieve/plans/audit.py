@@ -63,11 +63,39 @@ class OrderAudit:
             completed_status=p.completed_status,
         )
 
+    @cached_property
+    def variant_summary(self) -> DataFrame:
+        """One row per variant: size, first row and per-flag row counts."""
+        return summarize_variants(self.rows, self.order_col, self.carry)
+
     @cached_property
     def variants(self) -> DataFrame:
         """One row per variant with its duplicate and conflict flags."""
-        summary = summarize_variants(self.rows, self.order_col, self.carry)
-        return flag_variants(summary, self.conflict_rule)
+        return flag_variants(self.variant_summary, self.conflict_rule)
+
+    def materialize(self, work_dir: str, rows: bool = False) -> "OrderAudit":
+        """Write the variant table (and with ``rows`` the cleaned rows) and read from it.
+
+        Each stage is used by several branches of a plan (the id summary and
+        the variants themselves; the variant summary and the join back to
+        rows). Spark cannot share the work between branches that the
+        optimizer has pruned differently, so without a written copy the scan
+        and cleaning would run once per branch. A written table in the
+        shared folder also cuts the lineage: a lost executor costs only its
+        running tasks. ``work_dir`` must be a new folder for this run.
+        """
+        spark = self.scanned.sparkSession
+        base = work_dir.rstrip("/")
+
+        def written(df: DataFrame, name: str) -> DataFrame:
+            df.write.mode("overwrite").parquet(f"{base}/{name}")
+            return spark.read.parquet(f"{base}/{name}")
+
+        if rows:
+            self.rows = written(self.rows, "rows")
+        self.variant_summary = written(summarize_variants(self.rows, self.order_col, self.carry), "variant_summary")
+        self.variants = written(flag_variants(self.variant_summary, self.conflict_rule), "variants")
+        return self
 
     def cleaned(self) -> DataFrame:
         """The deduplicated table in its 28 columns (plus ``carry``)."""

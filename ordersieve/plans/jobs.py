@@ -67,8 +67,15 @@ def raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_orders(read_raw_orders(spark, table(data_dir, "raw_orders")))
 
 
-def order_audit(spark: SparkSession, data_dir: str, **options) -> OrderAudit:
-    """The audit preset over the store exports in ``data_dir``."""
+def order_audit(spark: SparkSession, data_dir: str, rows: bool = False, **options) -> OrderAudit:
+    """The audit preset over the store exports in ``data_dir``, with its variant
+    table (and with ``rows`` its cleaned rows) written to a new run folder."""
+    audit = OrderAudit(raw_orders(spark, data_dir), **options)
+    return audit.materialize(run_dir(spark, "order_audit"), rows=rows)
+
+
+def lazy_order_audit(spark: SparkSession, data_dir: str, **options) -> OrderAudit:
+    """The audit preset without written stages, for outputs that read one stage once."""
     return OrderAudit(raw_orders(spark, data_dir), **options)
 
 
@@ -137,19 +144,19 @@ def validate_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_audit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input row, cleaned, with all 14 flags and the flag text."""
-    return order_audit(spark, data_dir).audit_table()
+    return order_audit(spark, data_dir, rows=True).audit_table()
 
 
 def quality_flag_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_audit(spark, data_dir).rows_with_flags().select("row_id", "data_quality_flag")
+    return order_audit(spark, data_dir, rows=True).rows_with_flags().select("row_id", "data_quality_flag")
 
 
 def mark_exact_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_audit(spark, data_dir).rows_with_flags().select("row_id", "exact_duplicate_row")
+    return order_audit(spark, data_dir, rows=True).rows_with_flags().select("row_id", "exact_duplicate_row")
 
 
 def mark_conflicting_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_audit(spark, data_dir).rows_with_flags().select("row_id", "conflicting_duplicate_order_id")
+    return order_audit(spark, data_dir, rows=True).rows_with_flags().select("row_id", "conflicting_duplicate_order_id")
 
 
 def drop_exact_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,17 +282,6 @@ def rule_sheet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # Writing jobs --------------------------------------------------------------
 
 
-def materialize_variants(spark: SparkSession, audit: OrderAudit, work_dir: str) -> None:
-    """Write the variant table once and read every later output from it.
-
-    This is the single reading of the input per run: all outputs come from
-    the same written table, and a lost executor only costs the stage it
-    was running, not a rescan of the exports.
-    """
-    path = write_table(audit.variants, work_dir, "variants")
-    audit.variants = spark.read.parquet(path)
-
-
 def write_quality_report(spark: SparkSession, audit: OrderAudit, output_dir: str) -> DataFrame:
     """Write the seven summaries and flagged_rows under their names."""
     report = audit.quality_report()
@@ -301,15 +297,14 @@ def write_kpi_report(spark: SparkSession, cleaned: DataFrame, output_dir: str) -
 
 def run_quality_report(spark: SparkSession, input_path: str, output_dir: str, work_dir: str) -> DataFrame:
     """Compute and write the quality report; returns the 23 summary rows."""
-    audit = OrderAudit(scan_orders(read_raw_orders(spark, input_path)))
-    materialize_variants(spark, audit, work_dir)
+    audit = OrderAudit(scan_orders(read_raw_orders(spark, input_path))).materialize(work_dir)
     write_quality_report(spark, audit, output_dir)
     return audit.quality_report()
 
 
 def run_kpi_report(spark: SparkSession, input_path: str, output_dir: str, work_dir: str) -> DataFrame:
     """Compute and write the nine KPI tables; returns (table_name, row_count)."""
-    audit = OrderAudit(scan_orders(read_raw_orders(spark, input_path)))
+    audit = OrderAudit(scan_orders(read_raw_orders(spark, input_path))).materialize(work_dir)
     cleaned_path = write_table(audit.cleaned(), work_dir, "cleaned_orders")
     manifest = write_kpi_report(spark, spark.read.parquet(cleaned_path), output_dir)
     return manifest.withColumnRenamed("output_name", "table_name")
@@ -323,8 +318,7 @@ def run_order_audit(spark: SparkSession, input_path: str, output_dir: str, work_
     of (output_name, row_count). ``work_dir`` receives the intermediate
     variant table.
     """
-    audit = OrderAudit(scan_orders(read_raw_orders(spark, input_path)))
-    materialize_variants(spark, audit, work_dir)
+    audit = OrderAudit(scan_orders(read_raw_orders(spark, input_path))).materialize(work_dir)
     cleaned_manifest = write_tables(spark, {"cleaned_orders": audit.cleaned()}, output_dir)
     cleaned = spark.read.parquet(f"{output_dir.rstrip('/')}/cleaned_orders")
     quality_manifest = write_quality_report(spark, audit, output_dir)
@@ -351,7 +345,7 @@ def full_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unexplained_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.unexplained_mismatches(order_audit(spark, data_dir).rows)
+    return analysis.unexplained_mismatches(lazy_order_audit(spark, data_dir).rows)
 
 
 def conflict_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,7 +365,7 @@ def issue_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.flag_combinations(order_audit(spark, data_dir).rows_with_flags())
+    return analysis.flag_combinations(order_audit(spark, data_dir, rows=True).rows_with_flags())
 
 
 def duplicate_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,7 +409,7 @@ def reported_vs_calculated_by_region(spark: SparkSession, data_dir: str) -> Data
 
 
 def export_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.export_quality_monitor(order_audit(spark, data_dir).rows_with_flags())
+    return analysis.export_quality_monitor(order_audit(spark, data_dir, rows=True).rows_with_flags())
 
 
 
@@ -476,6 +470,7 @@ def run_combined_audit(spark: SparkSession, orders_path: str, csv_path: str, wor
     web, _ = write_csv_scan(spark, read_raw_order_csv(spark, csv_path), work_dir)
     store = scan_orders(read_raw_orders(spark, orders_path))
     audit = OrderAudit(combined_orders(store, web), order_col="source_order", carry=["source"])
+    audit.materialize(f"{work_dir.rstrip('/')}/audit")
     return cleaned_from_variants(audit.variants, extra=["source"])
 
 
