@@ -86,6 +86,26 @@ def summarize_variants(rows: DataFrame, order_col: str = "row_id", carry: list[s
     )
 
 
+def merge_variant_summaries(*summaries: DataFrame) -> DataFrame:
+    """Combine variant summaries of disjoint sets of rows into one.
+
+    Every summary column is a sum, a minimum or a bitwise or, so the result
+    equals the summary of all the rows together, whatever the order or
+    grouping of the parts.
+    """
+    union = summaries[0]
+    for other in summaries[1:]:
+        union = union.unionByName(other)
+    return union.groupBy(*VARIANT_KEY).agg(
+        F.sum("variant_rows").alias("variant_rows"),
+        F.min("first").alias("first"),
+        *[F.sum(f"n_{f}").alias(f"n_{f}") for f in ROW_FLAGS],
+        F.sum("n_percent_text").alias("n_percent_text"),
+        F.sum("n_clean").alias("n_clean"),
+        F.bit_or("varying_patterns").alias("varying_patterns"),
+    )
+
+
 def summarize_order_ids(variants: DataFrame) -> DataFrame:
     """One row per non-null order id: its rows, variants, smallest variant size
     and the order of its earliest row (``id_first_order``)."""

@@ -478,3 +478,49 @@ def combined_sources_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_combined_audit(
         spark, table(data_dir, "raw_orders"), table(data_dir, "raw_order_csv"), run_dir(spark, "combined_sources_audit")
     )
+
+
+# Incremental merges ----------------------------------------------------------
+
+
+def export_file_batches(rows: DataFrame, unit: str = "quarter") -> DataFrame:
+    """Each export file with the calendar ``unit`` of its first export time, in which it is merged."""
+    return rows.groupBy("export_file").agg(F.min("exported_at").alias("first_exported_at")).withColumn(
+        "merge_batch", F.date_trunc(unit, F.col("first_exported_at"))
+    )
+
+
+def merge_exports_in_order(table, rows: DataFrame, unit: str = "quarter") -> int:
+    """Merge export files into ``table`` in order of their first export time.
+
+    Files are taken in calendar batches (``unit``); each merge reads only
+    the rows of its batch's files. Returns the number of merges done.
+    """
+    files = export_file_batches(rows, unit)
+    batches = [r.merge_batch for r in files.select("merge_batch").distinct().orderBy("merge_batch").collect()]
+    merges = 0
+    for batch in batches:
+        batch_files = files.where(F.col("merge_batch") == F.lit(batch)).select("export_file")
+        merges += table.merge(rows.join(batch_files, "export_file", "left_semi"))
+    return merges
+
+
+def upsert_cleaned_orders(spark: SparkSession, data_dir: str, unit: str = "year") -> DataFrame:
+    """Merge the store exports into a persistent cleaned table, batch by batch.
+
+    Files are merged in order of their first export time, one calendar
+    ``unit`` of files per merge; the table after each merge equals a full
+    rebuild of the files merged so far.
+
+    The first batch is merged a second time at the end to show that a file
+    merged again changes nothing; the result equals ``cleaned_orders``.
+    """
+    from ordersieve.streaming.merge_table import MergeTable, new_table_dir
+
+    table = MergeTable(spark, new_table_dir(job_dir(spark, "upsert_cleaned_orders")))
+    rows = raw_orders(spark, data_dir)
+    merge_exports_in_order(table, rows, unit)
+    first = export_file_batches(rows, unit).orderBy("first_exported_at").limit(1).select("export_file")
+    if table.merge(rows.join(first, "export_file", "left_semi")):
+        raise RuntimeError("an export file was merged twice")
+    return table.cleaned()
