@@ -60,6 +60,26 @@ def variant_key(columns: list[str] | None = None) -> Column:
     return F.struct(*[F.col(c) for c in columns])
 
 
+# The first row's row flags and percent-text mark travel as bits of one
+# integer, so every aggregation buffer stays fixed-width and Spark can use
+# hash aggregation (a struct buffer forces sorting all rows).
+_FIRST_BITS = [*ROW_FLAGS, "discount_is_percent_text"]
+_COUNT_COLUMNS = [*[f"n_{f}" for f in ROW_FLAGS], "n_percent_text", "n_clean", "varying_patterns"]
+
+
+def _first_struct(order: Column, bits: Column, carry: dict[str, Column]) -> Column:
+    """The ``first`` struct from the first row's order, bit-packed flags and carried values."""
+    flags = [(bits.bitwiseAND(F.lit(1 << i)) != 0).alias(f) for i, f in enumerate(_FIRST_BITS)]
+    return F.struct(order.alias("_order"), *[v.alias(k) for k, v in carry.items()], *flags)
+
+
+def _with_first(aggregated: DataFrame, carry: list[str]) -> DataFrame:
+    first = _first_struct(
+        F.col("_first_order"), F.col("_first_bits"), {c: F.col(f"_first_{c}") for c in carry}
+    )
+    return aggregated.select(*VARIANT_KEY, "variant_rows", first.alias("first"), *_COUNT_COLUMNS)
+
+
 def summarize_variants(rows: DataFrame, order_col: str = "row_id", carry: list[str] | None = None) -> DataFrame:
     """One row per variant of cleaned, flagged rows.
 
@@ -70,20 +90,21 @@ def summarize_variants(rows: DataFrame, order_col: str = "row_id", carry: list[s
     row-level flag); and ``varying_patterns``, a bitmap of the distinct
     combinations of ``VARYING_FLAGS`` seen among its rows (bit ``p`` set for
     combination ``p``). Together with the first row's other flags it gives
-    every distinct flag text of the variant, with plain hash aggregation.
+    every distinct flag text of the variant.
     """
     carry = [] if carry is None else carry
-    fields = [F.col(order_col).alias("_order"), *[F.col(c) for c in [*carry, *ROW_FLAGS, "discount_is_percent_text"]]]
-    first = F.min(F.struct(*fields)).alias("first")
-    counts = [F.count_if(F.col(f)).alias(f"n_{f}") for f in ROW_FLAGS]
-    return rows.groupBy(*VARIANT_KEY).agg(
+    order = F.col(order_col)
+    aggregated = rows.groupBy(*VARIANT_KEY).agg(
         F.count(F.lit(1)).alias("variant_rows"),
-        first,
-        *counts,
+        F.min(order).alias("_first_order"),
+        F.min_by(flag_mask(_FIRST_BITS), order).alias("_first_bits"),
+        *[F.min_by(F.col(c), order).alias(f"_first_{c}") for c in carry],
+        *[F.count_if(F.col(f)).alias(f"n_{f}") for f in ROW_FLAGS],
         F.count_if(F.col("discount_is_percent_text")).alias("n_percent_text"),
         F.count_if(~any_flag(ROW_FLAGS)).alias("n_clean"),
         F.bit_or(_bit(flag_mask(VARYING_FLAGS))).alias("varying_patterns"),
     )
+    return _with_first(aggregated, carry)
 
 
 def merge_variant_summaries(*summaries: DataFrame) -> DataFrame:
@@ -96,14 +117,24 @@ def merge_variant_summaries(*summaries: DataFrame) -> DataFrame:
     union = summaries[0]
     for other in summaries[1:]:
         union = union.unionByName(other)
-    return union.groupBy(*VARIANT_KEY).agg(
+    carry = [f for f in union.schema["first"].dataType.fieldNames() if f not in ("_order", *_FIRST_BITS)]
+    first = F.col("first")
+    order = first["_order"]
+    packed = None
+    for i, f in enumerate(_FIRST_BITS):
+        term = F.when(first[f], F.lit(1 << i)).otherwise(F.lit(0))
+        packed = term if packed is None else packed + term
+    aggregated = union.groupBy(*VARIANT_KEY).agg(
         F.sum("variant_rows").alias("variant_rows"),
-        F.min("first").alias("first"),
+        F.min(order).alias("_first_order"),
+        F.min_by(packed, order).alias("_first_bits"),
+        *[F.min_by(first[c], order).alias(f"_first_{c}") for c in carry],
         *[F.sum(f"n_{f}").alias(f"n_{f}") for f in ROW_FLAGS],
         F.sum("n_percent_text").alias("n_percent_text"),
         F.sum("n_clean").alias("n_clean"),
         F.bit_or("varying_patterns").alias("varying_patterns"),
     )
+    return _with_first(aggregated, carry)
 
 
 def summarize_order_ids(variants: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def read_raw_orders(spark: SparkSession, path: str) -> DataFrame:
 def null_token(col: Column, tokens: list[str] | None = None) -> Column:
     """Null when the text equals a missing-value token exactly, else the text."""
     tokens = NULL_TOKENS if tokens is None else tokens
-    return F.when(~col.isin(tokens) | col.isNull(), col)
+    return F.when(~col.isin(tokens), col)
 
 
 def scan_orders(raw: DataFrame, tokens: list[str] | None = None) -> DataFrame:
