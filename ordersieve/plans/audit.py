@@ -73,8 +73,8 @@ class OrderAudit:
         """One row per variant with its duplicate and conflict flags."""
         return flag_variants(self.variant_summary, self.conflict_rule)
 
-    def materialize(self, work_dir: str, rows: bool = False) -> "OrderAudit":
-        """Write the variant table (and with ``rows`` the cleaned rows) and read from it.
+    def materialize(self, work_dir: str, rows: bool = False, flagged: bool = False) -> "OrderAudit":
+        """Write the variant summary (and with ``rows`` the cleaned rows) and read from it.
 
         Each stage is used by several branches of a plan (the id summary and
         the variants themselves; the variant summary and the join back to
@@ -83,6 +83,8 @@ class OrderAudit:
         and cleaning would run once per branch. A written table in the
         shared folder also cuts the lineage: a lost executor costs only its
         running tasks. ``work_dir`` must be a new folder for this run.
+        With ``flagged`` the flagged variants are written as well, for
+        jobs that derive several outputs from them.
         """
         spark = self.scanned.sparkSession
         base = work_dir.rstrip("/")
@@ -94,7 +96,12 @@ class OrderAudit:
         if rows:
             self.rows = written(self.rows, "rows")
         self.variant_summary = written(summarize_variants(self.rows, self.order_col, self.carry), "variant_summary")
-        self.variants = written(flag_variants(self.variant_summary, self.conflict_rule), "variants")
+        # Flagging reads the written summary twice (variants and per-id
+        # results). For one output that is cheaper than writing the flagged
+        # table too; jobs with several outputs ask for it with ``flagged``.
+        self.variants = flag_variants(self.variant_summary, self.conflict_rule)
+        if flagged:
+            self.variants = written(self.variants, "variants")
         return self
 
     def cleaned(self) -> DataFrame:

@@ -297,7 +297,7 @@ def write_kpi_report(spark: SparkSession, cleaned: DataFrame, output_dir: str) -
 
 def run_quality_report(spark: SparkSession, input_path: str, output_dir: str, work_dir: str) -> DataFrame:
     """Compute and write the quality report; returns the 23 summary rows."""
-    audit = OrderAudit(scan_orders(read_raw_orders(spark, input_path))).materialize(work_dir)
+    audit = OrderAudit(scan_orders(read_raw_orders(spark, input_path))).materialize(work_dir, flagged=True)
     write_quality_report(spark, audit, output_dir)
     return audit.quality_report()
 
@@ -318,7 +318,7 @@ def run_order_audit(spark: SparkSession, input_path: str, output_dir: str, work_
     of (output_name, row_count). ``work_dir`` receives the intermediate
     variant table.
     """
-    audit = OrderAudit(scan_orders(read_raw_orders(spark, input_path))).materialize(work_dir)
+    audit = OrderAudit(scan_orders(read_raw_orders(spark, input_path))).materialize(work_dir, flagged=True)
     cleaned_manifest = write_tables(spark, {"cleaned_orders": audit.cleaned()}, output_dir)
     cleaned = spark.read.parquet(f"{output_dir.rstrip('/')}/cleaned_orders")
     quality_manifest = write_quality_report(spark, audit, output_dir)
@@ -442,20 +442,18 @@ def combined_orders(store: DataFrame, web: DataFrame) -> DataFrame:
     """Store and web-shop rows in one table, with a source name and a source order.
 
     All store rows (by row_id) come before all web rows (by line_id); that
-    order decides which copy of a duplicate is kept.
+    order decides which copy of a duplicate is kept. The order is one
+    decimal, source rank times 10^19 plus the id (ids are non-negative
+    longs, below 10^19), so it stays a fixed-width aggregation value.
     """
     from ordersieve.schemas import BUSINESS_COLUMNS
 
-    store_rows = store.select(
-        F.lit("store").alias("source"),
-        F.struct(F.lit(0).alias("rank"), F.col("row_id").alias("id")).alias("source_order"),
-        *BUSINESS_COLUMNS,
-    )
-    web_rows = web.select(
-        F.lit("web").alias("source"),
-        F.struct(F.lit(1).alias("rank"), F.col("line_id").alias("id")).alias("source_order"),
-        *BUSINESS_COLUMNS,
-    )
+    def source_order(rank: int, id_col: str):
+        offset = F.lit(str(rank * 10**19)).cast("decimal(38,0)")
+        return (offset + F.col(id_col).cast("decimal(38,0)")).cast("decimal(38,0)").alias("source_order")
+
+    store_rows = store.select(F.lit("store").alias("source"), source_order(0, "row_id"), *BUSINESS_COLUMNS)
+    web_rows = web.select(F.lit("web").alias("source"), source_order(1, "line_id"), *BUSINESS_COLUMNS)
     return store_rows.unionByName(web_rows)
 
 

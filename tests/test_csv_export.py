@@ -158,3 +158,14 @@ def test_every_line_is_accounted_for(spark):
     repeats = df.where(F.col("line_no") != 1).join(header_text, "export_file").where(F.col("line") == F.col("header")).count()
     empty = df.where((F.col("line_no") != 1) & (F.col("line") == "")).count()
     assert total == headers + repeats + empty + parsed + quarantined
+
+
+def test_combined_store_rows_equal_cleaned_orders(spark):
+    from compare import diff
+    from ordersieve.plans import jobs
+
+    folder = data_dir("sf0.01")
+    combined = jobs.combined_sources_audit(spark, folder)
+    store = [tuple(r)[1:] for r in combined.where(F.col("source") == "store").collect()]
+    assert not diff(store, [tuple(r) for r in jobs.cleaned_orders(spark, folder).collect()])
+    assert combined.where(F.col("source") == "web").count() > 0
