@@ -111,11 +111,6 @@ def validate_discount(df: DataFrame, threshold: float = HIGH_DISCOUNT_THRESHOLD)
     )
 
 
-def discount_is_percent_text(col: Column) -> Column:
-    """True when the discount was typed as percent text, readable or not."""
-    return F.coalesce(squeeze_whitespace(col).endswith("%"), F.lit(False))
-
-
 def parse_dates(df: DataFrame) -> DataFrame:
     """Replace the order and ship date texts by dates; unreadable text is null.
 
@@ -209,13 +204,6 @@ def flag_mask(flags: list[str]) -> Column:
     )
 
 
-def flag_text_from_mask(mask: Column, flags: list[str]) -> Column:
-    """Rebuild the flag text from a mask made by ``flag_mask``."""
-    parts = [F.when((mask.bitwiseAND(F.lit(1 << i))) != 0, F.lit(f)) for i, f in enumerate(flags)]
-    text = F.concat_ws(FLAG_SEPARATOR, *parts)
-    return F.when(text == F.lit(""), F.lit(OK_TEXT)).otherwise(text)
-
-
 def any_flag(flags: list[str]) -> Column:
     """True when any of the given flags is true."""
     return reduce(lambda a, b: a | b, [F.col(f) for f in flags])
@@ -260,11 +248,9 @@ __all__ = [
     "clean_rows",
     "date_features",
     "discount_guards",
-    "discount_is_percent_text",
     "fill_missing",
     "flag_mask",
     "flag_text",
-    "flag_text_from_mask",
     "impute_discount",
     "parse_dates",
     "parse_discount",

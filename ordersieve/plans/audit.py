@@ -19,7 +19,6 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ordersieve.operators.cleaning import clean_rows
 from ordersieve.operators.duplicates import (
@@ -139,7 +138,3 @@ class OrderAudit:
     def problem_payments(self) -> DataFrame:
         return problem_payments(self.cleaned())
 
-
-def kept_rows(rows_with_flags: DataFrame) -> DataFrame:
-    """The rows that survive deduplication."""
-    return rows_with_flags.where(F.col("kept"))

@@ -8,6 +8,7 @@ folder by itself.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,13 +19,19 @@ class WorkspaceError(RuntimeError):
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir``."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise WorkspaceError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return configured.rstrip("/")
+    """The shared folder from ``spark.checkpoint.dir``.
+
+    When it is unset and Spark runs in local mode, where the machine's own
+    disk is all there is, a new temporary folder is taken and set as the
+    session's checkpoint folder. On a cluster an unset folder is an error.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ordersieve-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
+    raise WorkspaceError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
