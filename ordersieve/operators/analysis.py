@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersieve.functions.dates import DATE_LAYOUTS, date_layout, parse_flexible_date
-from ordersieve.functions.text import standardize
+from ordersieve.functions.text import squeeze_whitespace, standardize
 from ordersieve.operators.kpis import drop_null_keys, exact_sum, sales_measures
 from ordersieve.schemas import ALL_FLAGS, CONFLICT_FIELDS, ROW_FLAGS, TEXT_COLUMNS
 
@@ -190,39 +190,52 @@ def standardization_changes(scanned: DataFrame, columns: list[str] | None = None
 
 
 def date_format_usage(scanned: DataFrame, columns: tuple[str, ...] = ("order_date", "ship_date")) -> DataFrame:
-    """How many values of each date column each layout reads; also unreadable and missing."""
-    layouts = [name for name, _, _ in DATE_LAYOUTS] + ["unreadable", "missing"]
-    aggs = []
-    keys = []
-    for c in columns:
-        layout = date_layout(F.col(c))
-        for i, name in enumerate(layouts):
-            alias = f"{c}__{i}"
-            aggs.append(F.count_if(layout == F.lit(name)).alias(alias))
-            keys.append((c, name, alias))
-    one_row = scanned.agg(*aggs)
-    structs = [
-        F.struct(F.lit(c).alias("column_name"), F.lit(name).alias("layout"), F.col(alias).alias("rows"))
-        for c, name, alias in keys
-    ]
-    return one_row.select(F.inline(F.array(*structs))).where(F.col("rows") > 0)
+    """How many values of each date column each layout reads; also unreadable and missing.
+
+    Each value's layout is worked out once; the (column, layout) pairs are
+    then counted with a grouped aggregation.
+    """
+    layouts = scanned.select(*[date_layout(F.col(c)).alias(c) for c in columns])
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("layout")) for c in columns])
+    return (
+        layouts.select(F.inline(pairs))
+        .groupBy("column_name", "layout")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .orderBy("column_name", F.desc("rows"))
+    )
+
+
+_LEADING_NUMBERS = "^([0-9]{1,2})[/-]([0-9]{1,2})[/-][0-9]{4}$"
 
 
 def ambiguous_dates(scanned: DataFrame, columns: tuple[str, ...] = ("order_date", "ship_date")) -> DataFrame:
-    """Dates read by a slash or day-first hyphen layout whose day and month could swap."""
+    """Dates read by a slash or day-first hyphen layout whose day and month could swap.
+
+    The two leading numbers are taken from the text itself; with a slash
+    they are month and day, with a leading hyphenated day they are day and
+    month. Keeping the row filter to these cheap values stops the optimizer
+    from copying the full date parse into the filter several times.
+    """
     parts = []
     for c in columns:
-        layout = date_layout(F.col(c))
-        parsed = parse_flexible_date(F.col(c))
-        day, month = F.dayofmonth(parsed), F.month(parsed)
-        ambiguous = layout.isin("M/d/yyyy", "d-M-yyyy") & (day <= 12) & (month <= 12) & (day != month)
+        text = squeeze_whitespace(F.col(c))
+        first = F.regexp_extract(text, _LEADING_NUMBERS, 1).try_cast("int")
+        second = F.regexp_extract(text, _LEADING_NUMBERS, 2).try_cast("int")
+        candidates = scanned.select(
+            "row_id", F.col(c).alias("raw_value"), first.alias("_first"), second.alias("_second")
+        ).where((F.col("_first") <= 12) & (F.col("_second") <= 12) & (F.col("_first") != F.col("_second")))
+        read = candidates.withColumn("parsed_date", parse_flexible_date(F.col("raw_value"))).where(
+            F.col("parsed_date").isNotNull()
+        )
         parts.append(
-            scanned.where(ambiguous).select(
+            read.select(
                 "row_id",
                 F.lit(c).alias("column_name"),
-                F.col(c).alias("raw_value"),
-                parsed.alias("parsed_date"),
-                F.make_date(F.year(parsed), day, month).alias("swapped_date"),
+                "raw_value",
+                "parsed_date",
+                F.make_date(
+                    F.year("parsed_date"), F.dayofmonth("parsed_date"), F.month("parsed_date")
+                ).alias("swapped_date"),
             )
         )
     return reduce(DataFrame.unionByName, parts)

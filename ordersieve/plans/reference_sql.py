@@ -452,3 +452,100 @@ DUPLICATE_PATTERN_CENSUS = ORDER_AUDIT + (
     " GROUP BY order_id) GROUP BY pattern"
 )
 
+
+_LAYOUT_CASES = [
+    ("d MMM yyyy", "[0-9]{1,2} [A-Za-z]{3} [0-9]{4}", "%d %b %Y"),
+    ("M/d/yyyy", "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "%m/%d/%Y"),
+    ("d-M-yyyy", "[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}", "%d-%m-%Y"),
+    ("yyyy-M-d", "[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", "%Y-%m-%d"),
+]
+
+
+def _layout_name(column: str) -> str:
+    t = _squeeze(column)
+    cases = " ".join(
+        f"WHEN regexp_full_match({t}, '{shape}') AND try_strptime({t}, '{fmt}') IS NOT NULL THEN '{name}'"
+        for name, shape, fmt in _LAYOUT_CASES
+    )
+    return f"CASE WHEN {column} IS NULL THEN 'missing' {cases} ELSE 'unreadable' END"
+
+
+DATE_FORMAT_USAGE = ORDER_AUDIT + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {_layout_name(c)} AS layout, count(*) AS rows FROM scanned GROUP BY 2"
+    for c in ("order_date", "ship_date")
+)
+
+STANDARDIZATION_CHANGES = ORDER_AUDIT + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name,"
+    f" count(*) FILTER (WHERE {c} IS NOT NULL AND {c} <> {_title(_squeeze(c))}) AS changed_rows,"
+    f" count(*) FILTER (WHERE {_title(_squeeze(c))} = '') AS empty_rows,"
+    f" count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM scanned"
+    for c in TEXT_COLUMNS
+)
+
+AMBIGUOUS_DATES = ORDER_AUDIT + " UNION ALL ".join(
+    f"SELECT row_id, '{c}' AS column_name, {c} AS raw_value, {_date(c)} AS parsed_date,"
+    f" make_date(year({_date(c)}), day({_date(c)}), month({_date(c)})) AS swapped_date FROM scanned"
+    f" WHERE ({_layout_name(c)}) IN ('M/d/yyyy', 'd-M-yyyy') AND day({_date(c)}) <= 12"
+    f" AND month({_date(c)}) <= 12 AND day({_date(c)}) <> month({_date(c)})"
+    for c in ("order_date", "ship_date")
+)
+
+WEIGHTED_MARGIN_BY_GROUP = ORDER_AUDIT + " UNION ALL ".join(
+    f"SELECT '{d}' AS dimension, {d} AS group_value,"
+    " COALESCE(sum(calculated_sales::DECIMAL(38,2))::DOUBLE, 0.0) AS total_calculated_sales,"
+    " COALESCE(sum(calculated_profit::DECIMAL(38,2))::DOUBLE, 0.0) AS total_calculated_profit,"
+    " count(order_id) AS order_count,"
+    " CASE WHEN COALESCE(sum(calculated_sales::DECIMAL(38,2))::DOUBLE, 0.0) <> 0"
+    " THEN COALESCE(sum(calculated_profit::DECIMAL(38,2))::DOUBLE, 0.0)"
+    " / COALESCE(sum(calculated_sales::DECIMAL(38,2))::DOUBLE, 0.0) END AS weighted_profit_margin"
+    f" FROM completed WHERE {d} IS NOT NULL GROUP BY {d}"
+    for d in ("region", "category", "segment")
+)
+
+_CONFLICT_FIELD_LIST = [
+    "customer_id", "customer_name", "segment", "region", "state", "city", "category", "sub_category",
+    "product_name", "ship_mode", "quantity", "unit_price", "cleaned_discount", "sales", "cost", "profit",
+    "payment_status", "order_status", "order_date", "ship_date",
+]
+
+CONFLICT_EVIDENCE = ORDER_AUDIT + (
+    "SELECT order_id, count(*) AS row_count, count(DISTINCT first_row_id) AS variant_count, "
+    "list_filter(["
+    + ", ".join(
+        f"CASE WHEN count(DISTINCT {{'v': {c}}}) > 1 THEN '{c}' END" for c in _CONFLICT_FIELD_LIST
+    )
+    + "], lambda x: x IS NOT NULL) AS differing_columns"
+    " FROM audit WHERE conflicting_duplicate_order_id GROUP BY order_id"
+)
+
+_KPI_GROUPS = [("sales_by_region", "region"), ("sales_by_category", "category"), ("profit_margin_by_segment", "segment")]
+
+
+def _kpi_values() -> str:
+    parts = []
+    for source, group in _KPI_GROUPS:
+        grouped = (
+            f"SELECT {group} AS g, {_measures()} FROM completed WHERE {group} IS NOT NULL GROUP BY {group}"
+        )
+        for measure in ("total_calculated_sales", "avg_profit_margin"):
+            parts.append(
+                f"SELECT '{source}' AS source, '{measure}' AS measure, g AS group_value,"
+                f" {measure}::DOUBLE AS value, true AS both_ends FROM ({grouped})"
+            )
+    parts.append(
+        "SELECT 'order_status_by_region_long' AS source, 'order_count:' || order_status AS measure,"
+        f" region AS group_value, order_count::DOUBLE AS value, false AS both_ends FROM ({_STATUS_LONG})"
+    )
+    return " UNION ALL ".join(parts)
+
+
+KPI_EXTREMES = ORDER_AUDIT + (
+    f", kpi_values AS ({_kpi_values()}),"
+    " bounds AS (SELECT source, measure, max(value) AS hi, min(value) AS lo FROM kpi_values"
+    " WHERE value IS NOT NULL GROUP BY source, measure)"
+    " SELECT v.source, v.measure, 'highest' AS extreme, v.group_value, v.value FROM kpi_values v"
+    " JOIN bounds b USING (source, measure) WHERE v.value = b.hi"
+    " UNION ALL SELECT v.source, v.measure, 'lowest' AS extreme, v.group_value, v.value FROM kpi_values v"
+    " JOIN bounds b USING (source, measure) WHERE v.both_ends AND v.value = b.lo"
+)

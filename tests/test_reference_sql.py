@@ -66,6 +66,12 @@ PAIRS = {
     "reported_vs_calculated_by_region": (jobs.reported_vs_calculated_by_region, ref.REPORTED_VS_CALCULATED_BY_REGION),
     "export_quality_monitor": (jobs.export_quality_monitor, ref.EXPORT_QUALITY_MONITOR),
     "upsert_cleaned_orders": (jobs.upsert_cleaned_orders, ref.CLEANED_ORDERS),
+    "date_format_usage": (jobs.date_format_usage, ref.DATE_FORMAT_USAGE),
+    "standardization_changes": (jobs.standardization_changes, ref.STANDARDIZATION_CHANGES),
+    "ambiguous_dates": (jobs.ambiguous_dates, ref.AMBIGUOUS_DATES),
+    "weighted_margin_by_group": (jobs.weighted_margin_by_group, ref.WEIGHTED_MARGIN_BY_GROUP),
+    "conflict_evidence": (jobs.conflict_evidence, ref.CONFLICT_EVIDENCE),
+    "kpi_extremes": (jobs.kpi_extremes, ref.KPI_EXTREMES),
 }
 ODD_DATA = ["cleaned_orders", "order_audit_rows", "quality_report", "flagged_rows", "sales_by_region", "duplicate_pattern_census"]
 
