@@ -114,19 +114,38 @@ def flag_combinations(rows_with_flags: DataFrame) -> DataFrame:
     ).orderBy(F.desc("rows"), "data_quality_flag")
 
 
-def duplicate_variants(flagged: DataFrame) -> DataFrame:
+def duplicate_variants(flagged: DataFrame, work_dir: str) -> DataFrame:
     """The variants of every repeated order id, numbered by their first row.
 
-    The numbering window is partitioned by order id over variants, one row
-    each, so its size is the id's number of distinct variants.
+    An id may have very many variants, so they are not numbered with a
+    window per id (that puts all of an id's variants in one task). Instead
+    the variants are sorted by (order_id, first row) across all partitions
+    (range partitioning splits a large id over several tasks) and written
+    with their position inside their partition. An id's number of variants
+    in each partition, summed over the partitions before it, gives the
+    offset to add; that step sees one row per id and partition.
+    ``work_dir`` receives the sorted table and must be new for this run.
     """
+    spark = flagged.sparkSession
     repeated = flagged.where(F.col("id_rows") > 1).select(
         "order_id", F.col("first")["_order"].alias("first_row_id"), F.col("variant_rows").alias("row_count")
     )
-    numbering = Window.partitionBy("order_id").orderBy("first_row_id")
-    return repeated.select(
+    path = f"{work_dir.rstrip('/')}/sorted_variants"
+    (
+        repeated.orderBy("order_id", "first_row_id")
+        .withColumns({"_part": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()})
+        .write.parquet(path)
+    )
+    placed = spark.read.parquet(path)
+    per_part = placed.groupBy("order_id", "_part").agg(
+        F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_in_part")
+    )
+    before = Window.partitionBy("order_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_in_part").over(before), F.lit(0)))
+    numbered = placed.join(offsets, ["order_id", "_part"])
+    return numbered.select(
         "order_id",
-        F.row_number().over(numbering).cast("int").alias("variant_no"),
+        (F.col("_offset") + F.col("_pos") - F.col("_start") + 1).cast("int").alias("variant_no"),
         "first_row_id",
         "row_count",
     )

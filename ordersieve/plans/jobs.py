@@ -369,7 +369,7 @@ def flag_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.duplicate_variants(order_audit(spark, data_dir).variants)
+    return analysis.duplicate_variants(order_audit(spark, data_dir).variants, run_dir(spark, "duplicate_variants"))
 
 
 def duplicate_pattern_census(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,3 +127,31 @@ def test_hot_key_is_combined(spark):
     assert report["Total raw rows"] == 6000
     assert report["Rows remaining after dedup"] == 3001
     assert report["Conflicting duplicate order_ids (same ID, different data)"] == 0
+
+
+def test_variant_numbering_spans_partitions(spark, scratch_dir):
+    """One id with many variants spread over several sorted partitions is numbered 1..n."""
+    from ordersieve.operators.analysis import duplicate_variants
+
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ids = F.when(F.col("id") < 400, F.lit("HOT")).otherwise(F.concat(F.lit("ID-"), (F.col("id") % 50).cast("string")))
+        flagged = spark.range(600).select(
+            ids.alias("order_id"),
+            F.struct((F.col("id") * 7 % 600).alias("_order")).alias("first"),
+            F.lit(1).cast("long").alias("variant_rows"),
+        )
+        id_rows = flagged.groupBy("order_id").agg(F.count(F.lit(1)).alias("id_rows"))
+        flagged = flagged.join(id_rows, "order_id")
+        rows = duplicate_variants(flagged, scratch_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    by_id = {}
+    for r in rows:
+        by_id.setdefault(r.order_id, []).append((r.first_row_id, r.variant_no))
+    for pairs in by_id.values():
+        pairs.sort()
+        assert [n for _, n in pairs] == list(range(1, len(pairs) + 1))
+    assert len(by_id["HOT"]) == 400
