@@ -5,7 +5,7 @@ equal, nulls equal to nulls. A *variant* is the set of rows sharing one key.
 Every row of a variant with two or more rows is an exact duplicate; only
 the first row (smallest source order) of each variant is kept. An order id
 on two or more rows is *conflicting* when at least one of its variants has
-exactly one row. That is the rule as it has always been applied: with
+exactly one row (``rule="single_row_variant"``, the default): with
 variants A and B, ``AB``, ``AAB`` and ``ABB`` conflict, ``AA`` does not, and
 ``AABB`` is missed. ``rule="any_variant"`` flags every id with more than
 one variant instead.
@@ -33,7 +33,7 @@ from ordersieve.operators.cleaning import (
 )
 from ordersieve.schemas import ALL_FLAGS, CLEANED_COLUMNS, ROW_FLAGS, VARIANT_KEY
 
-VARIANT_RULES = ("reference", "any_variant")
+VARIANT_RULES = ("single_row_variant", "any_variant")
 
 # Row flags that copies of one variant can disagree on: they depend on how a
 # value was typed (a blank region and a typed "unknown" both clean to
@@ -152,16 +152,16 @@ def summarize_order_ids(variants: DataFrame) -> DataFrame:
     )
 
 
-def conflict_rule(rule: str = "reference") -> Column:
+def conflict_rule(rule: str = "single_row_variant") -> Column:
     """The conflict decision over ``id_rows``, ``variant_count`` and ``smallest_variant``."""
-    if rule == "reference":
+    if rule == "single_row_variant":
         return (F.col("id_rows") > 1) & (F.col("smallest_variant") == 1)
     if rule == "any_variant":
         return F.col("variant_count") > 1
     raise ValueError(f"unknown conflict rule {rule!r}; use one of {VARIANT_RULES}")
 
 
-def flag_variants(variants: DataFrame, rule: str = "reference") -> DataFrame:
+def flag_variants(variants: DataFrame, rule: str = "single_row_variant") -> DataFrame:
     """Add ``exact_duplicate_row`` and ``conflicting_duplicate_order_id`` to variants.
 
     The per-id results are joined back on a two-part key: whether the id is

@@ -46,7 +46,7 @@ class OrderAudit:
 
     scanned: DataFrame
     params: RuleParameters = field(default_factory=RuleParameters)
-    conflict_rule: str = "reference"
+    conflict_rule: str = "single_row_variant"
     order_col: str = "row_id"
     carry: list[str] = field(default_factory=list)
 
