@@ -20,17 +20,25 @@ from ordersieve.schemas import COMPLETED_STATUS, PROBLEM_PAYMENTS
 
 MONEY_DECIMAL = "decimal(38,2)"
 MARGIN_DECIMAL = "decimal(38,4)"
+# Values beyond this size (or infinite, or NaN) do not fit the decimal sums;
+# a group holding one is summed in double instead, as a float sum would be.
+DECIMAL_SAFE_LIMIT = 1e30
+
+
+def _sum_as_double(col: Column, decimal_type: str) -> Column:
+    """Exact decimal sum turned into a double when every value fits, else the double sum."""
+    fits = F.coalesce(F.max(F.abs(col)) < F.lit(DECIMAL_SAFE_LIMIT), F.lit(True))
+    return F.when(fits, F.sum(col.try_cast(decimal_type)).cast("double")).otherwise(F.sum(col))
 
 
 def exact_sum(col: Column, decimal_type: str = MONEY_DECIMAL) -> Column:
     """Sum of a double column as a double, 0 when every value is null."""
-    return F.coalesce(F.sum(col.cast(decimal_type)).cast("double"), F.lit(0.0))
+    return F.coalesce(_sum_as_double(col, decimal_type), F.lit(0.0))
 
 
 def exact_mean(col: Column, decimal_type: str = MARGIN_DECIMAL) -> Column:
     """Plain mean of the non-null values, null when there are none."""
-    total = F.sum(col.cast(decimal_type)).cast("double")
-    return F.when(F.count(col) > 0, total / F.count(col).cast("double"))
+    return F.when(F.count(col) > 0, _sum_as_double(col, decimal_type) / F.count(col).cast("double"))
 
 
 def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
