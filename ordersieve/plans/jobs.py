@@ -283,9 +283,17 @@ def rule_sheet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_quality_report(spark: SparkSession, audit: OrderAudit, output_dir: str) -> DataFrame:
-    """Write the seven summaries and flagged_rows under their names."""
-    report = audit.quality_report()
-    tables = {name: report.where(F.col("report") == name).select("Metric", "Count") for name in SUMMARY_NAMES}
+    """Write the seven summaries and flagged_rows under their names.
+
+    The summaries are one fixed set of 23 counts, computed in one
+    aggregation and then split into their tables.
+    """
+    report = audit.quality_report().collect()
+    schema = "Metric string, Count bigint"
+    tables = {
+        name: spark.createDataFrame([(r.Metric, r.Count) for r in report if r.report == name], schema)
+        for name in SUMMARY_NAMES
+    }
     tables["flagged_rows"] = audit.flagged_rows()
     return write_tables(spark, tables, output_dir)
 

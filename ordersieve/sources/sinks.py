@@ -31,7 +31,7 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], output_dir:
     counts = []
     for name, df in tables.items():
         path = write_table(df, output_dir, name)
-        counts.append((name, spark.read.parquet(path).count()))
+        counts.append((name, spark.read.schema(df.schema).parquet(path).count()))
     schema = T.StructType(
         [T.StructField("output_name", T.StringType(), False), T.StructField("row_count", T.LongType(), False)]
     )
