@@ -549,3 +549,43 @@ KPI_EXTREMES = ORDER_AUDIT + (
     " UNION ALL SELECT v.source, v.measure, 'lowest' AS extreme, v.group_value, v.value FROM kpi_values v"
     " JOIN bounds b USING (source, measure) WHERE v.both_ends AND v.value = b.lo"
 )
+
+
+def _row_counts(outputs: list[tuple[str, str]], name_column: str) -> str:
+    """Row counts of several outputs, each given by its full statement above."""
+    parts = []
+    for name, statement in outputs:
+        body = statement[len(ORDER_AUDIT):]
+        parts.append(f"SELECT '{name}' AS {name_column}, (SELECT count(*) FROM ({body})) AS row_count")
+    return ORDER_AUDIT + " UNION ALL ".join(parts)
+
+
+_KPI_OUTPUTS = [
+    ("sales_by_region", SALES_BY_REGION),
+    ("sales_by_category", SALES_BY_CATEGORY),
+    ("sales_by_subcategory", SALES_BY_SUBCATEGORY),
+    ("profit_margin_by_segment", PROFIT_MARGIN_BY_SEGMENT),
+    ("sales_by_month", SALES_BY_MONTH),
+    ("shipping_by_mode", SHIPPING_BY_MODE),
+    ("order_status_by_region", ORDER_STATUS_BY_REGION),
+    ("order_status_by_region_long", ORDER_STATUS_BY_REGION_LONG),
+    ("payment_status_by_region", PAYMENT_STATUS_BY_REGION),
+]
+
+KPI_REPORT_MANIFEST = _row_counts(_KPI_OUTPUTS, "table_name")
+
+FULL_AUDIT_MANIFEST = _row_counts(
+    [
+        ("cleaned_orders", CLEANED_ORDERS),
+        ("missing_value_summary", MISSING_VALUE_SUMMARY),
+        ("duplicate_summary", DUPLICATE_SUMMARY),
+        ("invalid_discount_summary", INVALID_DISCOUNT_SUMMARY),
+        ("date_issue_summary", DATE_ISSUE_SUMMARY),
+        ("order_status_issue_summary", ORDER_STATUS_ISSUE_SUMMARY),
+        ("sales_profit_mismatch_summary", SALES_PROFIT_MISMATCH_SUMMARY),
+        ("final_clean_vs_flagged_count", FINAL_CLEAN_VS_FLAGGED_COUNT),
+        ("flagged_rows", FLAGGED_ROWS),
+        *_KPI_OUTPUTS,
+    ],
+    "output_name",
+)

@@ -72,6 +72,8 @@ PAIRS = {
     "weighted_margin_by_group": (jobs.weighted_margin_by_group, ref.WEIGHTED_MARGIN_BY_GROUP),
     "conflict_evidence": (jobs.conflict_evidence, ref.CONFLICT_EVIDENCE),
     "kpi_extremes": (jobs.kpi_extremes, ref.KPI_EXTREMES),
+    "kpi_report": (jobs.kpi_report_job, ref.KPI_REPORT_MANIFEST),
+    "full_order_audit": (jobs.full_order_audit, ref.FULL_AUDIT_MANIFEST),
 }
 ODD_DATA = ["cleaned_orders", "order_audit_rows", "quality_report", "flagged_rows", "sales_by_region", "duplicate_pattern_census"]
 
