@@ -37,7 +37,7 @@ from ordersieve.operators.kpis import (
 )
 from ordersieve.operators.reports import QUALITY_SUMMARY_PARTS, SUMMARY_NAMES
 from ordersieve.plans.audit import OrderAudit
-from ordersieve.schemas import TEXT_COLUMNS
+from ordersieve.schemas import BUSINESS_COLUMNS, TEXT_COLUMNS
 from ordersieve.sources.orders import read_raw_orders, scan_orders, scanned_orders
 from ordersieve.sources.rules_sheet import read_business_rules, rule_parameters
 from ordersieve.sources.sinks import write_table, write_tables
@@ -88,7 +88,9 @@ def scan_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return standardize_text(scan_orders_job(spark, data_dir)).select("row_id", *TEXT_COLUMNS)
+    """The standardized text columns, in table order."""
+    columns = [c for c in BUSINESS_COLUMNS if c in TEXT_COLUMNS]
+    return standardize_text(scan_orders_job(spark, data_dir)).select("row_id", *columns)
 
 
 def fill_missing_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -454,7 +456,6 @@ def combined_orders(store: DataFrame, web: DataFrame) -> DataFrame:
     decimal, source rank times 10^19 plus the id (ids are non-negative
     longs, below 10^19), so it stays a fixed-width aggregation value.
     """
-    from ordersieve.schemas import BUSINESS_COLUMNS
 
     def source_order(rank: int, id_col: str):
         offset = F.lit(str(rank * 10**19)).cast("decimal(38,0)")

@@ -213,7 +213,10 @@ SCANNED_ORDERS = ORDER_AUDIT + "SELECT row_id, " + ", ".join(
                 "discount", "sales", "cost", "profit", "payment_status", "order_status"]
 ) + " FROM scanned"
 
-STANDARDIZED_TEXT = ORDER_AUDIT + "SELECT row_id, " + ", ".join(TEXT_COLUMNS) + " FROM standardized"
+STANDARDIZED_TEXT = ORDER_AUDIT + "SELECT row_id, " + ", ".join(
+    c for c in ["customer_name", "segment", "region", "state", "city", "category", "sub_category", "product_name",
+                "ship_mode", "payment_status", "order_status"]
+) + " FROM standardized"
 
 FILLED_REGION_AND_SHIP_MODE = ORDER_AUDIT + (
     "SELECT row_id, region, ship_mode, missing_region, missing_ship_mode FROM rows"
