@@ -325,11 +325,10 @@ def weighted_margin_by_group(completed: DataFrame, dimensions: tuple[str, ...] =
                 F.col(dim).alias("group_value"),
                 "total_calculated_sales",
                 "total_calculated_profit",
-                "order_count",
                 F.when(
                     F.col("total_calculated_sales") != 0,
                     F.col("total_calculated_profit") / F.col("total_calculated_sales"),
-                ).alias("weighted_profit_margin"),
+                ).alias("weighted_margin"),
             )
         )
     return reduce(DataFrame.unionByName, parts).orderBy("dimension", F.desc("total_calculated_sales"), "group_value")

@@ -498,10 +498,9 @@ WEIGHTED_MARGIN_BY_GROUP = ORDER_AUDIT + " UNION ALL ".join(
     f"SELECT '{d}' AS dimension, {d} AS group_value,"
     " COALESCE(sum(calculated_sales::DECIMAL(38,2))::DOUBLE, 0.0) AS total_calculated_sales,"
     " COALESCE(sum(calculated_profit::DECIMAL(38,2))::DOUBLE, 0.0) AS total_calculated_profit,"
-    " count(order_id) AS order_count,"
     " CASE WHEN COALESCE(sum(calculated_sales::DECIMAL(38,2))::DOUBLE, 0.0) <> 0"
     " THEN COALESCE(sum(calculated_profit::DECIMAL(38,2))::DOUBLE, 0.0)"
-    " / COALESCE(sum(calculated_sales::DECIMAL(38,2))::DOUBLE, 0.0) END AS weighted_profit_margin"
+    " / COALESCE(sum(calculated_sales::DECIMAL(38,2))::DOUBLE, 0.0) END AS weighted_margin"
     f" FROM completed WHERE {d} IS NOT NULL GROUP BY {d}"
     for d in ("region", "category", "segment")
 )
