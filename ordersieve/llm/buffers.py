@@ -69,6 +69,8 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every run of non-space bytes and the number of such words before each row (n+1 entries)."""
+    if not len(data):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
     solid = ~((data == 32) | ((data >= 9) & (data <= 13)))
     first = np.zeros(len(data) + 1, bool)
     last = np.zeros(len(data) + 1, bool)
