@@ -109,6 +109,28 @@ def mixtures(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return best_share, best_share.argmax(axis=1)
 
 
+def usable(text: str = "text") -> Column:
+    """Whether the text holds a letter of any script."""
+    return F.coalesce(F.rlike(text, F.lit(r"\p{L}")), F.lit(False))
+
+
+def decide(data: np.ndarray, offsets: np.ndarray, lettered: np.ndarray, names: list[str], logs: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
+    """(language, its share, shares of the chosen set) of each row."""
+    predicted, score = np.full(len(lettered), UNKNOWN, object), np.zeros(len(lettered))
+    shares: list = [None] * len(lettered)
+    at, grams, begins = letter_grams(data, offsets)
+    if len(at) and names:
+        first_letter = np.flatnonzero(begins)
+        likely = np.stack([np.add.reduceat(row[grams], first_letter) for row in logs], axis=1)
+        rows, first = np.unique(np.searchsorted(offsets, at[first_letter], "right") - 1, return_index=True)
+        share, winner = mixtures(likely.astype(float), first)
+        for row, part, k in zip(rows, share, winner, strict=True):
+            if lettered[row]:
+                predicted[row], score[row] = names[k], min(part[k], 1.0)
+                shares[row] = [(names[i], float(part[i])) for i in np.flatnonzero(part > 0)]
+    return predicted, score, shares
+
+
 def identify_languages(docs: DataFrame, names: list[str], logs: np.ndarray) -> DataFrame:
     """(doc_id, lang_pred, score, shares): main language, its proportion, and the proportions of the chosen set.
 
@@ -117,29 +139,28 @@ def identify_languages(docs: DataFrame, names: list[str], logs: np.ndarray) -> D
     was learned. The decision uses the text alone.
     """
 
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece, data, offsets in pieces(batches, "text"):
-            at, grams, begins = letter_grams(data, offsets)
-            usable = piece.column(2).to_numpy(zero_copy_only=False)
-            predicted = np.full(piece.num_rows, UNKNOWN, object)
-            score = np.zeros(piece.num_rows)
-            shares: list = [None] * piece.num_rows
-            if len(at) and names:
-                first_letter = np.flatnonzero(begins)
-                likely = np.stack([np.add.reduceat(row[grams], first_letter) for row in logs], axis=1)
-                rows, first = np.unique(np.searchsorted(offsets, at[first_letter], "right") - 1, return_index=True)
-                share, winner = mixtures(likely.astype(float), first)
-                for row, part, k in zip(rows, share, winner, strict=True):
-                    if usable[row]:
-                        predicted[row], score[row] = names[k], min(part[k], 1.0)
-                        shares[row] = [(names[i], float(part[i])) for i in np.flatnonzero(part > 0)]
+            predicted, score, shares = decide(data, offsets, piece.column(2).to_numpy(zero_copy_only=False), names, logs)
             yield pa.RecordBatch.from_arrays(
                 [piece.column(0), pa.array(predicted, pa.string()), pa.array(score), pa.array(shares, pa.map_(pa.string(), pa.float64()))],
                 ["doc_id", "lang_pred", "score", "shares"],
             )
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.rlike("text", F.lit(r"\p{L}")), F.lit(False)).alias("usable"))
-    return texts.mapInArrow(decide, f"doc_id {dict(docs.dtypes)['doc_id']}, lang_pred string, score double, shares map<string,double>")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), usable())
+    return texts.mapInArrow(predict, f"doc_id {dict(docs.dtypes)['doc_id']}, lang_pred string, score double, shares map<string,double>")
+
+
+def drop_unidentified(docs: DataFrame, names: list[str], logs: np.ndarray) -> DataFrame:
+    """The rows of ``docs``, columns as they are, for which a language was found."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece, data, offsets in pieces(batches, "text"):
+            lettered = piece.column(piece.num_columns - 1).to_numpy(zero_copy_only=False)
+            predicted, _, _ = decide(data, offsets, lettered, names, logs)
+            yield piece.select(piece.schema.names[:-1]).filter(pa.array(predicted != UNKNOWN))
+
+    return docs.select("*", usable().alias("__usable")).mapInArrow(keep, docs.schema)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
