@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersieve.llm.buffers import BASE, _TABLE, mix, pieces, powers, runs, segments
+from ordersieve.llm.buffers import BASE, _TABLE, mix, pieces, powers, runs, segments, span_hashes
 
 LENGTH = 100
 GRAM = 16
@@ -175,7 +175,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // BUCKET_BYTES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        crowded = np.unpackbits(common).astype(bool)
+        crowded, codec = np.unpackbits(common).astype(bool), pa.Codec("zstd", compression_level=3)
         for piece, data, offsets in pieces(batches, "text"):
             route, start, strings, again, prints = routed_segments(data, offsets, crowded)
             if not len(route):
@@ -193,22 +193,24 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                 own = first[a:b]
                 size = strings[own] + LENGTH - 1
                 text = data[np.repeat(start[own], size) + segments(size)]
-                head = np.stack([route[own].view(np.int64), doc[own], inner[own], strings[own], again[own], prints[own].view(np.int64)]).astype(np.int64)
+                # 32 bits of the route are enough: segments that agree by chance are told apart when they are sorted.
+                head = np.stack([doc[own], inner[own], strings[own], again[own]]).astype(np.int64)
                 known = settled if n == 0 else settled[:, :0]
-                raw = head.tobytes() + known.tobytes() + text.tobytes()
-                out.append((int(bucket[a]), len(own), known.shape[1], len(raw), pa.compress(raw, codec="zstd", asbytes=True)))
+                raw = head.tobytes() + known.tobytes() + (route[own] >> np.uint64(20)).astype(np.uint32).tobytes() + text.tobytes()
+                out.append((int(bucket[a]), len(own), known.shape[1], len(raw), codec.compress(raw, asbytes=True)))
             types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], ["bucket", "n", "n_settled", "size", "packed"])
 
     def spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (doc, start, end)], ["doc_id", "start", "end"])
 
-    def settle(heads: list[np.ndarray], texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        head, data = np.concatenate(heads, axis=1), np.concatenate(texts)
-        route, doc, start, strings, again, prints = head
+    def settle(heads: list[np.ndarray], routes: list[np.ndarray], texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        (doc, start, strings, again), route = np.concatenate(heads, axis=1), np.concatenate(routes).astype(np.uint64)
+        prints = np.concatenate([span_hashes(t, *bounds(h[2])) for h, t in zip(heads, texts, strict=True)])
+        data = np.concatenate(texts)
         size = strings + LENGTH - 1
         place = np.cumsum(size) - size
-        first, later = later_copies(route.view(np.uint64), prints.view(np.uint64), doc, start)
+        first, later = later_copies(route, prints, doc, start)
         yield spans(doc[later], start[later], start[later] + size[later])
         first = first[np.argsort(route[first], kind="stable")]
         edges = runs(route[first])
@@ -225,23 +227,29 @@ def find_repeats(docs: DataFrame) -> DataFrame:
             yield spans(*repeated_spans(text, np.cumsum(size[own]) - size[own], route[own], doc[own], start[own], strings[own]))
             a = b
 
+    def bounds(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ends = np.cumsum(strings + LENGTH - 1)
+        return ends - (strings + LENGTH - 1), ends
+
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, heads, texts = None, [], []
+        bucket, heads, routes, texts = None, [], [], []
         for batch in batches:
             for i in range(batch.num_rows):
                 number, n, n_settled, size, packed = (batch.column(k)[i] for k in range(5))
                 if number.as_py() != bucket and heads:
-                    yield from settle(heads, texts)
-                    heads, texts = [], []
+                    yield from settle(heads, routes, texts)
+                    heads, routes, texts = [], [], []
                 bucket, n, n_settled = number.as_py(), n.as_py(), n_settled.as_py()
                 raw = np.frombuffer(pa.decompress(packed.as_buffer(), size.as_py(), codec="zstd", asbytes=True), np.uint8)
-                heads.append(raw[: 48 * n].view(np.int64).reshape(6, n))
-                known = raw[48 * n : 48 * n + 24 * n_settled].view(np.int64).reshape(3, n_settled)
-                texts.append(raw[48 * n + 24 * n_settled :])
+                at = 32 * n + 24 * n_settled
+                heads.append(raw[: 32 * n].view(np.int64).reshape(4, n))
+                known = raw[32 * n : at].view(np.int64).reshape(3, n_settled)
+                routes.append(raw[at : at + 4 * n].view(np.uint32))
+                texts.append(raw[at + 4 * n :])
                 if n_settled:
                     yield spans(*known)
         if heads:
-            yield from settle(heads, texts)
+            yield from settle(heads, routes, texts)
 
     cuts = docs.where("doc_id is not null and text is not null").select("doc_id", "text").mapInArrow(cut, "bucket long, n long, n_settled long, size long, packed binary")
     return cuts.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(sort, "doc_id long, start long, end long")
@@ -259,8 +267,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     repeats = find_repeats(texts).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("found"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", compression_level=3)
         for piece, data, offsets in pieces(batches, "text"):
+            packed = [codec.compress(data[a:b], asbytes=True) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(np.diff(offsets)), pa.array(packed, pa.binary())], ["doc_id", "size", "packed"])
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a in range(0, batch.num_rows, 256):
+                part = batch.slice(a, 256)
+                texts = [pa.decompress(t.as_buffer(), n.as_py(), codec="zstd", asbytes=True) for n, t in zip(part.column(1), part.column(2), strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.binary()), part.column(3)], ["doc_id", "text", "found"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece, data, offsets in pieces(unpacked(batches), "text"):
             found = piece.column(2)
             inner = found.flatten()
             sizes = np.diff(offsets)
@@ -286,7 +307,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             kept = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(left), pa.py_buffer(data[~gone].tobytes())])
             yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(sizes), kept, pa.ListArray.from_arrays(lists, pairs)], ["doc_id", "n_bytes", "kept", "spans"])
 
-    joined = texts.join(repeats, "doc_id", "left").select("doc_id", "text", "found")
+    packed = texts.mapInArrow(squeeze, "doc_id long, size long, packed binary")
+    joined = packed.join(repeats, "doc_id", "left").select("doc_id", "size", "packed", "found")
     return joined.mapInArrow(cut, "doc_id long, n_bytes long, kept binary, spans array<struct<start:long,end:long>>")
 
 
