@@ -81,13 +81,15 @@ def neighbours(entities: DataFrame) -> DataFrame:
     left = F.greatest(F.col("start") - CONTEXT_CHARS, F.lit(0))
     sides = entities.withColumns(
         {
-            # A word cut by the window's edge is blanked, not shortened.
-            "before": F.regexp_replace(F.expr(f"substring(text, greatest(start - {CONTEXT_CHARS}, 0) + 1, least(start, {CONTEXT_CHARS}))"), r"^\p{L}", "-"),
-            "after": F.expr(f"substring(text, end + 1, {CONTEXT_CHARS})"),
+            # A letter at a window's edge is blanked: its word is cut there, and words beside a dash are passed over.
+            "before": F.regexp_replace(
+                F.expr(f"substring(text, greatest(start - {CONTEXT_CHARS}, 0) + 1, least(start, {CONTEXT_CHARS}))"), rf"(?s)^\p{{L}}(?=.{{{CONTEXT_CHARS - 1}}}$)", "-"
+            ),
+            "after": F.regexp_replace(F.expr(f"substring(text, end + 1, {CONTEXT_CHARS})"), rf"(?s)(?<=^.{{{CONTEXT_CHARS - 1}}})\p{{L}}$", "-"),
             "left": left,
         }
     )
-    found = sides.withColumns({"b": matches("before", r"(?<![\p{L}-])" + WORD), "a": matches("after", r"(?<!\p{L})" + WORD + r"(?!$)")})
+    found = sides.withColumns({"b": matches("before", r"(?<![\p{L}-])" + WORD), "a": matches("after", r"(?<!\p{L})" + WORD + r"(?!-)")})
     shift = lambda by: lambda m: F.struct((m["start"] + F.col(by)).alias("start"), (m["end"] + F.col(by)).alias("end"), F.lower(m["value"]).alias("term"))
     near = F.concat(
         F.transform(F.slice(F.reverse("b"), 1, CONTEXT_WORDS), shift("left")),
