@@ -10,8 +10,8 @@ from ordersieve.functions.text import squeeze_whitespace
 # A plain decimal number: optional sign, digits with an optional point and
 # decimals (or a point and decimals), optional exponent. Words such as inf
 # or nan, digit separators and trailing letters are not numbers.
-DECIMAL_TEXT = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_TEXT = "^[+-]?[0-9]+$"
+DECIMAL_TEXT = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
+INTEGER_TEXT = "^[+-]?[0-9]+\\z"
 
 
 def parse_decimal_text(col: Column) -> Column:

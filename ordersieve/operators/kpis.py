@@ -18,17 +18,16 @@ from pyspark.sql import functions as F
 
 from ordersieve.schemas import COMPLETED_STATUS, PROBLEM_PAYMENTS
 
-MONEY_DECIMAL = "decimal(38,2)"
-MARGIN_DECIMAL = "decimal(38,4)"
-# Values beyond this size (or infinite, or NaN) do not fit the decimal sums;
-# a group holding one is summed in double instead, as a float sum would be.
-DECIMAL_SAFE_LIMIT = 1e30
+# Ten digits narrower than the widest decimal, which a sum of them may fill.
+MONEY_DECIMAL = "decimal(28,2)"
+MARGIN_DECIMAL = "decimal(28,4)"
 
 
 def _sum_as_double(col: Column, decimal_type: str) -> Column:
-    """Exact decimal sum turned into a double when every value fits, else the double sum."""
-    fits = F.coalesce(F.max(F.abs(col)) < F.lit(DECIMAL_SAFE_LIMIT), F.lit(True))
-    return F.when(fits, F.sum(col.try_cast(decimal_type)).cast("double")).otherwise(F.sum(col))
+    """The exact decimal sum of the values that fit, plus the double sum of those that do not."""
+    exact = col.try_cast(decimal_type)
+    rest = F.sum(F.when(exact.isNull(), col))
+    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.coalesce(rest, F.lit(0.0))
 
 
 def exact_sum(col: Column, decimal_type: str = MONEY_DECIMAL) -> Column:

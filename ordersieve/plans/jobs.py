@@ -169,21 +169,27 @@ def drop_exact_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cleaned_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned, deduplicated order table (28 columns)."""
+def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned, deduplicated order table (28 columns), for jobs that read it once."""
     return order_audit(spark, data_dir).cleaned()
 
 
+def cleaned_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned table as the job's main output, in place of an earlier run's, and return it."""
+    cleaned = cleaned_table(spark, data_dir)
+    return spark.read.schema(cleaned.schema).parquet(write_table(cleaned, job_dir(spark, "cleaned_orders"), "cleaned_orders"))
+
+
 def completed_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return completed_orders(cleaned_orders(spark, data_dir))
+    return completed_orders(cleaned_table(spark, data_dir))
 
 
 def non_completed_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return non_completed_orders(cleaned_orders(spark, data_dir))
+    return non_completed_orders(cleaned_table(spark, data_dir))
 
 
 def problem_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return problem_payments(cleaned_orders(spark, data_dir))
+    return problem_payments(cleaned_table(spark, data_dir))
 
 
 # KPIs ----------------------------------------------------------------------
@@ -210,7 +216,7 @@ def kpi_tables(cleaned: DataFrame) -> dict[str, DataFrame]:
 
 def _kpi(name: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return kpi_tables(cleaned_orders(spark, data_dir))[name]
+        return kpi_tables(cleaned_table(spark, data_dir))[name]
 
     job.__name__ = name
     job.__doc__ = f"The {name.replace('_', ' ')} KPI table."
@@ -230,13 +236,13 @@ payment_status_by_region = _kpi("payment_status_by_region")
 
 def sales_by_region_excluding_failed_refunded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region KPIs with failed and refunded payments excluded as well."""
-    completed = without_payments(completed_orders(cleaned_orders(spark, data_dir)), ["Failed", "Refunded"])
+    completed = without_payments(completed_orders(cleaned_table(spark, data_dir)), ["Failed", "Refunded"])
     return grouped_sales(completed, ["region"])
 
 
 def weighted_margin_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total profit over total sales of completed orders by region, category and segment."""
-    return analysis.weighted_margin_by_group(completed_orders(cleaned_orders(spark, data_dir)))
+    return analysis.weighted_margin_by_group(completed_orders(cleaned_table(spark, data_dir)))
 
 
 # Quality report ------------------------------------------------------------
@@ -399,11 +405,11 @@ def ambiguous_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_name_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.customer_name_consistency(cleaned_orders(spark, data_dir))
+    return analysis.customer_name_consistency(cleaned_table(spark, data_dir))
 
 
 def kpi_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    kpis = kpi_tables(cleaned_orders(spark, data_dir))
+    kpis = kpi_tables(cleaned_table(spark, data_dir))
     sources = {
         "sales_by_region": (kpis["sales_by_region"], "region"),
         "sales_by_category": (kpis["sales_by_category"], "category"),

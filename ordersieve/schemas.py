@@ -195,4 +195,4 @@ LABEL_FLAGGED_ROWS = "Rows with at least one quality flag"
 
 def high_discount_label(threshold: float) -> str:
     """The high-discount metric label, which shows the threshold in percent."""
-    return f"Unusually high discount (>{int(threshold * 100)}%) flagged"
+    return f"Unusually high discount (>{threshold * 100:.0f}%) flagged"

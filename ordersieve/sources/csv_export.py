@@ -27,13 +27,13 @@ FIELD_COUNT = len(BUSINESS_FIELDS)
 QUOTED_FIELD = '"(?:[^"]++|"")*+"'
 UNQUOTED_FIELD = '[^",]*+'
 FIELD = f"(?:{QUOTED_FIELD}|{UNQUOTED_FIELD})"
-VALID_LINE = f"^{FIELD}(?:,{FIELD}){{{FIELD_COUNT - 1}}}$"
+VALID_LINE = f"^{FIELD}(?:,{FIELD}){{{FIELD_COUNT - 1}}}\\z"
 # The longest run of well-formed fields, each followed by a comma.
 _PREFIX = f"^(?:{FIELD},)*+"
-UNTERMINATED_QUOTE = _PREFIX + '"(?:[^"]++|"")*+$'
+UNTERMINATED_QUOTE = _PREFIX + '"(?:[^"]++|"")*+\\z'
 BAD_QUOTE = _PREFIX + f'(?:[^",]++"|{QUOTED_FIELD}[^,])'
 # One field and the separator after it, for splitting a well-formed line.
-FIELD_WITH_SEPARATOR = f"({QUOTED_FIELD}|{UNQUOTED_FIELD})(?:,|$)"
+FIELD_WITH_SEPARATOR = f"({QUOTED_FIELD}|{UNQUOTED_FIELD})(?:,|\\z)"
 
 BYTE_ORDER_MARK = "\ufeff"
 

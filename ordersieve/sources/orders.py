@@ -42,34 +42,22 @@ def check_schema(actual: T.StructType, declared: T.StructType, what: str) -> Non
         raise SchemaMismatchError(f"{what}: " + "; ".join(problems))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that yields fewer scan tasks than the cluster has cores.
-
-    Cleaning is per-row work done in the scan stage, so a small input kept
-    in one row group would be cleaned by one core. Large inputs already
-    split into many more tasks than cores and pass through untouched, with
-    no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def read_table(spark: SparkSession, path: str, schema: T.StructType, what: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: T.StructType, what: str, partitions: int | None = None) -> DataFrame:
     """Read a Parquet table, check it against ``schema`` and return the declared columns.
 
     Only the file footers are read for the check; the scan itself still
-    prunes columns and pushes filters down.
+    prunes columns and pushes filters down. ``partitions`` deals the rows out
+    anew, for a table written as one row group that one core would clean.
     """
     df = spark.read.parquet(path)
     check_schema(df.schema, schema, what)
-    return spread_small_input(df.select(*[f.name for f in schema.fields]))
+    df = df.select(*[f.name for f in schema.fields])
+    return df.repartition(partitions) if partitions else df
 
 
-def read_raw_orders(spark: SparkSession, path: str) -> DataFrame:
+def read_raw_orders(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """Read store exports with their load metadata (row_id, export_file, exported_at)."""
-    return read_table(spark, path, RAW_ORDERS_SCHEMA, "raw_orders")
+    return read_table(spark, path, RAW_ORDERS_SCHEMA, "raw_orders", partitions)
 
 
 def null_token(col: Column, tokens: list[str] | None = None) -> Column:

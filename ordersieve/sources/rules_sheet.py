@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordersieve.schemas import (
     BUSINESS_RULES_SCHEMA,
@@ -21,8 +22,8 @@ from ordersieve.schemas import (
 )
 from ordersieve.sources.orders import read_table
 
-# The sheet is a rule list kept by hand; refuse anything that is not.
-MAX_RULE_ROWS = 1000
+# The rules whose parameters the jobs use; rule numbers are unique.
+USED_RULES = (1, 2, 6, 9, 10, 11)
 
 
 class RuleSheetError(ValueError):
@@ -77,12 +78,11 @@ def rule_parameters(rules: DataFrame) -> RuleParameters:
     rule 6, the money tolerance from rules 9 and 10 and the completed status
     from rule 11. Raises RuleSheetError when one is missing or unreadable.
     """
-    rows = rules.select("rule_no", "parameter").limit(MAX_RULE_ROWS + 1).collect()
-    if len(rows) > MAX_RULE_ROWS:
-        raise RuleSheetError("the rules sheet has more rows than a rule list can have")
+    used = rules.where(F.col("rule_no").isin(*USED_RULES))
+    rows = used.groupBy("rule_no").agg(F.count("*").alias("n"), F.first("parameter").alias("parameter")).collect()
     params: dict[int, str | None] = {}
     for row in rows:
-        if row.rule_no in params:
+        if row.n > 1:
             raise RuleSheetError(f"rule {row.rule_no} appears twice")
         params[row.rule_no] = row.parameter
     return RuleParameters(

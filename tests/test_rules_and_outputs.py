@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
+from ordersieve.operators.kpis import exact_sum
 from ordersieve.plans import jobs
 from ordersieve.plans.audit import OrderAudit
-from ordersieve.schemas import BUSINESS_RULES_SCHEMA, CLEANED_COLUMNS, VARIANT_KEY
+from ordersieve.plans.workspace import job_dir
+from ordersieve.schemas import BUSINESS_RULES_SCHEMA, CLEANED_COLUMNS, VARIANT_KEY, high_discount_label
 from ordersieve.sources.orders import SchemaMismatchError, read_raw_orders, scan_orders
 from ordersieve.sources.rules_sheet import RuleSheetError, rule_parameters
 
@@ -144,3 +146,23 @@ def test_ambiguous_dates_against_python(spark):
                 continue
             want[(r.row_id, column)] = (dt.date(year, month, day), dt.date(year, day, month))
     assert got == want
+
+
+def test_one_huge_amount_leaves_the_other_cents_exact(spark):
+    amounts = spark.createDataFrame([(0.1,)] * 10 + [(1e32,), (-1e32,)], "amount double")
+    assert amounts.agg(exact_sum(F.col("amount"))).first()[0] == 1.0
+
+
+def test_long_rules_sheet_is_read(spark):
+    used = [(1, "None given"), (2, "None given"), (6, "0.29"), (9, "0.01"), (10, "0.01"), (11, "Completed")]
+    sheet = spark.createDataFrame(used + [(n, None) for n in range(12, 3000)], "rule_no int, parameter string")
+    parameters = rule_parameters(sheet)
+    assert parameters.fill_text == "None given"
+    assert "(>29%)" in high_discount_label(parameters.high_discount_threshold)
+
+
+def test_cleaned_orders_are_written_and_replaced(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    first = jobs.cleaned_orders(spark, folder).count()
+    assert jobs.cleaned_orders(spark, folder).count() == first
+    assert spark.read.parquet(f"{job_dir(spark, 'cleaned_orders')}/cleaned_orders").count() == first
