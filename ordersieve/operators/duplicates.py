@@ -73,15 +73,17 @@ def _first_struct(order: Column, bits: Column, carry: dict[str, Column]) -> Colu
     return F.struct(order.alias("_order"), *[v.alias(k) for k, v in carry.items()], *flags)
 
 
-def _with_first(aggregated: DataFrame, carry: list[str]) -> DataFrame:
+def _with_first(aggregated: DataFrame, carry: list[str], per: list[str]) -> DataFrame:
     first = _first_struct(
         F.col("_first_order"), F.col("_first_bits"), {c: F.col(f"_first_{c}") for c in carry}
     )
-    return aggregated.select(*VARIANT_KEY, "variant_rows", first.alias("first"), *_COUNT_COLUMNS)
+    return aggregated.select(*per, *VARIANT_KEY, "variant_rows", first.alias("first"), *_COUNT_COLUMNS)
 
 
-def summarize_variants(rows: DataFrame, order_col: str = "row_id", carry: list[str] | None = None) -> DataFrame:
-    """One row per variant of cleaned, flagged rows.
+def summarize_variants(
+    rows: DataFrame, order_col: str = "row_id", carry: list[str] | None = None, per: list[str] | None = None
+) -> DataFrame:
+    """One row per variant of cleaned, flagged rows (and per value of the ``per`` columns).
 
     Columns: the key columns; ``variant_rows``; ``first``, a struct of the
     first row's order (field ``_order``, from ``order_col``), ``carry``
@@ -93,8 +95,9 @@ def summarize_variants(rows: DataFrame, order_col: str = "row_id", carry: list[s
     every distinct flag text of the variant.
     """
     carry = [] if carry is None else carry
+    per = [] if per is None else per
     order = F.col(order_col)
-    aggregated = rows.groupBy(*VARIANT_KEY).agg(
+    aggregated = rows.groupBy(*per, *VARIANT_KEY).agg(
         F.count(F.lit(1)).alias("variant_rows"),
         F.min(order).alias("_first_order"),
         F.min_by(flag_mask(_FIRST_BITS), order).alias("_first_bits"),
@@ -104,7 +107,7 @@ def summarize_variants(rows: DataFrame, order_col: str = "row_id", carry: list[s
         F.count_if(~any_flag(ROW_FLAGS)).alias("n_clean"),
         F.bit_or(_bit(flag_mask(VARYING_FLAGS))).alias("varying_patterns"),
     )
-    return _with_first(aggregated, carry)
+    return _with_first(aggregated, carry, per)
 
 
 def merge_variant_summaries(*summaries: DataFrame) -> DataFrame:
@@ -134,7 +137,7 @@ def merge_variant_summaries(*summaries: DataFrame) -> DataFrame:
         F.sum("n_clean").alias("n_clean"),
         F.bit_or("varying_patterns").alias("varying_patterns"),
     )
-    return _with_first(aggregated, carry)
+    return _with_first(aggregated, carry, [])
 
 
 def summarize_order_ids(variants: DataFrame) -> DataFrame:
@@ -257,10 +260,3 @@ def flag_texts_of_variants(flagged: DataFrame) -> DataFrame:
         f: F.col("_pattern").bitwiseAND(F.lit(1 << i)) != 0 for i, f in enumerate(VARYING_FLAGS)
     }
     return exploded.withColumns(varying).select("order_id", flag_text(ALL_FLAGS).alias("data_quality_flag"))
-
-
-def variant_sizes(flagged: DataFrame) -> DataFrame:
-    """Per variant: first row and size, for ids on two or more rows."""
-    return flagged.where(F.col("id_rows") > 1).select(
-        "order_id", F.col("first")["_order"].alias("first_row_id"), F.col("variant_rows").alias("row_count")
-    )

@@ -1,35 +1,33 @@
 """A persistent cleaned-order table that absorbs new export files.
 
-The table keeps the variant summary of every row merged so far (see
-``operators.duplicates.summarize_variants``). All summary columns combine by
-sum, minimum or bitwise or, so merging the summary of new rows into it gives
-exactly the summary of all rows, and the cleaned table, the duplicate and
-conflict flags and the quality report are derived from it as in a full
-rebuild. Flags of rows merged earlier change as soon as a later file makes
-them copies or conflicts.
+The table keeps a variant summary of every row merged so far, one per export
+file (see ``operators.duplicates.summarize_variants``). All summary columns
+combine by sum, minimum or bitwise or, so the summaries of some files
+combine to exactly the summary of all their rows, and the cleaned table, the
+duplicate and conflict flags and the quality report are derived from it as
+in a full rebuild. Flags of rows merged earlier change as soon as a later
+file makes them copies or conflicts.
 
 Layout under the table folder:
 
-    state/<version id>/   the summary after one merge (a new folder each time)
-    log/<version id>/     which export files that merge took in
+    state/part=<name>/   the summaries that one merge added
+    log/part=<name>/     which export files they belong to
 
-A merge writes its state folder first and its log entry last; the log entry
-is the commit. A merge that stopped half way left a state folder that no log
-entry names, and it is ignored. The current state is the one named by the
-log entry with the highest version number. Files already in the log are
-skipped, so merging a file again changes nothing, and a micro-batch that is
-replayed after a failure (same batch id) is recognized and skipped.
+A merge writes only its own rows' summaries, then its log entry, which is
+the commit: a part that no log entry names does not count. Nothing is ever
+rewritten, so merges that run at the same time keep each other's rows; if
+both took the same file, one of the two equal summaries counts.
 
-Every merge rewrites the whole summary. Export files carry orders of many
-dates and ids, so a merge touches most of any partitioning of the table;
-merging several files at once amortizes the rewrite.
+Whole files are merged once: files already in the log are skipped. A stream
+can deliver a file in several batches, so its rows are recognized by stream
+and batch number instead.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import uuid
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -42,18 +40,20 @@ from ordersieve.operators.duplicates import (
     flag_variants,
     merge_variant_summaries,
     summarize_variants,
-    variant_key,
 )
 from ordersieve.operators.reports import quality_report
+from ordersieve.schemas import RAW_ORDERS_SCHEMA, VARIANT_KEY
+from ordersieve.sources.orders import scan_orders
 from ordersieve.sources.rules_sheet import RuleParameters
 
 LOG_SCHEMA = T.StructType(
     [
-        T.StructField("export_file", T.StringType(), False),
-        T.StructField("version_no", T.LongType(), False),
-        T.StructField("version_id", T.StringType(), False),
+        T.StructField("export_file", T.StringType(), True),
+        T.StructField("first_exported_at", T.TimestampNTZType(), True),
+        T.StructField("stream_id", T.StringType(), True),
         T.StructField("batch_id", T.LongType(), True),
-        T.StructField("merged_at", T.TimestampType(), False),
+        T.StructField("merged_at", T.TimestampType(), True),
+        T.StructField("part", T.StringType(), True),
     ]
 )
 
@@ -65,128 +65,135 @@ class MergeTable:
         self.spark = spark
         self.table_dir = table_dir.rstrip("/")
         self.params = params or RuleParameters()
-        self.last_version: str | None = None
 
     # Reading ---------------------------------------------------------------
 
-    def _path(self, *parts: str) -> str:
-        return "/".join([self.table_dir, *parts])
+    def _read(self, folder: str, empty: DataFrame) -> DataFrame:
+        """A folder of the table; ``empty`` while nothing has been written to it."""
+        try:
+            return self.spark.read.schema(empty.schema).parquet(f"{self.table_dir}/{folder}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return empty
 
     def log(self) -> DataFrame:
-        """Every merged export file with the version that took it in."""
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self._path("log", "*"))
-        except AnalysisException:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
-
-    def _head(self):
-        """(version number, version id) of the current state, or None when empty."""
-        latest = self.log().groupBy().agg(F.max(F.struct("version_no", "version_id")).alias("v")).first().v
-        return None if latest is None else (latest.version_no, latest.version_id)
-
-    def summary(self, head=None) -> DataFrame | None:
-        """The current variant summary, or None before the first merge."""
-        head = self._head() if head is None else head
-        return None if head is None else self.spark.read.parquet(self._path("state", head[1]))
-
-    def variants(self) -> DataFrame | None:
-        summary = self.summary()
-        return None if summary is None else flag_variants(summary)
-
-    def cleaned(self) -> DataFrame:
-        """The cleaned table of everything merged so far (28 columns)."""
-        variants = self.variants()
-        if variants is None:
-            from ordersieve.schemas import CLEANED_FIELDS
-
-            schema = T.StructType([T.StructField(n, t, True) for n, t in CLEANED_FIELDS])
-            return self.spark.createDataFrame([], schema)
-        return cleaned_from_variants(variants)
-
-    def quality_report(self) -> DataFrame | None:
+        """Every merged export file with its first export time, and the part that holds its summary."""
+        return self._read("log", self.spark.createDataFrame([], LOG_SCHEMA))
+
+    def _summarize(self, rows: DataFrame) -> DataFrame:
+        p = self.params
+        cleaned = clean_rows(
+            rows,
+            fill_text=p.fill_text,
+            high_discount_threshold=p.high_discount_threshold,
+            money_tolerance=p.money_tolerance,
+            completed_status=p.completed_status,
+        )
+        return summarize_variants(cleaned, carry=["exported_at"], per=["export_file"])
+
+    @cached_property
+    def _no_summaries(self) -> DataFrame:
+        """The state of an empty table."""
+        rows = scan_orders(self.spark.createDataFrame([], RAW_ORDERS_SCHEMA))
+        schema = self._summarize(rows).withColumn("part", F.lit("")).schema
+        return self.spark.createDataFrame([], schema)
+
+    def _summaries(self, through: str | None = None, pending: str | None = None) -> DataFrame:
+        """The summaries that count: of all merged files, or of those merged up to the file ``through``.
+
+        ``pending`` names a part to include although it is not committed yet.
+        """
+        position = F.struct("merged_at", "first_exported_at", "export_file")
+        log = self.log()
+        counted = log.groupBy("export_file", "stream_id", "batch_id").agg(F.min(F.struct(position, "part")).alias("m"))
+        counted = counted.select("export_file", F.col("m.part").alias("part"), F.col("m.col1").alias("position"))
+        if through is not None:
+            last = counted.where(F.col("export_file") == through).agg(F.max("position").alias("last"))
+            counted = counted.join(last, F.col("position") <= F.col("last"), "left_semi")
+        # Listed after the log was read, so that every logged part is there.
+        state = self._read("state", self._no_summaries)
+        committed = state.join(counted, ["part", "export_file"], "left_semi")
+        return committed if pending is None else committed.unionByName(state.where(F.col("part") == pending))
+
+    def variants(self, through: str | None = None, pending: str | None = None) -> DataFrame:
+        """The flagged variants of everything merged, or of a part of it (see ``_summaries``)."""
+        return flag_variants(merge_variant_summaries(self._summaries(through, pending)))
+
+    def cleaned(self, through: str | None = None) -> DataFrame:
+        """The cleaned table (28 columns) of everything merged so far, or as it was after the file ``through``."""
+        return cleaned_from_variants(self.variants(through))
+
+    def quality_report(self, pending: str | None = None) -> DataFrame:
         """The quality summaries over everything merged so far."""
-        variants = self.variants()
-        if variants is None:
-            return None
         return quality_report(
-            variants,
+            self.variants(pending=pending),
             high_discount_threshold=self.params.high_discount_threshold,
             completed_status=self.params.completed_status,
         )
 
-    def changed_rows(self, rows: DataFrame) -> DataFrame:
-        """Cleaned rows whose values or flags the given export rows can have changed.
+    def changed_rows(self, part: str) -> DataFrame:
+        """Cleaned rows whose values or flags a part that is not committed yet can change.
 
-        These are the rows of every order id among ``rows``: a new copy or
-        a new variant changes the duplicate and conflict flags of all rows
-        of its id. Rows without an id change only their own variant.
+        These are the rows of every order id in the part: a new copy or a new
+        variant changes the duplicate and conflict flags of all rows of its
+        id. Rows without an id change only their own variant.
         """
-        variants = self.variants()
-        ids = rows.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-        with_id = variants.join(ids, "order_id", "left_semi")
-        without_id = variants.where(F.col("order_id").isNull())
-        batch_keys = clean_rows(rows.where(F.col("order_id").isNull())).select(
-            variant_key().alias("_key")
-        ).distinct()
-        without_id = without_id.withColumn("_key", variant_key()).join(batch_keys, "_key", "left_semi").drop("_key")
-        return cleaned_from_variants(with_id.unionByName(without_id))
-
-    def batch_committed(self, batch_id: int) -> bool:
-        """True when a micro-batch with this id was merged already."""
-        return not self.log().where(F.col("batch_id") == batch_id).isEmpty()
+        summaries = self._summaries(pending=part)
+        added = summaries.where(F.col("part") == part)
+        ids = added.where(F.col("order_id").isNotNull()).select("order_id").distinct()
+        keys = added.where(F.col("order_id").isNull()).select(F.struct(*VARIANT_KEY).alias("_key")).distinct()
+        without_id = summaries.where(F.col("order_id").isNull()).withColumn("_key", F.struct(*VARIANT_KEY))
+        touched = summaries.join(ids, "order_id", "left_semi").unionByName(
+            without_id.join(keys, "_key", "left_semi").drop("_key")
+        )
+        return cleaned_from_variants(flag_variants(merge_variant_summaries(touched)))
 
     # Merging ---------------------------------------------------------------
 
-    def merge(self, rows: DataFrame, batch_id: int | None = None) -> bool:
-        """Merge scanned export rows (with ``row_id`` and ``export_file``).
+    def stage(self, rows: DataFrame, batch: tuple[str, int] | None = None) -> str | None:
+        """Write the summaries of scanned export rows as a part that does not count before ``commit``.
 
-        Rows of export files already in the log are skipped. Returns True
-        when something was merged.
+        Without ``batch``, rows of files already in the log are left out;
+        ``batch`` is the stream and number of a micro-batch, which is taken
+        whole unless it was committed before. Returns the part's name, or
+        None when there is nothing to merge.
         """
-        log = self.log().cache()
-        try:
-            return self._merge(rows, batch_id, log)
-        finally:
-            log.unpersist()
-
-    def _merge(self, rows: DataFrame, batch_id: int | None, log: DataFrame) -> bool:
-        if batch_id is not None and not log.where(F.col("batch_id") == batch_id).isEmpty():
-            return False
-        head = log.groupBy().agg(F.max(F.struct("version_no", "version_id")).alias("v")).first().v
-        head = None if head is None else (head.version_no, head.version_id)
-        new_rows = rows.join(log.select("export_file").distinct(), "export_file", "left_anti").persist()
-        try:
-            return self._write_version(new_rows, batch_id, head)
-        finally:
-            new_rows.unpersist()
-
-    def _write_version(self, new_rows: DataFrame, batch_id: int | None, head) -> bool:
-        if new_rows.isEmpty():
-            return False
-        p = self.params
-        cleaned = clean_rows(
-            new_rows,
-            fill_text=p.fill_text,
-            high_discount_threshold=p.high_discount_threshold,
-            money_tolerance=p.money_tolerance,
-            completed_status=p.completed_status,
+        log = self.log()
+        if batch is None:
+            rows = rows.join(log.select("export_file").distinct(), "export_file", "left_anti")
+        elif not log.where((F.col("stream_id") == batch[0]) & (F.col("batch_id") == batch[1])).isEmpty():
+            return None
+        part = f"p{uuid.uuid4().hex}"
+        path = f"{self.table_dir}/state/part={part}"
+        summaries = self._summarize(rows)
+        summaries.write.parquet(path)
+        return None if self.spark.read.schema(summaries.schema).parquet(path).isEmpty() else part
+
+    def commit(self, part: str, batch: tuple[str, int] | None = None) -> None:
+        """Make a staged part count by logging its files."""
+        stream_id, batch_id = batch or (None, None)
+        files = (
+            self.spark.read.parquet(f"{self.table_dir}/state/part={part}")
+            .groupBy("export_file")
+            .agg(F.min("first.exported_at").alias("first_exported_at"))
         )
-        incoming = summarize_variants(cleaned)
-        current = self.summary(head) if head is not None else None
-        merged = incoming if current is None else merge_variant_summaries(current, incoming)
-        version_no = 0 if head is None else head[0] + 1
-        version_id = f"v{version_no:08d}-{uuid.uuid4().hex[:12]}"
-        merged.write.parquet(self._path("state", version_id))
-        entries = new_rows.select("export_file").distinct().select(
-            "export_file",
-            F.lit(version_no).cast("long").alias("version_no"),
-            F.lit(version_id).alias("version_id"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp").alias("merged_at"),
+        entries = files.withColumns(
+            {
+                "stream_id": F.lit(stream_id).cast("string"),
+                "batch_id": F.lit(batch_id).cast("long"),
+                "merged_at": F.current_timestamp(),
+            }
         )
-        entries.write.parquet(self._path("log", version_id))
-        self.last_version = version_id
-        return True
+        # One row per export file: a single small file appears at once or not at all.
+        entries.repartition(1).write.parquet(f"{self.table_dir}/log/part={part}")
+
+    def merge(self, rows: DataFrame) -> bool:
+        """Merge whole export files (scanned, with load metadata); returns whether any of them was new."""
+        part = self.stage(rows)
+        if part is not None:
+            self.commit(part)
+        return part is not None
 
 
 def new_table_dir(parent: str) -> str:

@@ -1,16 +1,19 @@
 """The audit as a stream: export rows arrive as files and the tables stay current.
 
 A Structured Streaming query reads export files as they land and hands each
-micro-batch to ``MergeTable.merge`` through ``foreachBatch``. The stream's
+micro-batch to a ``MergeTable`` through ``foreachBatch``. The stream's
 checkpoint records which files were read; the merge table's log records
-which batches were merged, so a batch replayed after a failure is skipped
-and no row is lost or counted twice. There is no watermark: rows that
-arrive months after their order date, and copies re-sent weeks later, are
-merged like any other row.
+which batches of which stream were merged, so a batch replayed after a
+failure is skipped and no row is lost or counted twice. A stream is known by
+its checkpoint folder: one with a new checkpoint reads its landing folder
+from the start and merges all it finds there. There is no watermark: rows
+that arrive months after their order date, and copies re-sent weeks later,
+are merged like any other row.
 
-After every batch the job writes, under the table folder, the cleaned rows
-whose flags the batch can have changed (``changes/<version>``) and the
-current quality report (``metrics/<version>``).
+With every batch the job writes, under the table folder, the cleaned rows
+whose flags the batch can change (``changes/<part>``) and the quality report
+with the batch in it (``metrics/<part>``). The batch counts only once both
+are written; after a stop before that, the whole batch is done again.
 """
 
 from __future__ import annotations
@@ -23,14 +26,15 @@ from ordersieve.sources.orders import scan_orders
 from ordersieve.streaming.merge_table import MergeTable
 
 
-def merge_batch(table: MergeTable, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch of raw export rows and write what it changed."""
-    scanned = scan_orders(batch)
-    if not table.merge(scanned, batch_id=batch_id):
+def merge_batch(table: MergeTable, rows: DataFrame, stream_id: str, batch_id: int) -> None:
+    """Merge one micro-batch of raw export rows and write what it changes."""
+    batch = (stream_id, batch_id)
+    part = table.stage(scan_orders(rows), batch)
+    if part is None:
         return
-    version = table.last_version
-    table.changed_rows(scanned).write.parquet(f"{table.table_dir}/changes/{version}")
-    table.quality_report().write.parquet(f"{table.table_dir}/metrics/{version}")
+    table.changed_rows(part).write.parquet(f"{table.table_dir}/changes/{part}")
+    table.quality_report(pending=part).write.parquet(f"{table.table_dir}/metrics/{part}")
+    table.commit(part, batch)
 
 
 def start_order_stream(
@@ -54,7 +58,7 @@ def start_order_stream(
         .parquet(landing_path)
     )
     writer = (
-        stream.writeStream.foreachBatch(lambda batch, batch_id: merge_batch(table, batch, batch_id))
+        stream.writeStream.foreachBatch(lambda rows, batch_id: merge_batch(table, rows, checkpoint_dir, batch_id))
         .option("checkpointLocation", checkpoint_dir)
         .queryName(f"order_stream_{abs(hash(table_dir)) % 10**8}")
     )
@@ -72,9 +76,9 @@ def run_order_stream(spark: SparkSession, landing_path: str, table_dir: str, che
 
 
 def latest_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The quality report written after the most recent merged batch."""
+    """The quality report written with the most recent batch."""
     table = MergeTable(spark, table_dir)
-    head = table.log().groupBy().agg(F.max(F.struct("version_no", "version_id")).alias("v")).first().v
-    if head is None:
-        raise ValueError(f"nothing has been merged into {table_dir}")
-    return spark.read.parquet(f"{table.table_dir}/metrics/{head.version_id}")
+    latest = table.log().where(F.col("stream_id").isNotNull()).agg(F.max_by("part", "merged_at").alias("part")).first()
+    if latest.part is None:
+        raise ValueError(f"no batch has been merged into {table_dir}")
+    return spark.read.parquet(f"{table.table_dir}/metrics/{latest.part}")

@@ -13,7 +13,7 @@ from ordersieve.plans.audit import OrderAudit
 from ordersieve.schemas import RAW_ORDERS_SCHEMA
 from ordersieve.sources.orders import read_raw_orders, scan_orders
 from ordersieve.streaming.merge_table import MergeTable
-from ordersieve.streaming.order_stream import latest_metrics, run_order_stream
+from ordersieve.streaming.order_stream import latest_metrics, merge_batch, run_order_stream
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +25,11 @@ def rows_of(df):
     return [tuple(r) for r in df.collect()]
 
 
+@pytest.fixture(scope="module")
+def rebuilt(raw):
+    return rows_of(OrderAudit(raw).cleaned())
+
+
 def test_merges_equal_rebuild_and_repeat_is_noop(spark, raw, scratch_dir):
     table = MergeTable(spark, os.path.join(scratch_dir, "table"))
     files = jobs.export_file_batches(raw, "year")
@@ -37,26 +42,74 @@ def test_merges_equal_rebuild_and_repeat_is_noop(spark, raw, scratch_dir):
         rebuild = OrderAudit(merged_rows).cleaned()
         assert not diff(rows_of(table.cleaned()), rows_of(rebuild))
     assert not table.merge(raw)
-    assert table.log().select("version_no").distinct().count() == len(years)
+    assert table.log().select("part").distinct().count() == len(years)
+    assert table.log().count() == files.count()
 
 
-def test_unfinished_merge_is_ignored(spark, raw, scratch_dir):
+def test_table_as_of_each_file(spark, raw, scratch_dir):
     table = MergeTable(spark, os.path.join(scratch_dir, "table"))
-    assert table.merge(raw)
-    before = rows_of(table.cleaned())
-    # A state folder that no log entry names, as a merge that stopped before its commit leaves.
-    raw.limit(5).write.parquet(os.path.join(table.table_dir, "state", "v99999999-unfinished"))
-    assert not diff(rows_of(table.cleaned()), before)
+    order = [r.export_file for r in jobs.export_file_batches(raw).orderBy("first_exported_at", "export_file").limit(9).collect()]
+    for files in (order[:1], order[1:2], order[2:]):
+        assert table.merge(raw.where(F.col("export_file").isin(files)))
+    for n in (1, 5):
+        rebuild = OrderAudit(raw.where(F.col("export_file").isin(order[:n]))).cleaned()
+        assert not diff(rows_of(table.cleaned(through=order[n - 1])), rows_of(rebuild))
 
 
-def test_replayed_batch_is_skipped(spark, raw, scratch_dir):
+def test_empty_table(spark, scratch_dir):
+    table = MergeTable(spark, os.path.join(scratch_dir, "table"))
+    assert table.cleaned().count() == 0
+    assert {r.Count for r in table.quality_report().collect()} == {0}
+
+
+def test_uncommitted_part_is_ignored(spark, raw, rebuilt, scratch_dir):
     table = MergeTable(spark, os.path.join(scratch_dir, "table"))
     some_files = raw.select("export_file").distinct().orderBy("export_file").limit(40)
     first = raw.join(some_files, "export_file", "left_semi")
-    assert table.merge(first, batch_id=0)
-    assert not table.merge(raw, batch_id=0)
-    assert table.merge(raw, batch_id=1)
-    assert not diff(rows_of(table.cleaned()), rows_of(OrderAudit(raw).cleaned()))
+    assert table.merge(first)
+    assert table.stage(raw)
+    assert not diff(rows_of(table.cleaned()), rows_of(OrderAudit(first).cleaned()))
+    assert table.merge(raw)
+    assert not diff(rows_of(table.cleaned()), rebuilt)
+
+
+def test_merges_at_the_same_time_keep_all_rows(spark, raw, rebuilt, scratch_dir):
+    table = MergeTable(spark, os.path.join(scratch_dir, "table"))
+    digit = F.pmod(F.xxhash64("export_file"), F.lit(3))
+    # Both are staged before either is committed, and share a third of the files.
+    one, two = table.stage(raw.where(digit != 0)), table.stage(raw.where(digit != 1))
+    table.commit(two)
+    table.commit(one)
+    assert not diff(rows_of(table.cleaned()), rebuilt)
+
+
+def test_file_in_two_batches_and_second_stream(spark, raw, rebuilt, scratch_dir):
+    table = MergeTable(spark, os.path.join(scratch_dir, "table"))
+    source = spark.read.parquet(f"{data_dir('sf0.001')}/raw_orders.parquet")
+    third = F.col("row_id") % 3
+    merge_batch(table, source.where(third == 0), "stream-a", 0)
+    merge_batch(table, source.where(third == 1), "stream-a", 1)
+    merge_batch(table, source.where(third == 1), "stream-a", 1)
+    merge_batch(table, source.where(third == 2), "stream-b", 0)
+    assert not diff(rows_of(table.cleaned()), rebuilt)
+    assert not table.merge(raw)
+
+
+def test_stop_before_reports_is_repaired(spark, raw, rebuilt, scratch_dir, monkeypatch):
+    table = MergeTable(spark, os.path.join(scratch_dir, "table"))
+    source = spark.read.parquet(f"{data_dir('sf0.001')}/raw_orders.parquet")
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "quality_report", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            merge_batch(table, source, "stream", 0)
+    assert table.log().isEmpty()
+    merge_batch(table, source, "stream", 0)
+    assert not diff(rows_of(table.cleaned()), rebuilt)
+    assert not diff(rows_of(latest_metrics(spark, table.table_dir)), rows_of(OrderAudit(raw).quality_report()))
 
 
 def test_stream_resumes_and_matches_batch(spark, raw, scratch_dir):
