@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersieve.functions.dates import DATE_LAYOUTS, date_layout, parse_flexible_date
 from ordersieve.functions.text import squeeze_whitespace, standardize
 from ordersieve.operators.kpis import drop_null_keys, exact_sum, sales_measures
-from ordersieve.schemas import ALL_FLAGS, CONFLICT_FIELDS, ROW_FLAGS, TEXT_COLUMNS
+from ordersieve.schemas import ALL_FLAGS, COMPLETED_STATUS, CONFLICT_FIELDS, ROW_FLAGS, TEXT_COLUMNS
 
 
 def unexplained_mismatches(rows: DataFrame) -> DataFrame:
@@ -375,3 +375,106 @@ def export_quality_monitor(rows_with_flags: DataFrame) -> DataFrame:
         )
         .orderBy("first_exported_at", "export_file")
     )
+
+
+def late_export_summary(rows: DataFrame) -> DataFrame:
+    """Per export month and store: all rows, late rows and rows without a readable order date.
+
+    A row is late when it was exported on a day after its order date plus one
+    calendar month (its last day where the month is too short). The store is
+    the file name up to its first underscore. ``rows`` holds parsed dates.
+    """
+    exported_on = F.col("exported_at").cast("date")
+    return rows.groupBy(
+        F.year("exported_at").alias("export_year"),
+        F.month("exported_at").alias("export_month"),
+        F.substring_index("export_file", "_", 1).alias("store"),
+    ).agg(
+        F.count(F.lit(1)).alias("exported_rows"),
+        F.count_if(exported_on > F.add_months("order_date", 1)).alias("late_rows"),
+        F.count_if(F.col("order_date").isNull()).alias("undated_rows"),
+    )
+
+
+def discount_distribution(completed: DataFrame) -> DataFrame:
+    """Rows per range of the cleaned discount: always the same six rows, 0 where a range is empty."""
+    discount = F.col("cleaned_discount")
+    ranges = {
+        "negative": discount < 0,
+        "0": discount == 0,
+        "up to 0.25": (discount > 0) & (discount <= 0.25),
+        "up to 0.50": (discount > 0.25) & (discount <= 0.5),
+        "above 0.50": discount > 0.5,
+        "missing": discount.isNull(),
+    }
+    counts = completed.agg(*[F.count_if(condition).alias(name) for name, condition in ranges.items()])
+    rows = [F.struct(F.lit(name).alias("bucket"), F.col(f"`{name}`").alias("row_count")) for name in ranges]
+    return counts.select(F.inline(F.array(*rows)))
+
+
+HOTSPOT_ATTRIBUTES = [
+    "segment", "region", "state", "category", "sub_category", "ship_mode", "payment_status", "order_status", "export_month",
+]
+
+
+def issue_hotspots(rows: DataFrame) -> DataFrame:
+    """Per flag and attribute value: rows, flagged rows, their rate, and its lift over the flag's overall rate.
+
+    One aggregation with a grouping set per attribute (and one for all rows)
+    counts all flags at once. Null is an attribute value of its own; the lift
+    is null for a flag that no row has.
+    """
+    keyed = rows.withColumn("export_month", F.date_format("exported_at", "yyyy-MM")).select(*HOTSPOT_ATTRIBUTES, *ALL_FLAGS)
+    keys = [F.col(a) for a in HOTSPOT_ATTRIBUTES]
+    counted = keyed.groupingSets([[k] for k in keys] + [[]], *keys).agg(
+        *[F.grouping(a).alias(f"_all_{a}") for a in HOTSPOT_ATTRIBUTES],
+        F.count(F.lit(1)).alias("row_count"),
+        *[F.count_if(f).alias(f"n_{f}") for f in ALL_FLAGS],
+    )
+    attribute = F.coalesce(*[F.when(F.col(f"_all_{a}") == 0, F.lit(a)) for a in HOTSPOT_ATTRIBUTES])
+    # At most one key is not null in a grouping set of one attribute.
+    per_flag = counted.select(
+        attribute.alias("attribute"),
+        F.coalesce(*keys).alias("attribute_value"),
+        "row_count",
+        F.inline(F.array(*[F.struct(F.lit(f).alias("flag"), F.col(f"n_{f}").alias("flagged_count")) for f in ALL_FLAGS])),
+    ).withColumn("rate", F.col("flagged_count") / F.col("row_count"))
+    overall = F.max(F.when(F.col("attribute").isNull(), F.col("rate"))).over(Window.partitionBy("flag"))
+    return (
+        per_flag.withColumn("lift", F.when(overall > 0, F.col("rate") / overall))
+        .where(F.col("attribute").isNotNull())
+        .select("flag", "attribute", "attribute_value", "row_count", "flagged_count", "rate", "lift")
+    )
+
+
+def _most_common(cleaned: DataFrame, column: str) -> DataFrame:
+    """Per customer, the non-empty value on the most rows; of equally common ones the first by code point."""
+    counts = cleaned.where(F.col(column) != "").groupBy("customer_id", column).agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("customer_id").agg(F.min(F.struct(-F.col("n"), column))[column].alias(column))
+
+
+def customer_master(cleaned: DataFrame) -> DataFrame:
+    """One row per customer id of a cleaned table with a ``source`` of store or web.
+
+    Name and segment are each the value on most rows of any status; counts,
+    sums and dates cover completed orders. Every step combines map-side, so a
+    customer with a large share of all rows needs no special handling.
+    """
+    known = cleaned.where(F.col("customer_id").isNotNull())
+    completed = F.coalesce(F.col("order_status") == COMPLETED_STATUS, F.lit(False))
+
+    def done(column: str) -> Column:
+        return F.when(completed, F.col(column))
+
+    totals = known.groupBy("customer_id").agg(
+        F.count(F.when(F.col("source") == "store", done("order_id"))).alias("store_order_count"),
+        F.count(F.when(F.col("source") == "web", done("order_id"))).alias("web_order_count"),
+        exact_sum(done("calculated_sales")).alias("total_calculated_sales"),
+        exact_sum(done("calculated_profit")).alias("total_calculated_profit"),
+        F.min(done("order_date")).alias("first_order_date"),
+        F.max(done("order_date")).alias("last_order_date"),
+    )
+    named = totals.join(_most_common(known, "customer_name"), "customer_id", "left").join(
+        _most_common(known, "segment"), "customer_id", "left"
+    )
+    return named.select("customer_id", "customer_name", "segment", *totals.columns[1:])

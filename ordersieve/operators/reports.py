@@ -61,6 +61,14 @@ QUALITY_SUMMARY_PARTS = [
     "date_issue_summary",
     "sales_profit_mismatch_summary",
 ]
+# The summaries that count row-level flags only, so copies need not be found first.
+ROW_SUMMARIES = [
+    "missing_value_summary",
+    "invalid_discount_summary",
+    "date_issue_summary",
+    "order_status_issue_summary",
+    "sales_profit_mismatch_summary",
+]
 BASES = ("raw", "deduplicated")
 
 
@@ -168,14 +176,12 @@ def quality_report(
     return one_row.select(F.inline(stacked))
 
 
-def single_summary(flagged: DataFrame, name: str, **options) -> DataFrame:
-    """One summary as ``(Metric, Count)`` rows."""
-    return quality_report(flagged, [name], **options).select("Metric", "Count")
-
-
-def quality_summary(flagged: DataFrame, **options) -> DataFrame:
-    """The five stacked summaries (16 rows) as ``(Metric, Count)``."""
-    return quality_report(flagged, QUALITY_SUMMARY_PARTS, **options).select("Metric", "Count")
+def countable_rows(rows: DataFrame) -> DataFrame:
+    """Cleaned rows in the form that ``quality_report`` counts for ``ROW_SUMMARIES``, each row on its own."""
+    counts = {f"n_{f}": F.col(f) for f in ROW_FLAGS} | {"n_percent_text": F.col("discount_is_percent_text")}
+    return rows.select(
+        "order_status", F.lit(1).alias("variant_rows"), *[c.cast("int").alias(name) for name, c in counts.items()]
+    )
 
 
 def flagged_rows(flag_texts: DataFrame) -> DataFrame:

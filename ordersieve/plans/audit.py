@@ -29,7 +29,7 @@ from ordersieve.operators.duplicates import (
     summarize_variants,
 )
 from ordersieve.operators.kpis import completed_orders, non_completed_orders, problem_payments
-from ordersieve.operators.reports import flagged_rows, quality_report
+from ordersieve.operators.reports import ROW_SUMMARIES, countable_rows, flagged_rows, quality_report
 from ordersieve.schemas import ALL_FLAGS, CLEANED_COLUMNS
 from ordersieve.sources.rules_sheet import RuleParameters
 
@@ -116,9 +116,14 @@ class OrderAudit:
         return self.rows_with_flags().select(self.order_col, *CLEANED_COLUMNS, *ALL_FLAGS)
 
     def quality_report(self, reports: list[str] | None = None, basis: str = "raw") -> DataFrame:
-        """The quality summaries as (report, Metric, Count)."""
+        """The quality summaries as (report, Metric, Count).
+
+        When only row-level flags are asked for, one aggregation over the
+        cleaned rows counts them, without grouping copies.
+        """
+        row_level = basis == "raw" and reports is not None and set(reports) <= set(ROW_SUMMARIES)
         return quality_report(
-            self.variants,
+            countable_rows(self.rows) if row_level else self.variants,
             reports,
             basis=basis,
             high_discount_threshold=self.params.high_discount_threshold,
@@ -137,4 +142,3 @@ class OrderAudit:
 
     def problem_payments(self) -> DataFrame:
         return problem_payments(self.cleaned())
-

@@ -35,7 +35,7 @@ from ordersieve.operators.kpis import (
     shipping_by_mode,
     without_payments,
 )
-from ordersieve.operators.reports import QUALITY_SUMMARY_PARTS, SUMMARY_NAMES
+from ordersieve.operators.reports import QUALITY_SUMMARY_PARTS, ROW_SUMMARIES, SUMMARY_NAMES
 from ordersieve.plans.audit import OrderAudit
 from ordersieve.schemas import BUSINESS_COLUMNS, TEXT_COLUMNS
 from ordersieve.sources.orders import read_raw_orders, scan_orders, scanned_orders
@@ -250,7 +250,8 @@ def weighted_margin_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _summary(name: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return order_audit(spark, data_dir).quality_report([name]).select("Metric", "Count")
+        audit = lazy_order_audit if name in ROW_SUMMARIES else order_audit
+        return audit(spark, data_dir).quality_report([name]).select("Metric", "Count")
 
     job.__name__ = name
     job.__doc__ = f"The {name.replace('_', ' ')} of the quality report."
@@ -428,6 +429,25 @@ def export_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.export_quality_monitor(order_audit(spark, data_dir, rows=True).rows_with_flags())
 
 
+def late_export_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows exported more than a month after their order date, per export month and store."""
+    return analysis.late_export_summary(parse_dates(raw_orders(spark, data_dir)))
+
+
+def discount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed orders per range of the cleaned discount."""
+    return analysis.discount_distribution(completed_orders(cleaned_table(spark, data_dir)))
+
+
+def issue_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate of every quality flag within each region, category, status and export month, against its overall rate."""
+    return analysis.issue_hotspots(order_audit(spark, data_dir, rows=True).rows_with_flags())
+
+
+def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per customer of store and web shop, with the completed purchases of both."""
+    return analysis.customer_master(combined_sources_audit(spark, data_dir))
+
 
 # Web-shop CSV exports ------------------------------------------------------
 
@@ -506,8 +526,9 @@ def export_file_batches(rows: DataFrame, unit: str = "quarter") -> DataFrame:
 def merge_exports_in_order(table, rows: DataFrame, unit: str = "quarter") -> int:
     """Merge export files into ``table`` in order of their first export time.
 
-    Files are taken in calendar batches (``unit``); each merge reads only
-    the rows of its batch's files. Returns the number of merges done.
+    One call of ``merge`` takes the files of one calendar ``unit``; the table
+    logs them one by one and can be read as of each. Returns the number of
+    calls that merged something.
     """
     files = export_file_batches(rows, unit)
     batches = [r.merge_batch for r in files.select("merge_batch").distinct().orderBy("merge_batch").collect()]
@@ -519,14 +540,12 @@ def merge_exports_in_order(table, rows: DataFrame, unit: str = "quarter") -> int
 
 
 def upsert_cleaned_orders(spark: SparkSession, data_dir: str, unit: str = "year") -> DataFrame:
-    """Merge the store exports into a persistent cleaned table, batch by batch.
-
-    Files are merged in order of their first export time, one calendar
-    ``unit`` of files per merge; the table after each merge equals a full
-    rebuild of the files merged so far.
+    """Merge the store exports into a persistent cleaned table, file after file.
 
-    The first batch is merged a second time at the end to show that a file
-    merged again changes nothing; the result equals ``cleaned_orders``.
+    Files are merged in order of their first export time; the table as of
+    each file equals a full rebuild of the files merged up to it. The
+    earliest file is merged a second time at the end, which changes nothing,
+    so the result equals ``cleaned_orders``.
     """
     from ordersieve.streaming.merge_table import MergeTable, new_table_dir
 

@@ -591,3 +591,21 @@ FULL_AUDIT_MANIFEST = _row_counts(
     ],
     "output_name",
 )
+
+LATE_EXPORTS = ORDER_AUDIT + """
+SELECT year(exported_at) AS export_year, month(exported_at) AS export_month, split_part(export_file, '_', 1) AS store,
+  count(*) AS exported_rows,
+  count(*) FILTER (exported_at::DATE > order_date + INTERVAL 1 MONTH) AS late_rows,
+  count(*) FILTER (order_date IS NULL) AS undated_rows
+FROM rows GROUP BY ALL"""
+
+DISCOUNT_DISTRIBUTION = ORDER_AUDIT + """
+SELECT bucket, count(found) AS row_count
+FROM (VALUES ('negative'), ('0'), ('up to 0.25'), ('up to 0.50'), ('above 0.50'), ('missing')) AS buckets(bucket)
+LEFT JOIN (
+  SELECT CASE WHEN cleaned_discount IS NULL THEN 'missing' WHEN cleaned_discount < 0 THEN 'negative'
+    WHEN cleaned_discount = 0 THEN '0' WHEN cleaned_discount <= 0.25 THEN 'up to 0.25'
+    WHEN cleaned_discount <= 0.5 THEN 'up to 0.50' ELSE 'above 0.50' END AS found
+  FROM completed
+) ON found = bucket
+GROUP BY bucket"""

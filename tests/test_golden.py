@@ -6,10 +6,16 @@ and KPI values were worked out by hand from the cleaning rules.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import raw_frame
+from ordersieve.operators import analysis
+from ordersieve.operators.cleaning import parse_dates
+from ordersieve.operators.kpis import completed_orders
+from ordersieve.operators.reports import ROW_SUMMARIES
 from ordersieve.plans.audit import OrderAudit
 from ordersieve.plans.jobs import kpi_tables
 from ordersieve.sources.orders import scan_orders
@@ -138,3 +144,39 @@ def test_kpis(audit):
     assert [tuple(r) for r in kpis["order_status_by_region"]] == [("North", 1, 1)]
     assert [tuple(r) for r in kpis["payment_status_by_region"]] == [("North", 1, 0, 1)]
     assert sorted(tuple(r) for r in kpis["order_status_by_region_long"]) == [("North", "Cancelled", 1), ("North", "Returned", 1)]
+
+
+def test_row_summaries_need_no_grouping(audit):
+    report = audit.quality_report(ROW_SUMMARIES)
+    assert {r.Metric: r.Count for r in report.collect()}.items() <= EXPECTED_COUNTS.items()
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1 and "Aggregate [" in plan and "Join" not in plan
+
+
+def test_discount_distribution(audit):
+    rows = analysis.discount_distribution(completed_orders(audit.cleaned())).collect()
+    assert {r.bucket: r.row_count for r in rows} == {
+        "negative": 1, "0": 1, "up to 0.25": 5, "up to 0.50": 0, "above 0.50": 2, "missing": 1,
+    }
+
+
+def test_issue_hotspots(audit):
+    rows = {tuple(r)[:3]: tuple(r)[3:] for r in analysis.issue_hotspots(audit.rows_with_flags()).collect()}
+    assert rows["missing_region", "region", "Unknown"] == (1, 1, 1.0, 14.0)
+    assert rows["missing_region", "region", "North"] == (13, 0, 0.0, 0.0)
+    assert rows["non_completed_order", "order_status", None] == (1, 1, 1.0, pytest.approx(14 / 3))
+    assert rows["exact_duplicate_row", "export_month", "2024-08"] == (14, 2, pytest.approx(1 / 7), 1.0)
+
+
+def test_customer_master(audit):
+    cleaned = audit.cleaned().withColumn("source", F.when(F.col("order_id") == "O1", "web").otherwise("store"))
+    day = dt.date(2024, 7, 21)
+    (only,) = analysis.customer_master(cleaned).collect()
+    assert tuple(only) == ("C1", "Ann O'Neil", "Consumer", 9, 1, 1398.0, 318.0, day, day)
+
+
+def test_late_exports(spark):
+    exports = [("31 Jan 2024", dt.datetime(2024, 2, 29, 23)), ("2024-01-31", dt.datetime(2024, 3, 1)), ("soon", dt.datetime(2024, 3, 2))]
+    raw = raw_frame(spark, [{"order_date": date, "exported_at": at} for date, at in exports])
+    rows = analysis.late_export_summary(parse_dates(scan_orders(raw))).collect()
+    assert sorted(tuple(r) for r in rows) == [(2024, 2, "store00", 1, 0, 0), (2024, 3, "store00", 2, 1, 1)]

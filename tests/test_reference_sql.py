@@ -74,6 +74,8 @@ PAIRS = {
     "kpi_extremes": (jobs.kpi_extremes, ref.KPI_EXTREMES),
     "kpi_report": (jobs.kpi_report_job, ref.KPI_REPORT_MANIFEST),
     "full_order_audit": (jobs.full_order_audit, ref.FULL_AUDIT_MANIFEST),
+    "late_export_summary": (jobs.late_export_summary, ref.LATE_EXPORTS),
+    "discount_distribution": (jobs.discount_distribution, ref.DISCOUNT_DISTRIBUTION),
 }
 ODD_DATA = ["cleaned_orders", "order_audit_rows", "quality_report", "flagged_rows", "sales_by_region", "duplicate_pattern_census"]
 
