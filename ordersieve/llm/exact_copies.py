@@ -23,24 +23,17 @@ BUCKET_KEYS = 8192
 MAX_DEPTH = 24
 
 
-def split_buckets(counts: dict[int, int], bits: int, capacity: int) -> list[tuple[int, int]]:
-    """(slot, bucket) of every directory slot in use; ``counts`` has the keys per slot of ``bits`` leading bits.
+def split_buckets(counts: DataFrame, bits: int, capacity: int) -> DataFrame:
+    """(slot, bucket) of every directory slot in use; ``counts`` has the keys ``n`` per slot of ``bits`` leading bits.
 
     A bucket is named by its first slot. One that holds more than ``capacity``
-    keys is split by the next bit until it fits or the bits are used up.
+    keys is split by the next bit until it fits or the bits are used up, so
+    every slot belongs to the largest bucket around it that fits.
     """
-    out: list[tuple[int, int]] = []
-
-    def place(slots: list[int], first: int, free_bits: int) -> None:
-        if free_bits and sum(counts[s] for s in slots) > capacity:
-            middle = first + (1 << (free_bits - 1))
-            place([s for s in slots if s < middle], first, free_bits - 1)
-            place([s for s in slots if s >= middle], middle, free_bits - 1)
-        else:
-            out.extend((s, first) for s in slots)
-
-    place(sorted(counts), 0, bits)
-    return out
+    every = counts.select("slot", "n", F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("depth"))
+    placed = every.withColumn("bucket", F.expr(f"shiftleft(shiftright(slot, {bits} - depth), {bits} - depth)"))
+    fits = placed.groupBy("depth", "bucket").agg(F.sum("n").alias("keys")).where((F.col("keys") <= capacity) | (F.col("depth") == bits))
+    return placed.join(fits, ["depth", "bucket"]).groupBy("slot").agg(F.min_by("bucket", "depth").alias("bucket"))
 
 
 def page_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,13 +73,13 @@ def build_index(docs: DataFrame, folder: str, capacity: int = BUCKET_KEYS) -> Da
     """Write and return the index: one row per page entry with bucket, key, chain, text_sha256, page and members."""
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    keys = texts.select(F.xxhash64("text").alias("key")).groupBy("key").agg(F.count("*").alias("rows"))
+    keys = texts.select(F.xxhash64("text").alias("key")).distinct()
     keys.write.parquet(f"{folder}/keys")
     keys = spark.read.parquet(f"{folder}/keys")
     bits = min(MAX_DEPTH, max(1, (4 * keys.count() // capacity).bit_length()))
     slot = F.shiftrightunsigned("key", 64 - bits)
-    counts = {r["slot"]: r["count"] for r in keys.groupBy(slot.alias("slot")).count().collect()}
-    directory = spark.createDataFrame(split_buckets(counts, bits, capacity), "slot long, bucket long")
+    split_buckets(keys.groupBy(slot.alias("slot")).agg(F.count("*").alias("n")), bits, capacity).write.parquet(f"{folder}/directory")
+    directory = spark.read.parquet(f"{folder}/directory")
 
     entries = texts.mapInArrow(page_entries, f"text string, members array<{dict(docs.dtypes)['doc_id']}>")
     keyed = entries.withColumns({"key": F.xxhash64("text"), "text_sha256": F.sha2("text", 256)}).withColumn("slot", slot)

@@ -61,9 +61,11 @@ def test_text_groups_keep_one_row_of_each_text(odd_docs):
     assert sorted((r.text or "") for r in kept.collect()) == sorted(ids)
 
 
-def test_overfull_buckets_split_until_they_fit():
-    slots = dict(split_buckets({0: 5, 1: 5, 2: 1, 3: 1}, 2, 6))
-    assert slots == {0: 0, 1: 1, 2: 2, 3: 2}
+def test_overfull_buckets_split_until_they_fit(spark):
+    counts = spark.createDataFrame([(0, 5), (1, 5), (2, 1), (3, 1)], "slot long, n long")
+    assert {r.slot: r.bucket for r in split_buckets(counts, 2, 6).collect()} == {0: 0, 1: 1, 2: 2, 3: 2}
+    assert {r.bucket for r in split_buckets(counts, 2, 12).collect()} == {0}
+    assert {r.bucket for r in split_buckets(counts, 2, 1).collect()} == {0, 1, 2, 3}
 
 
 def test_no_documents(no_docs):
