@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordersieve.functions.dates import DATE_LAYOUTS, date_layout, parse_flexible_date
 from ordersieve.functions.text import squeeze_whitespace, standardize
-from ordersieve.operators.kpis import drop_null_keys, exact_sum, sales_measures
+from ordersieve.operators.kpis import drop_null_keys, exact_sum, grouped_by_each, sales_measures
 from ordersieve.schemas import ALL_FLAGS, COMPLETED_STATUS, CONFLICT_FIELDS, ROW_FLAGS, TEXT_COLUMNS
 
 
@@ -314,24 +314,10 @@ def kpi_extremes(sources: dict[str, tuple[DataFrame, str]], status_long: DataFra
 
 def weighted_margin_by_group(completed: DataFrame, dimensions: tuple[str, ...] = ("region", "category", "segment")) -> DataFrame:
     """Total profit over total sales of completed orders, per group of each dimension."""
-    parts = []
-    for dim in dimensions:
-        parts.append(
-            drop_null_keys(completed, [dim])
-            .groupBy(dim)
-            .agg(*sales_measures(with_margin=False))
-            .select(
-                F.lit(dim).alias("dimension"),
-                F.col(dim).alias("group_value"),
-                "total_calculated_sales",
-                "total_calculated_profit",
-                F.when(
-                    F.col("total_calculated_sales") != 0,
-                    F.col("total_calculated_profit") / F.col("total_calculated_sales"),
-                ).alias("weighted_margin"),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts).orderBy("dimension", F.desc("total_calculated_sales"), "group_value")
+    grouped = grouped_by_each(completed, {d: [d] for d in dimensions}, sales_measures(with_margin=False), "dimension")
+    sales, profit = F.col("total_calculated_sales"), F.col("total_calculated_profit")
+    result = grouped.select("dimension", F.coalesce(*dimensions).alias("group_value"), sales, profit, F.when(sales != 0, profit / sales).alias("weighted_margin"))
+    return result.orderBy("dimension", F.desc("total_calculated_sales"), "group_value")
 
 
 def reported_vs_calculated_by_region(completed_with_flags: DataFrame) -> DataFrame:

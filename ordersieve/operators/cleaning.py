@@ -45,8 +45,8 @@ def standardize_text(df: DataFrame, columns: list[str] | None = None) -> DataFra
     return df.withColumns({c: standardize(F.col(c)) for c in columns})
 
 
-def fill_missing(df: DataFrame, fill_text: str = FILL_TEXT) -> DataFrame:
-    """Fill a null region or ship mode with ``fill_text`` and flag the row.
+def fill_missing(df: DataFrame, region_fill: str = FILL_TEXT, ship_mode_fill: str = FILL_TEXT) -> DataFrame:
+    """Fill a null region or ship mode with its fill text and flag the row.
 
     The empty string is a value, not a missing one: it is neither filled
     nor flagged.
@@ -58,8 +58,8 @@ def fill_missing(df: DataFrame, fill_text: str = FILL_TEXT) -> DataFrame:
         }
     ).withColumns(
         {
-            "region": F.coalesce(F.col("region"), F.lit(fill_text)),
-            "ship_mode": F.coalesce(F.col("ship_mode"), F.lit(fill_text)),
+            "region": F.coalesce(F.col("region"), F.lit(region_fill)),
+            "ship_mode": F.coalesce(F.col("ship_mode"), F.lit(ship_mode_fill)),
         }
     )
 
@@ -166,20 +166,19 @@ def recalculate_financials(df: DataFrame) -> DataFrame:
     return df.withColumn("profit_margin", F.when(cs != F.lit(0.0), round_half_even(cp / cs, 4)))
 
 
-def reconcile_financials(df: DataFrame, tolerance: float = MONEY_TOLERANCE) -> DataFrame:
+def reconcile_financials(df: DataFrame, sales_tolerance: float = MONEY_TOLERANCE, profit_tolerance: float = MONEY_TOLERANCE) -> DataFrame:
     """Flag rows whose reported sales or profit differ from the recomputed values.
 
     The gap is taken in double, so a one-cent difference can go either way.
     A null on either side is not a mismatch.
     """
-    tol = F.lit(float(tolerance))
     return df.withColumns(
         {
             "sales_mismatch_vs_reported": F.coalesce(
-                F.abs(F.col("calculated_sales") - F.col("sales")) > tol, F.lit(False)
+                F.abs(F.col("calculated_sales") - F.col("sales")) > F.lit(float(sales_tolerance)), F.lit(False)
             ),
             "profit_mismatch_vs_reported": F.coalesce(
-                F.abs(F.col("calculated_profit") - F.col("profit")) > tol, F.lit(False)
+                F.abs(F.col("calculated_profit") - F.col("profit")) > F.lit(float(profit_tolerance)), F.lit(False)
             ),
         }
     )
@@ -211,9 +210,11 @@ def any_flag(flags: list[str]) -> Column:
 
 def clean_rows(
     scanned: DataFrame,
-    fill_text: str = FILL_TEXT,
+    region_fill: str = FILL_TEXT,
+    ship_mode_fill: str = FILL_TEXT,
     high_discount_threshold: float = HIGH_DISCOUNT_THRESHOLD,
-    money_tolerance: float = MONEY_TOLERANCE,
+    sales_tolerance: float = MONEY_TOLERANCE,
+    profit_tolerance: float = MONEY_TOLERANCE,
     completed_status: str = COMPLETED_STATUS,
 ) -> DataFrame:
     """Apply every row-level rule to scanned rows.
@@ -223,7 +224,7 @@ def clean_rows(
     columns (row id, load metadata) pass through.
     """
     df = standardize_text(scanned)
-    df = fill_missing(df, fill_text)
+    df = fill_missing(df, region_fill, ship_mode_fill)
     df = df.withColumn("_discount_text", squeeze_whitespace(F.col("discount")))
     df = df.withColumns(
         {
@@ -237,7 +238,7 @@ def clean_rows(
     df = validate_dates(df)
     df = date_features(df)
     df = recalculate_financials(df)
-    df = reconcile_financials(df, money_tolerance)
+    df = reconcile_financials(df, sales_tolerance, profit_tolerance)
     df = validate_status(df, completed_status)
     return df.drop("_discount_text", "parsed_discount", "imputed_discount")
 

@@ -54,10 +54,9 @@ def _bit(position: Column) -> Column:
     return F.pow(F.lit(2.0), position).cast("long")
 
 
-def variant_key(columns: list[str] | None = None) -> Column:
+def variant_key() -> Column:
     """The comparison key as one struct value; struct equality treats nulls as equal."""
-    columns = VARIANT_KEY if columns is None else columns
-    return F.struct(*[F.col(c) for c in columns])
+    return F.struct(*[F.col(c) for c in VARIANT_KEY])
 
 
 # The first row's row flags and percent-text mark travel as bits of one
@@ -220,8 +219,9 @@ def audit_rows(rows: DataFrame, flagged: DataFrame, order_col: str = "row_id") -
 
     Adds ``exact_duplicate_row``, ``conflicting_duplicate_order_id``,
     ``variant_rows``, ``first_order`` (the kept row's ``order_col``), ``kept``
-    and ``data_quality_flag``. A join on the key struct brings the variant
-    results back; a hot key is split by adaptive skew-join handling.
+    and ``data_quality_flag``. A join on the key struct, in which the key columns
+    travel once, brings the variant results back; a hot key is split by
+    adaptive skew-join handling.
     """
     right = flagged.select(
         variant_key().alias("_variant"),
@@ -230,7 +230,9 @@ def audit_rows(rows: DataFrame, flagged: DataFrame, order_col: str = "row_id") -
         "exact_duplicate_row",
         "conflicting_duplicate_order_id",
     )
-    joined = rows.withColumn("_variant", variant_key()).join(right, "_variant").drop("_variant")
+    packed = rows.select(variant_key().alias("_variant"), *[c for c in rows.columns if c not in VARIANT_KEY])
+    unpacked = [F.col("_variant")[c].alias(c) if c in VARIANT_KEY else F.col(c) for c in rows.columns]
+    joined = packed.join(right, "_variant").select(*unpacked, *right.columns[1:])
     return joined.withColumns(
         {
             "kept": F.col(order_col) == F.col("first_order"),

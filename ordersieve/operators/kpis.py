@@ -90,25 +90,72 @@ def grouped_sales(df: DataFrame, keys: list[str], with_margin: bool = True, orde
     return result.orderBy(*keys)
 
 
-def shipping_by_mode(completed: DataFrame) -> DataFrame:
-    """Mean shipping delay (negative delays included) and row count per ship mode."""
-    delay = F.col("shipping_delay_days")
-    result = (
-        drop_null_keys(completed, ["ship_mode"])
-        .groupBy("ship_mode")
-        .agg(
-            F.when(F.count(delay) > 0, F.sum(delay.cast("long")).cast("double") / F.count(delay).cast("double")).alias(
-                "avg_shipping_delay_days"
-            ),
-            F.count("order_id").alias("order_count"),
-        )
-    )
-    return result.orderBy(F.desc("order_count"), "ship_mode")
-
-
-def count_by(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows with a non-null order id per group of non-null keys, sorted by the keys."""
-    return drop_null_keys(df, keys).groupBy(*keys).agg(F.count("order_id").alias("order_count")).orderBy(*keys)
+def grouped_by_each(df: DataFrame, sets: dict[str, list[str]], measures: list[Column], label: str) -> DataFrame:
+    """The measures for several sets of keys from one pass over the rows.
+
+    ``label`` names the set a group belongs to; keys outside it are null.
+    Groups with a null key in their own set are dropped.
+    """
+    keys = list(dict.fromkeys(k for own in sets.values() for k in own))
+    grouped = df.groupingSets([[F.col(k) for k in own] for own in sets.values()], *keys).agg(F.grouping_id().alias("_set"), *measures)
+    names = []
+    for name, own in sets.items():
+        # grouping_id has a bit for every key that is not in the set, the last key's lowest.
+        number = sum(1 << i for i, k in enumerate(reversed(keys)) if k not in own)
+        present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in own])
+        names.append(F.when((F.col("_set") == number) & present, F.lit(name)))
+    return grouped.withColumn(label, F.coalesce(*names)).where(F.col(label).isNotNull()).drop("_set")
+
+
+# The keys of each table that groups the cleaned orders.
+KPI_KEYS = {
+    "sales_by_region": ["region"],
+    "sales_by_category": ["category"],
+    "sales_by_subcategory": ["category", "sub_category"],
+    "profit_margin_by_segment": ["segment"],
+    "sales_by_month": ["order_year", "order_month"],
+    "shipping_by_mode": ["ship_mode"],
+    "order_status_by_region_long": ["region", "order_status"],
+    "payment_status_by_region": ["region", "payment_status"],
+}
+
+
+def kpi_groups(cleaned: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """The groups of all KPI tables (or of those in ``names``) in one small table, from one scan.
+
+    Column ``kpi`` names the table. Sales, margins, delays and
+    ``completed_count`` cover completed orders, ``order_count`` every order.
+    """
+    done = F.col("order_status").eqNullSafe(F.lit(COMPLETED_STATUS))
+    delay = F.when(done, F.col("shipping_delay_days"))
+    measures = [
+        exact_sum(F.when(done, F.col("calculated_sales"))).alias("total_calculated_sales"),
+        exact_sum(F.when(done, F.col("calculated_profit"))).alias("total_calculated_profit"),
+        exact_mean(F.when(done, F.col("profit_margin"))).alias("avg_profit_margin"),
+        F.when(F.count(delay) > 0, F.sum(delay.cast("long")).cast("double") / F.count(delay).cast("double")).alias("avg_shipping_delay_days"),
+        F.count_if(done).alias("completed_rows"),
+        F.count(F.when(done, F.col("order_id"))).alias("completed_count"),
+        F.count("order_id").alias("order_count"),
+    ]
+    return grouped_by_each(cleaned, {n: KPI_KEYS[n] for n in names or KPI_KEYS}, measures, "kpi")
+
+
+def sales_kpi(groups: DataFrame, name: str, measures: list[str], order: list[str | Column]) -> DataFrame:
+    """One table over completed orders out of ``kpi_groups``."""
+    own = groups.where((F.col("kpi") == name) & (F.col("completed_rows") > 0)).drop("order_count")
+    return own.withColumnRenamed("completed_count", "order_count").select(*KPI_KEYS[name], *measures).orderBy(*order)
+
+
+def status_counts(groups: DataFrame) -> DataFrame:
+    """Orders per region and status other than completed, out of ``kpi_groups``."""
+    own = non_completed_orders(groups.where(F.col("kpi") == "order_status_by_region_long"))
+    return own.select("region", "order_status", "order_count").orderBy("region", "order_status")
+
+
+def payment_counts(groups: DataFrame) -> DataFrame:
+    """Orders per region and problem payment, out of ``kpi_groups``."""
+    own = problem_payments(groups.where(F.col("kpi") == "payment_status_by_region"))
+    return own.select("region", "payment_status", "order_count")
 
 
 def crosstab(

@@ -25,14 +25,16 @@ from ordersieve.operators.cleaning import (
 )
 from ordersieve.operators.duplicates import cleaned_from_variants
 from ordersieve.operators.kpis import (
+    KPI_KEYS,
     completed_orders,
-    count_by,
-    crosstab,
     crosstab_from_long,
     grouped_sales,
+    kpi_groups,
     non_completed_orders,
+    payment_counts,
     problem_payments,
-    shipping_by_mode,
+    sales_kpi,
+    status_counts,
     without_payments,
 )
 from ordersieve.operators.reports import QUALITY_SUMMARY_PARTS, ROW_SUMMARIES, SUMMARY_NAMES
@@ -195,28 +197,44 @@ def problem_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # KPIs ----------------------------------------------------------------------
 
 
-def kpi_tables(cleaned: DataFrame) -> dict[str, DataFrame]:
-    """The nine KPI tables, all built from the same deduplicated table."""
-    completed = completed_orders(cleaned)
-    status_long = count_by(non_completed_orders(cleaned), ["region", "order_status"])
-    return {
-        "sales_by_region": grouped_sales(completed, ["region"]),
-        "sales_by_category": grouped_sales(completed, ["category"]),
-        "sales_by_subcategory": grouped_sales(completed, ["category", "sub_category"]),
-        "profit_margin_by_segment": grouped_sales(completed, ["segment"]),
-        "sales_by_month": grouped_sales(completed, ["order_year", "order_month"], with_margin=False, order="keys"),
-        "shipping_by_mode": shipping_by_mode(completed),
-        "order_status_by_region": crosstab_from_long(
-            status_long, "region", "order_status", STATUS_COLUMNS, "order_count"
-        ),
-        "order_status_by_region_long": status_long,
-        "payment_status_by_region": crosstab(problem_payments(cleaned), "region", "payment_status", PAYMENT_COLUMNS),
-    }
+def kpi_table(groups: DataFrame, name: str) -> DataFrame:
+    """The KPI table ``name`` out of the groups that ``kpi_groups`` counted."""
+    if name == "order_status_by_region_long":
+        return status_counts(groups)
+    if name == "order_status_by_region":
+        return crosstab_from_long(status_counts(groups), "region", "order_status", STATUS_COLUMNS, "order_count")
+    if name == "payment_status_by_region":
+        return crosstab_from_long(payment_counts(groups), "region", "payment_status", PAYMENT_COLUMNS, "order_count")
+    if name == "shipping_by_mode":
+        return sales_kpi(groups, name, ["avg_shipping_delay_days", "order_count"], [F.desc("order_count"), "ship_mode"])
+    totals = ["total_calculated_sales", "total_calculated_profit", "order_count"]
+    if name == "sales_by_month":
+        return sales_kpi(groups, name, totals, KPI_KEYS[name])
+    return sales_kpi(groups, name, [*totals, "avg_profit_margin"], [F.desc("total_calculated_sales"), *KPI_KEYS[name]])
+
+
+def kpi_tables(cleaned: DataFrame, work_dir: str | None = None) -> dict[str, DataFrame]:
+    """The nine KPI tables of the deduplicated table.
+
+    With ``work_dir``, a new folder, all groups are counted in one pass and
+    written there, and the tables are read from them. Without it every table
+    counts its own groups when it is used.
+    """
+    if work_dir:
+        groups = cleaned.sparkSession.read.parquet(write_table(kpi_groups(cleaned), work_dir, "kpi_groups"))
+        return {name: kpi_table(groups, name) for name in KPI_NAMES}
+    return {name: single_kpi(cleaned, name) for name in KPI_NAMES}
+
+
+def single_kpi(cleaned: DataFrame, name: str) -> DataFrame:
+    """One KPI table, for which only its own groups are counted."""
+    source = "order_status_by_region_long" if name == "order_status_by_region" else name
+    return kpi_table(kpi_groups(cleaned, [source]), name)
 
 
 def _kpi(name: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return kpi_tables(cleaned_table(spark, data_dir))[name]
+        return single_kpi(cleaned_table(spark, data_dir), name)
 
     job.__name__ = name
     job.__doc__ = f"The {name.replace('_', ' ')} KPI table."
@@ -307,9 +325,9 @@ def write_quality_report(spark: SparkSession, audit: OrderAudit, output_dir: str
     return write_tables(spark, tables, output_dir)
 
 
-def write_kpi_report(spark: SparkSession, cleaned: DataFrame, output_dir: str) -> DataFrame:
-    """Write the nine KPI tables under their names."""
-    return write_tables(spark, kpi_tables(cleaned), output_dir)
+def write_kpi_report(spark: SparkSession, cleaned: DataFrame, output_dir: str, work_dir: str) -> DataFrame:
+    """Write the nine KPI tables under their names, all from one pass over ``cleaned``."""
+    return write_tables(spark, kpi_tables(cleaned, work_dir), output_dir)
 
 
 def run_quality_report(spark: SparkSession, input_path: str, output_dir: str, work_dir: str) -> DataFrame:
@@ -322,8 +340,7 @@ def run_quality_report(spark: SparkSession, input_path: str, output_dir: str, wo
 def run_kpi_report(spark: SparkSession, input_path: str, output_dir: str, work_dir: str) -> DataFrame:
     """Compute and write the nine KPI tables; returns (table_name, row_count)."""
     audit = OrderAudit(scan_orders(read_raw_orders(spark, input_path))).materialize(work_dir)
-    cleaned_path = write_table(audit.cleaned(), work_dir, "cleaned_orders")
-    manifest = write_kpi_report(spark, spark.read.parquet(cleaned_path), output_dir)
+    manifest = write_kpi_report(spark, audit.cleaned(), output_dir, work_dir)
     return manifest.withColumnRenamed("output_name", "table_name")
 
 
@@ -339,7 +356,7 @@ def run_order_audit(spark: SparkSession, input_path: str, output_dir: str, work_
     cleaned_manifest = write_tables(spark, {"cleaned_orders": audit.cleaned()}, output_dir)
     cleaned = spark.read.parquet(f"{output_dir.rstrip('/')}/cleaned_orders")
     quality_manifest = write_quality_report(spark, audit, output_dir)
-    kpi_manifest = write_kpi_report(spark, cleaned, output_dir)
+    kpi_manifest = write_kpi_report(spark, cleaned, output_dir, work_dir)
     return cleaned_manifest.unionByName(quality_manifest).unionByName(kpi_manifest)
 
 
@@ -410,7 +427,7 @@ def customer_name_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    kpis = kpi_tables(cleaned_table(spark, data_dir))
+    kpis = kpi_tables(cleaned_table(spark, data_dir), run_dir(spark, "kpi_extremes"))
     sources = {
         "sales_by_region": (kpis["sales_by_region"], "region"),
         "sales_by_category": (kpis["sales_by_category"], "category"),

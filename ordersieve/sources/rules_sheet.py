@@ -34,9 +34,11 @@ class RuleSheetError(ValueError):
 class RuleParameters:
     """Parameters of the cleaning rules."""
 
-    fill_text: str = FILL_TEXT
+    region_fill: str = FILL_TEXT
+    ship_mode_fill: str = FILL_TEXT
     high_discount_threshold: float = HIGH_DISCOUNT_THRESHOLD
-    money_tolerance: float = MONEY_TOLERANCE
+    sales_tolerance: float = MONEY_TOLERANCE
+    profit_tolerance: float = MONEY_TOLERANCE
     completed_status: str = COMPLETED_STATUS
 
 
@@ -65,18 +67,12 @@ def _number(params: dict[int, str | None], rule_no: int) -> float:
     return value
 
 
-def _same(values: list, what: str):
-    if len(set(values)) != 1:
-        raise RuleSheetError(f"rules disagree on the {what}: {values}")
-    return values[0]
-
-
 def rule_parameters(rules: DataFrame) -> RuleParameters:
     """Extract the parameters the quality summary needs from the rules sheet.
 
-    Fill text comes from rules 1 and 2, the high-discount threshold from
-    rule 6, the money tolerance from rules 9 and 10 and the completed status
-    from rule 11. Raises RuleSheetError when one is missing or unreadable.
+    The fill texts of region and ship mode come from rules 1 and 2, the
+    high-discount threshold from rule 6, the tolerances for sales and profit
+    from rules 9 and 10 and the completed status from rule 11. Raises RuleSheetError when one is missing or unreadable.
     """
     used = rules.where(F.col("rule_no").isin(*USED_RULES))
     rows = used.groupBy("rule_no").agg(F.count("*").alias("n"), F.first("parameter").alias("parameter")).collect()
@@ -86,8 +82,10 @@ def rule_parameters(rules: DataFrame) -> RuleParameters:
             raise RuleSheetError(f"rule {row.rule_no} appears twice")
         params[row.rule_no] = row.parameter
     return RuleParameters(
-        fill_text=_same([_text(params, 1), _text(params, 2)], "fill text"),
+        region_fill=_text(params, 1),
+        ship_mode_fill=_text(params, 2),
         high_discount_threshold=_number(params, 6),
-        money_tolerance=_same([_number(params, 9), _number(params, 10)], "money tolerance"),
+        sales_tolerance=_number(params, 9),
+        profit_tolerance=_number(params, 10),
         completed_status=_text(params, 11),
     )

@@ -85,9 +85,11 @@ class MergeTable:
         p = self.params
         cleaned = clean_rows(
             rows,
-            fill_text=p.fill_text,
+            region_fill=p.region_fill,
+            ship_mode_fill=p.ship_mode_fill,
             high_discount_threshold=p.high_discount_threshold,
-            money_tolerance=p.money_tolerance,
+            sales_tolerance=p.sales_tolerance,
+            profit_tolerance=p.profit_tolerance,
             completed_status=p.completed_status,
         )
         return summarize_variants(cleaned, carry=["exported_at"], per=["export_file"])

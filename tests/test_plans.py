@@ -6,6 +6,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import data_dir
 from ordersieve.plans import jobs
@@ -60,3 +61,15 @@ def test_cleaning_stays_in_whole_stage_codegen(spark):
     text = plan_text(df)
     assert "isFinalPlan=true" in text
     assert "* Project" in text
+
+
+def test_all_kpi_tables_come_from_one_scan(spark, data_root):
+    from ordersieve.operators.kpis import kpi_groups
+
+    cleaned = spark.read.parquet(f"{data_root}/sf0.001/raw_orders.parquet").select(
+        "order_id", "region", "category", "sub_category", "segment", "ship_mode", "order_status", "payment_status",
+        *[F.lit(1.0).alias(c) for c in ("calculated_sales", "calculated_profit", "profit_margin")],
+        *[F.lit(1).alias(c) for c in ("shipping_delay_days", "order_year", "order_month")],
+    )
+    plan = kpi_groups(cleaned)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1 and plan.count("Aggregate [") == 1

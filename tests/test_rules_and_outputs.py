@@ -14,7 +14,7 @@ from ordersieve.plans.audit import OrderAudit
 from ordersieve.plans.workspace import job_dir
 from ordersieve.schemas import BUSINESS_RULES_SCHEMA, CLEANED_COLUMNS, VARIANT_KEY, high_discount_label
 from ordersieve.sources.orders import SchemaMismatchError, read_raw_orders, scan_orders
-from ordersieve.sources.rules_sheet import RuleSheetError, rule_parameters
+from ordersieve.sources.rules_sheet import RuleParameters, RuleSheetError, rule_parameters
 
 RULES = [
     (1, "region", "fill", "fill_and_flag", "Unknown"),
@@ -28,9 +28,7 @@ RULES = [
 
 def test_rule_parameters_and_label(spark):
     params = rule_parameters(spark.createDataFrame(RULES, BUSINESS_RULES_SCHEMA))
-    assert (params.fill_text, params.high_discount_threshold, params.money_tolerance, params.completed_status) == (
-        "Unknown", 0.40, 0.01, "Completed",
-    )
+    assert params == RuleParameters("Unknown", "Unknown", 0.40, 0.01, 0.01, "Completed")
     raw = scan_orders(read_raw_orders(spark, f"{data_dir('sf0.001')}/raw_orders.parquet"))
     labels = [r.Metric for r in OrderAudit(raw, params=params).quality_report(["invalid_discount_summary"]).collect()]
     assert "Unusually high discount (>40%) flagged" in labels
@@ -154,10 +152,10 @@ def test_one_huge_amount_leaves_the_other_cents_exact(spark):
 
 
 def test_long_rules_sheet_is_read(spark):
-    used = [(1, "None given"), (2, "None given"), (6, "0.29"), (9, "0.01"), (10, "0.01"), (11, "Completed")]
+    used = [(1, "No region"), (2, "No mode"), (6, "0.29"), (9, "0.01"), (10, "5"), (11, "Completed")]
     sheet = spark.createDataFrame(used + [(n, None) for n in range(12, 3000)], "rule_no int, parameter string")
     parameters = rule_parameters(sheet)
-    assert parameters.fill_text == "None given"
+    assert parameters == RuleParameters("No region", "No mode", 0.29, 0.01, 5.0, "Completed")
     assert "(>29%)" in high_discount_label(parameters.high_discount_threshold)
 
 
