@@ -31,7 +31,6 @@ DISGUISED = re.compile(
 )
 LETTERS = 27
 TRAINING_ROWS = 20_000
-MIN_TOXIC_DOCS = 8
 MIN_EVIDENCE = 0.5
 TOXIC_FROM = 0.3
 
@@ -165,16 +164,15 @@ def learn_toxicity(docs: DataFrame, labelled: DataFrame, training_rows: int = TR
             )
 
     counts = sample.mapInArrow(count, "word long, bad double, docs double").groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("docs").alias("docs"))
-    table = counts.where((F.col("word") == 0) | (F.col("bad") >= MIN_TOXIC_DOCS) & (F.col("bad") >= MIN_EVIDENCE * F.col("docs"))).toPandas()
+    n, share = F.col("docs"), F.col("bad") / F.col("docs")
+    low = (share + 2 / n - 2 * F.sqrt((share * (1 - share) + 1 / n) / n)) / (1 + 4 / n)
+    table = counts.withColumn("low", low).where((F.col("word") == 0) | (F.col("low") >= MIN_EVIDENCE)).toPandas()
     total = table[table["word"] == 0]
     overall = (total["bad"].sum() + 1) / (total["docs"].sum() + 2)
     table = table[table["word"] != 0]
-    n, share = table["docs"], table["bad"] / table["docs"]
-    low = (share + 2 / n - 2 * np.sqrt((share * (1 - share) + 1 / n) / n)) / (1 + 4 / n)
-    table, low = table[low >= MIN_EVIDENCE], low[low >= MIN_EVIDENCE]
     hashes = table["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    return ToxicityModel(trigrams, hashes[order], low.to_numpy(float)[order], float(min(overall, TOXIC_FROM) / 2))
+    return ToxicityModel(trigrams, hashes[order], table["low"].to_numpy(float)[order], float(min(overall, TOXIC_FROM) / 2))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -61,6 +61,14 @@ def test_toxicity_sees_disguised_words(spark):
     assert min(scores[0], scores[2], scores[3]) >= 0.3 > max(scores[4], scores[5])
 
 
+def test_few_toxic_texts_are_evidence_enough(spark):
+    rows = [(i, f"{'grumbus' if i < 5 else 'zolpert' if i < 8 else 'garden'} unique{chr(97 + i % 26) * (i + 9)}", int(i < 8)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    probe = spark.createDataFrame([(0, "you grumbus"), (1, "you zolpert"), (2, "a garden")], "doc_id long, text string")
+    scores = [r.score for r in score_toxicity(probe, learn_toxicity(docs, docs)).orderBy("doc_id").collect()]
+    assert scores[0] >= 0.3 > scores[1] == scores[2]
+
+
 def test_leaks_survive_replaced_words(spark):
     passage = [f"word{i}" for i in range(30)]
     changed = [w if i % 9 else "other" for i, w in enumerate(passage)]
