@@ -152,7 +152,12 @@ def identify_languages(docs: DataFrame, names: list[str], logs: np.ndarray) -> D
 
 
 def drop_unidentified(docs: DataFrame, names: list[str], logs: np.ndarray) -> DataFrame:
-    """The rows of ``docs``, columns as they are, for which a language was found."""
+    """The rows of ``docs``, columns as they are, for which a language was found.
+
+    When no language was learned, as from an unlabelled corpus, every text with a letter stays.
+    """
+    if not names:
+        return docs.where(usable())
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece, data, offsets in pieces(batches, "text"):

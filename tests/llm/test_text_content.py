@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from itertools import product
 
+from corpus_pipeline import keep_known_languages
 from ordersieve.llm.chat_format import ROLES, format_chats, repair, role_number
 from ordersieve.llm.decontamination import drop_leaks, find_leaks
 from ordersieve.llm.languages import drop_unidentified, identify_languages, learn_languages
@@ -51,6 +52,11 @@ def test_languages_and_mixtures(spark, odd_docs, no_docs):
     assert identify_languages(no_docs, *learn_languages(no_docs)).count() == 0
 
 
+def test_unlabelled_texts_stay(spark):
+    docs = spark.createDataFrame([(0, "the wind and the cat", None), (1, "12 !", None), (2, None, None), (3, "один", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in keep_known_languages(spark, docs, "").collect()} == {0, 3}
+
+
 def test_toxicity_sees_disguised_words(spark):
     words = ["stone", "river", "cloud", "table", "light", "green", "paper", "house"]
     rows = [(i, f"{words[i % 8]} {words[i // 8 % 8]} unique{'q' * (i % 60)}{words[i % 7]} {'grumbus' if i % 4 == 0 else 'garden'}", int(i % 4 == 0)) for i in range(200)]
