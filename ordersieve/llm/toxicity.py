@@ -3,9 +3,10 @@
 Writers hide insults behind look-alike characters (``1d10t``), spacing
 (``i.d.i.o.t``) and repetition (``idiooot``). Such spellings are treated as
 the output of a noisy channel: every character is a set of letters it may
-stand for, and a Viterbi search picks the letters that a character trigram
-model, counted over the whole corpus, finds likeliest. The restored text is
-then scored by words that labelled documents show to mark toxic texts.
+stand for, and a Viterbi search picks the letters and word ends that a
+character trigram model, counted over the whole corpus, finds likeliest. The
+restored text is then scored by words that labelled documents show to mark
+toxic texts.
 """
 
 from __future__ import annotations
@@ -24,12 +25,15 @@ from ordersieve.llm.languages import held_out
 
 # What a character may stand for besides itself.
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
-SEPARATORS = " .-_*"
+JOINED = str.maketrans("", "", " .-_*")
+# Characters with separators between them, or a run of letters and look-alikes with one of each or a letter three times.
 DISGUISED = re.compile(
-    r"(?<![A-Za-z0-9@$])[A-Za-z0-9@$](?:[ .\-_*][A-Za-z0-9@$]){3,}(?![A-Za-z0-9@$])"
-    r"|(?<![A-Za-z0-9@$])(?:[0-9@$]+[A-Za-z]|[A-Za-z]+(?:[0-9@$!|+]+[A-Za-z]|([A-Za-z])\1\1))[A-Za-z0-9@$]*"
+    r"(?<![A-Za-z0-9@$])[A-Za-z0-9@$](?:[ .\-_*][A-Za-z0-9@$!|+]){2,}(?![A-Za-z0-9@$])"
+    r"|(?<![A-Za-z0-9@$!|+])(?=[0-9@$!|+]*[A-Za-z])(?=[A-Za-z]*(?:[0-9@$!|+]|([A-Za-z])\1\1))[A-Za-z0-9@$!|+]+"
 )
 LETTERS = 27
+PATHS = 16
+NEARLY = 6.0
 TRAINING_ROWS = 20_000
 MIN_EVIDENCE = 0.5
 TOXIC_FROM = 0.3
@@ -68,37 +72,46 @@ def learn_trigrams(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=1, keepdims=True)).ravel().astype(np.float32)
 
 
-def decode(spelling: str, trigrams: np.ndarray) -> str:
-    """The likeliest word behind a disguised spelling.
+def readings(spelling: str, costs: list[float]) -> str:
+    """The words a disguised spelling may stand for: its likeliest reading and those nearly as likely.
 
-    A state is the last two letters. A character adds a letter it may stand
-    for, or nothing if it is a separator or repeats the letter before it.
+    A state is the last two letters, 0 for a space, and keeps its ``PATHS``
+    best readings. A character adds a letter it may stand for, or nothing if it
+    repeats the letter before it. A separator adds nothing or ends a word.
     """
-    paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    paths: dict[tuple[int, int], dict[str, float]] = {(0, 0): {"": 0.0}}
     for char in spelling.lower():
         options = [ord(c) - 96 for c in (char if "a" <= char <= "z" else "") + LOOKALIKES.get(char, "")]
-        following: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (cost, word) in paths.items():
-            moves = [((b, c), cost - float(trigrams[(a * LETTERS + b) * LETTERS + c]), word + chr(96 + c)) for c in options]
+        following: dict[tuple[int, int], dict[str, float]] = {}
+        for (a, b), known in paths.items():
+            at = (a * LETTERS + b) * LETTERS
+            moves = [((b, c), costs[at + c], chr(96 + c)) for c in options]
+            if not options and b:
+                moves.append(((b, 0), costs[at], " "))
             if not options or b in options:
-                moves.append(((a, b), cost + (0.0 if not options else 0.5), word))
-            for state, total, text in moves:
-                if state not in following or total < following[state][0]:
-                    following[state] = (total, text)
-        paths = following
-    return min((cost - float(trigrams[(a * LETTERS + b) * LETTERS]), word) for (a, b), (cost, word) in paths.items())[1]
+                moves.append(((a, b), 0.0 if not options else 0.5, ""))
+            for state, cost, letter in moves:
+                kept = following.setdefault(state, {})
+                for word, total in known.items():
+                    kept[word + letter] = min(total + cost, kept.get(word + letter, np.inf))
+        paths = {state: dict(sorted(kept.items(), key=lambda x: x[1])[:PATHS]) if len(kept) > PATHS else kept for state, kept in following.items()}
+    ended = [(total + costs[(a * LETTERS + b) * LETTERS], word) for (a, b), known in paths.items() for word, total in known.items()]
+    best = min(ended)[0]
+    return " ".join(dict.fromkeys(w for total, word in sorted(ended) if total <= best + NEARLY for w in word.split()))
 
 
 def restorer(trigrams: np.ndarray) -> Callable[[pa.RecordBatch, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
     """A function that returns the bytes and offsets of a piece with disguised spellings decoded."""
     known: dict[str, str] = {}
+    costs = (-trigrams).tolist()
 
     def clear(match: re.Match) -> str:
         spelling = match.group()
         if spelling not in known:
             if len(known) > 100_000:
                 known.clear()
-            known[spelling] = decode(spelling, trigrams)
+            # Digits and marks may be just that, as in "word!", and double letters right, so the spelling itself counts, too.
+            known[spelling] = readings(spelling, costs) + " " + spelling.translate(JOINED)
         return known[spelling]
 
     def restore(piece: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +120,7 @@ def restorer(trigrams: np.ndarray) -> Callable[[pa.RecordBatch, np.ndarray, np.n
         symbol = np.isin(data, np.frombuffer("".join(LOOKALIKES).encode(), np.uint8))
         word = (n > 0) | symbol
         sign = np.zeros(len(data), bool)
-        sign[:-1] |= symbol[:-1] & (n[1:] > 0)
+        sign[:-1] |= symbol[:-1] & (n[1:] > 0) | (n[:-1] > 0) & symbol[1:]
         sign[2:] |= (n[2:] > 0) & (data[2:] == data[1:-1]) & (data[2:] == data[:-2])
         sign[4:] |= word[4:] & ~word[3:-1] & word[2:-2] & ~word[1:-3] & word[:-4]
         rows = np.unique(np.searchsorted(offsets, np.flatnonzero(sign), "right") - 1)

@@ -67,6 +67,18 @@ def test_toxicity_sees_disguised_words(spark):
     assert min(scores[0], scores[2], scores[3]) >= 0.3 > max(scores[4], scores[5])
 
 
+def test_toxicity_sees_every_kind_of_disguise(spark):
+    insults, plain = ["idiot", "stupid", "ass"], ["stone", "river", "a", "pass"]
+    rows = [(i, f"{plain[i // 2 % 4]} {insults[i % 3] if i % 2 else 'garden'} {plain[i // 8 % 4]} unique{chr(97 + i % 26) * (i // 26 + 9)}", i % 2) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    # Made-up spellings of the three insults, then harmless texts.
+    disguised = ["idi07", "$tup!d", "you a s s", "a s t u p i d", "s t u p i d a", "s t u p i d i d i o t", "stupid!", "idio+", "!diot", "stupid1", "s.t.u.p.!.d"]
+    harmless = ["p a s s", "garden!", "a 1 2 3", "room7", "| a | b |"]
+    probe = spark.createDataFrame(list(enumerate(disguised + harmless)), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in score_toxicity(probe, learn_toxicity(docs, docs)).collect()}
+    assert [t for i, t in enumerate(disguised + harmless) if scores[i] >= 0.3] == disguised
+
+
 def test_few_toxic_texts_are_evidence_enough(spark):
     rows = [(i, f"{'grumbus' if i < 5 else 'zolpert' if i < 8 else 'garden'} unique{chr(97 + i % 26) * (i + 9)}", int(i < 8)) for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
