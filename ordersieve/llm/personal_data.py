@@ -4,8 +4,10 @@ Emails, IP addresses, card numbers and phone numbers are found by pattern.
 Words that stand next to such an identifier can reveal it even after it is
 masked. How strongly is estimated from the whole corpus: for word t beside
 identifier e, P(e | t) is the share of all occurrences of t that stand beside
-e, and log2(P(e | t) / P(e)) the information t gives about e. Words over both
-thresholds are removed, or generalised to a label when the link is weaker.
+e, and log2(P(e | t) / P(e)) the information t gives about e. The same is
+estimated for e as any identifier of a kind, since most identifiers are rare.
+Words over both thresholds are removed wherever they stand, or generalised to
+a label when the link is weaker.
 Everything runs as DataFrame expressions.
 """
 
@@ -36,9 +38,11 @@ CONTEXT_CHARS = 80
 CONTEXT_WORDS = 4
 
 
-def matches(text: str, pattern: str) -> Column:
+def matches(text: str, pattern: str, wanted: str = "true") -> Column:
     """array<struct<start, end, value>> of the matches in column ``text``, in code points, end exclusive.
 
+    ``wanted`` is an SQL condition on a match, x.`1`.
+
     The gaps between matches come from splitting at the same pattern, so the
     lengths of gaps and matches add up to the positions.
     """
@@ -49,8 +53,8 @@ def matches(text: str, pattern: str) -> Column:
             named_struct('at', 0, 'found', cast(array() as array<struct<start:int,end:int,value:string>>)),
             (acc, x) -> if(x.`1` is null, acc, named_struct(
                 'at', acc.at + length(x.`0`) + length(x.`1`),
-                'found', concat(acc.found, array(named_struct(
-                    'start', acc.at + length(x.`0`), 'end', acc.at + length(x.`0`) + length(x.`1`), 'value', x.`1`))))),
+                'found', if({wanted}, concat(acc.found, array(named_struct(
+                    'start', acc.at + length(x.`0`), 'end', acc.at + length(x.`0`) + length(x.`1`), 'value', x.`1`))), acc.found))),
             acc -> acc.found)"""
     )
 
@@ -90,30 +94,35 @@ def neighbours(entities: DataFrame) -> DataFrame:
         }
     )
     found = sides.withColumns({"b": matches("before", r"(?<![\p{L}-])" + WORD), "a": matches("after", r"(?<!\p{L})" + WORD + r"(?!-)")})
-    shift = lambda by: lambda m: F.struct((m["start"] + F.col(by)).alias("start"), (m["end"] + F.col(by)).alias("end"), F.lower(m["value"]).alias("term"))
+    shift = lambda by: lambda m: F.struct((m["start"] + F.col(by)).alias("start"), F.lower(m["value"]).alias("term"))
     near = F.concat(
         F.transform(F.slice(F.reverse("b"), 1, CONTEXT_WORDS), shift("left")),
         F.transform(F.slice("a", 1, CONTEXT_WORDS), shift("end")),
     )
-    return found.select("doc_id", "value", F.explode(near).alias("n")).select("doc_id", "value", "n.*")
+    return found.select("row", "kind", "value", F.explode(near).alias("n")).select("row", "kind", "value", "n.*")
 
 
 def disclosing_terms(near: DataFrame, texts: DataFrame) -> DataFrame:
-    """(value, term, share, bits) of the pairs over the disclosure thresholds."""
-    joint = near.groupBy("value", "term").agg(F.count("*").alias("joint")).where(F.col("joint") >= MIN_JOINT)
-    terms = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("term"))
-    marginal = terms.groupBy("term").agg(F.count("*").alias("uses"))
-    total = near.agg(F.count("*").alias("all_near"))
-    by_value = near.groupBy("value").agg(F.count("*").alias("value_near"))
-    share = F.least(F.col("joint") / F.col("uses"), F.lit(1.0))
+    """(about, term, share, bits) of the pairs over the disclosure thresholds; ``about`` is an identifier or a kind.
+
+    Most identifiers are too rare for an estimate of their own, but words that give away their kind show beside all of it.
+    """
+    about = near.select("row", "start", "term", F.explode(F.array("kind", "value")).alias("about"))
+    # A word between two identifiers of a kind is one use of it.
+    joint = about.distinct().groupBy("about", "term").agg(F.count("*").alias("joint"))
+    terms = texts.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
+    marginal = terms.groupBy(F.lower("word").alias("term")).agg(F.count("*").alias("uses"))
+    total = marginal.agg(F.sum("uses").alias("all_uses"))
+    by_about = joint.groupBy("about").agg(F.sum("joint").alias("about_near"))
     return (
-        joint.join(marginal, "term")
-        .join(by_value, "value")
+        joint.where(F.col("joint") >= MIN_JOINT)
+        .join(marginal, "term")
+        .join(by_about, "about")
         .crossJoin(total)
-        .withColumn("share", share)
-        .withColumn("bits", F.log2(F.col("share") / (F.col("value_near") / F.col("all_near"))))
+        .withColumn("share", F.col("joint") / F.col("uses"))
+        .withColumn("bits", F.log2(F.col("share") / (F.col("about_near") / F.col("all_uses"))))
         .where((F.col("share") >= GENERALISE_AT) & (F.col("bits") >= MIN_BITS))
-        .select("value", "term", "share", "bits")
+        .select("about", "term", "share", "bits")
     )
 
 
@@ -121,7 +130,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text, any others) with ``spans``: array<struct<kind, start, end, action>>.
 
     Identifier spans come first, by kind and position, with action ``mask``;
-    disclosing words follow with kind ``term`` and action ``generalise`` or
+    all uses of disclosing words outside them follow with kind ``term`` and action ``generalise`` or
     ``remove``. Null texts count as empty and have no spans. Repeated rows get
     equal spans; rows without doc_id keep their identifier spans but get no
     term spans. A column named ``spans`` is replaced.
@@ -129,26 +138,31 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = run_dir(spark, "personal_data")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = texts.withColumn("ids", identifiers("text")).where(F.size("ids") > 0)
-    entities = found.select("doc_id", "text", F.explode("ids").alias("id")).select("doc_id", "text", "id.*")
+    found = texts.withColumn("ids", identifiers("text")).where(F.size("ids") > 0).withColumn("row", F.monotonically_increasing_id())
+    entities = found.select("row", "text", F.explode("ids").alias("id")).select("row", "text", "id.*")
     neighbours(entities).write.parquet(f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near")
     action = F.when(F.col("share") >= REMOVE_AT, "remove").otherwise("generalise")
+    disclosing_terms(near, texts).groupBy("term").agg(F.max(action).alias("action")).write.parquet(f"{folder}/terms")
+    used = texts.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))).alias("word"))
     terms = (
-        near.join(disclosing_terms(near, texts), ["value", "term"])
-        .groupBy("doc_id", "start", "end")
-        .agg(F.max(action).alias("action"))
+        used.withColumn("term", F.lower("word"))
+        .join(spark.read.parquet(f"{folder}/terms"), "term")
         .groupBy("doc_id")
-        .agg(F.array_sort(F.collect_list(F.struct(F.lit("term").alias("kind"), "start", "end", "action"))).alias("__terms"))
+        .agg(F.map_from_entries(F.collect_set(F.struct("word", "action"))).alias("__terms"))
+    )
+    uses = F.transform(
+        matches("__text", WORD, "map_contains_key(__terms, x.`1`)"),
+        lambda m: F.struct(F.lit("term").alias("kind"), m["start"].alias("start"), m["end"].alias("end"), F.col("__terms")[m["value"]].alias("action")),
     )
+    apart = F.filter(uses, lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     base = F.transform(identifiers("__text"), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.lit("mask").alias("action")))
     return (
         docs.withColumn("__text", F.coalesce("text", F.lit("")))
         .withColumn("spans", base)
-        .drop("__text")
         .join(terms, "doc_id", "left")
-        .withColumn("spans", F.concat("spans", F.coalesce("__terms", F.expr("cast(array() as array<struct<kind:string,start:int,end:int,action:string>>)"))))
-        .drop("__terms")
+        .withColumn("spans", F.when(F.col("__terms").isNull(), F.col("spans")).otherwise(F.concat("spans", apart)))
+        .drop("__text", "__terms")
     )
 
 

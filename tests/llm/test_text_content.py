@@ -39,6 +39,17 @@ def test_words_that_reveal_an_identifier_go(spark):
     assert "zorblatt" in {rows[0][1][s.start : s.end] for s in found.spans if s.kind == "term"}
 
 
+def test_revealing_words_go_wherever_they_stand(spark):
+    filler = "many other words stand between these two places in the text "
+    rows = [(i, f"Zorblatt asks z@corp.example today {filler if i else filler + 'then zorblatt left'}") for i in range(4)]
+    # Every address below occurs once; only their kind is common.
+    rows += [(10 + i, f"{filler}mailbox q{chr(97 + i)}@w.example {filler}") for i in range(9)] + [(20, f"an empty mailbox, {filler}")] + [(30 + i, filler) for i in range(300)]
+    found = {r.doc_id: r for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    terms = {i: [r.text[s.start : s.end] for s in r.spans if s.kind == "term"] for i, r in found.items()}
+    assert [w for w in terms[0] if w.lower() == "zorblatt"] == ["Zorblatt", "zorblatt"]
+    assert "mailbox" in terms[10] and "mailbox" in terms[20] and not terms[30]
+
+
 def test_languages_and_mixtures(spark, odd_docs, no_docs):
     known = [("the cat and the dog went with the wind", "en"), ("der hund und die katze sind nicht hier", "de")]
     names, logs = learn_languages(spark.createDataFrame(known * 3, "text string, lang string"))
