@@ -4,8 +4,8 @@ A document may mix languages, so it is modelled as a mixture: every word
 comes from one language of an unknown set. Letter-trigram counts of the
 labelled documents give each word's likelihood per language;
 expectation-maximisation then estimates the document's language proportions.
-Sets of one, two and three languages are compared by their likelihood less a
-penalty for every further language, and the best set is kept.
+Sets of one language and more are compared by their likelihood less a penalty
+for every further language, and the best set is kept.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from ordersieve.llm.buffers import pieces
 GRAMS = 1 << 16
 SMOOTHING = 0.5
 EM_STEPS = 8
-LARGEST_SET = 3
 UNKNOWN = "und"
 FOLDS, HELD_OUT_FOLD = 4, 2
 
@@ -101,10 +100,12 @@ def mixtures(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
     share, _ = fit(np.ones((n_docs, n_langs)))
     rank = np.argsort(np.argsort(-share, axis=1, kind="stable"), axis=1, kind="stable")
     best_share, best = np.zeros_like(share), np.full(n_docs, -np.inf)
-    for size in range(1, min(LARGEST_SET, n_langs) + 1):
+    for size in range(1, n_langs + 1):
         fitted, total = fit((rank < size).astype(float))
         value = total - 0.5 * (size - 1) * np.log(sizes + 1.0)
         better = value > best
+        if not better.any():
+            break
         best_share[better], best[better] = fitted[better], value[better]
     return best_share, best_share.argmax(axis=1)
 

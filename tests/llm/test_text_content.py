@@ -63,6 +63,13 @@ def test_languages_and_mixtures(spark, odd_docs, no_docs):
     assert identify_languages(no_docs, *learn_languages(no_docs)).count() == 0
 
 
+def test_a_text_may_mix_all_languages(spark):
+    known = {"en": "the cat went with the wind ", "de": "der hund und die katze sind nicht hier ", "fr": "le chien mange beaucoup de fromage ", "es": "los gatos quieren jugar ahora "}
+    names, logs = learn_languages(spark.createDataFrame([(t * 3, n) for n, t in known.items()], "text string, lang string"))
+    docs = spark.createDataFrame([(0, "".join(t * 5 for t in known.values()))], "doc_id long, text string")
+    assert set(identify_languages(docs, names, logs).first().shares) == set(known)
+
+
 def test_unlabelled_texts_stay(spark):
     docs = spark.createDataFrame([(0, "the wind and the cat", None), (1, "12 !", None), (2, None, None), (3, "один", None)], "doc_id long, text string, lang string")
     assert {r.doc_id for r in keep_known_languages(spark, docs, "").collect()} == {0, 3}
