@@ -5,13 +5,11 @@ TEST_DATA_DIR names the folder that holds sf0.001, sf0.01, sf0.1 and odd.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import tempfile
 
 import pytest
 
-from ordersieve.schemas import BUSINESS_COLUMNS, RAW_ORDERS_SCHEMA
 from ordersieve.session import build_session
 
 
@@ -39,16 +37,3 @@ def data_root() -> str:
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def raw_frame(spark, rows: list[dict]):
-    """A raw_orders frame from dicts; unspecified business columns are null."""
-    base = dt.datetime(2024, 8, 1, 9, 0, 0)
-    records = []
-    for i, row in enumerate(rows):
-        record = {"row_id": row.get("row_id", i + 1), "export_file": row.get("export_file", "store00_orders_20240801.xlsx")}
-        record["exported_at"] = row.get("exported_at", base + dt.timedelta(minutes=i))
-        for c in BUSINESS_COLUMNS:
-            record[c] = row.get(c)
-        records.append(tuple(record[f.name] for f in RAW_ORDERS_SCHEMA.fields))
-    return spark.createDataFrame(records, RAW_ORDERS_SCHEMA)

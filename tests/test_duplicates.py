@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import raw_frame
+from frames import raw_frame
 from ordersieve.operators.analysis import conflicting_ids_any_variant, duplicate_pattern_census
 from ordersieve.plans.audit import OrderAudit
 from ordersieve.sources.orders import scan_orders

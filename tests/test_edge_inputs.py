@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import raw_frame
+from frames import raw_frame
 from ordersieve.plans.audit import OrderAudit
 from ordersieve.plans.jobs import kpi_tables
 from ordersieve.schemas import ALL_FLAGS

@@ -11,7 +11,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import raw_frame
+from frames import raw_frame
 from ordersieve.operators import analysis
 from ordersieve.operators.cleaning import parse_dates
 from ordersieve.operators.kpis import completed_orders

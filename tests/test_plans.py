@@ -57,10 +57,9 @@ def test_cleaning_stays_in_whole_stage_codegen(spark):
     from ordersieve.sources.orders import read_raw_orders, scanned_orders
 
     df = clean_rows(scanned_orders(read_raw_orders(spark, f"{data_dir('sf0.001')}/raw_orders.parquet")))
-    df.collect()
-    text = plan_text(df)
-    assert "isFinalPlan=true" in text
-    assert "* Project" in text
+    operators = [line.strip(" +-:") for line in plan_text(df).split("\n\n")[0].splitlines()[1:]]
+    assert any(o.startswith("* Project") for o in operators)
+    assert all(o.startswith("* ") for o in operators if not o.startswith("Scan parquet"))
 
 
 def test_all_kpi_tables_come_from_one_scan(spark, data_root):
