@@ -148,18 +148,25 @@ def word_rows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return rows[new], hashes[new]
 
 
-def learn_toxicity(docs: DataFrame, labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """A model from all texts in ``docs`` and at most ``training_rows`` rows (text, toxic) of ``labelled``.
+def training_texts(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROWS) -> DataFrame:
+    """(text, toxic) of at most ``most_rows`` labelled documents, copies once; a copy marked toxic makes all of them toxic.
 
-    Copies count once, near copies too: they share their longest word. A word is evidence if the lower end of the
-    95 % interval of its share of toxic documents reaches ``MIN_EVIDENCE``.
+    The rows are chosen by their ids alone, so only the texts of those documents are moved.
+    """
+    known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
+    return texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityModel:
+    """A model from all texts in ``docs`` (doc_id, text) and at most ``training_rows`` rows (doc_id, toxic) of ``labels``.
+
+    Copies count once. A word is evidence if the lower end of the 95 %
+    interval of its share of toxic documents reaches ``MIN_EVIDENCE``.
     """
     trigrams = learn_trigrams(docs)
-    key = F.xxhash64("text")
-    rows = labelled.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
-    longest = F.array_max(F.transform(F.split("text", r"\s+"), lambda w: F.struct(F.length(w), w)))
-    sample = rows.withColumn("key", key).orderBy("key").limit(training_rows).withColumn("longest", longest)
-    sample = sample.repartition("longest").dropDuplicates(["longest"]).select("text", "toxic")
+    sample = training_texts(docs, labels, training_rows)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restore = restorer(trigrams)
@@ -213,5 +220,5 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score and decision for every document; labels of held-out documents are not used."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    model = learn_toxicity(docs, docs.join(labels.where(~held_out()), "doc_id"))
+    model = learn_toxicity(docs, labels.where(~held_out()))
     return score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
