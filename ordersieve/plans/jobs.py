@@ -573,3 +573,30 @@ def upsert_cleaned_orders(spark: SparkSession, data_dir: str, unit: str = "year"
     if table.merge(rows.join(first, "export_file", "left_semi")):
         raise RuntimeError("an export file was merged twice")
     return table.cleaned()
+
+
+def worst_export_month(table) -> DataFrame:
+    """The export files of the month with the most flagged rows in total, the earliest one in a tie."""
+    files = table.flagged_rows_by_file().withColumn("month", F.date_trunc("month", "first_exported_at"))
+    months = files.groupBy("month").agg(F.sum("flagged_rows").alias("flagged_rows"))
+    worst = months.orderBy(F.desc("flagged_rows"), "month").limit(1)
+    return files.join(worst.select("month"), "month", "left_semi").select("export_file")
+
+
+def withdraw_export_files(spark: SparkSession, data_dir: str, choose=worst_export_month) -> DataFrame:
+    """Merge all store exports, then take bad export files back out of the persistent table.
+
+    ``choose`` names the files, given the table. The result equals a rebuild
+    from all other files.
+    """
+    from ordersieve.streaming.merge_table import MergeTable, new_table_dir
+
+    folder = new_table_dir(job_dir(spark, "withdraw_export_files"))
+    table = MergeTable(spark, folder)
+    merge_exports_in_order(table, raw_orders(spark, data_dir), "year")
+    # The choice depends on what the table holds, so it is written down before the files go.
+    bad = spark.read.parquet(write_table(choose(table), f"{folder}-choice", "withdrawn_files"))
+    table.withdraw(bad)
+    if table.withdraw(bad):
+        raise RuntimeError("an export file was withdrawn twice")
+    return table.cleaned()

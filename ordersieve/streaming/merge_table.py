@@ -18,9 +18,13 @@ the commit: a part that no log entry names does not count. Nothing is ever
 rewritten, so merges that run at the same time keep each other's rows; if
 both took the same file, one of the two equal summaries counts.
 
-Whole files are merged once: files already in the log are skipped. A stream
-can deliver a file in several batches, so its rows are recognized by stream
-and batch number instead.
+A file's rows may come whole (``merge``) or bit by bit from a stream, whose
+landed files each count once, whichever stream or checkpoint reads them. Rows
+of a file that was merged whole are not taken from a stream again.
+
+Withdrawing a file adds a log entry as well. For every export file, only what
+was merged after its last withdrawal counts, so a withdrawn file can be merged
+again, and the table is always what a rebuild from the counted rows would give.
 """
 
 from __future__ import annotations
@@ -30,7 +34,7 @@ import uuid
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,7 +52,9 @@ from ordersieve.sources.rules_sheet import RuleParameters
 
 LOG_SCHEMA = T.StructType(
     [
+        T.StructField("action", T.StringType(), True),
         T.StructField("export_file", T.StringType(), True),
+        T.StructField("delivery", T.StringType(), True),
         T.StructField("first_exported_at", T.TimestampNTZType(), True),
         T.StructField("stream_id", T.StringType(), True),
         T.StructField("batch_id", T.LongType(), True),
@@ -56,6 +62,25 @@ LOG_SCHEMA = T.StructType(
         T.StructField("part", T.StringType(), True),
     ]
 )
+MERGED, WITHDRAWN = "merged", "withdrawn"
+WHOLE_FILE = ""
+
+
+def counted_entries(log: DataFrame) -> DataFrame:
+    """(export_file, delivery, part): the one summary that counts for each delivery of each file.
+
+    These are deliveries merged after the file's last withdrawal. A whole file
+    stands for all its deliveries; of repeated ones the first counts. The
+    windows hold the log entries of one export file.
+    """
+    of_file = Window.partitionBy("export_file")
+    withdrawn_at = F.max(F.when(F.col("action") == WITHDRAWN, F.col("merged_at"))).over(of_file)
+    live = log.withColumn("withdrawn_at", withdrawn_at).where(
+        (F.col("action") == MERGED) & (F.col("withdrawn_at").isNull() | (F.col("merged_at") > F.col("withdrawn_at")))
+    )
+    whole = F.col("delivery") == WHOLE_FILE
+    live = live.withColumn("has_whole", F.bool_or(whole).over(of_file)).where(whole | ~F.col("has_whole"))
+    return live.groupBy("export_file", "delivery").agg(F.min_by("part", F.struct("merged_at", "part")).alias("part"))
 
 
 class MergeTable:
@@ -78,7 +103,7 @@ class MergeTable:
             return empty
 
     def log(self) -> DataFrame:
-        """Every merged export file with its first export time, and the part that holds its summary."""
+        """Every merge and withdrawal of an export file; a merge names the part that holds the file's summary."""
         return self._read("log", self.spark.createDataFrame([], LOG_SCHEMA))
 
     def _summarize(self, rows: DataFrame) -> DataFrame:
@@ -92,30 +117,29 @@ class MergeTable:
             profit_tolerance=p.profit_tolerance,
             completed_status=p.completed_status,
         )
-        return summarize_variants(cleaned, carry=["exported_at"], per=["export_file"])
+        return summarize_variants(cleaned, carry=["exported_at"], per=["export_file", "delivery"])
 
     @cached_property
     def _no_summaries(self) -> DataFrame:
         """The state of an empty table."""
-        rows = scan_orders(self.spark.createDataFrame([], RAW_ORDERS_SCHEMA))
+        rows = scan_orders(self.spark.createDataFrame([], RAW_ORDERS_SCHEMA)).withColumn("delivery", F.lit(WHOLE_FILE))
         schema = self._summarize(rows).withColumn("part", F.lit("")).schema
         return self.spark.createDataFrame([], schema)
 
     def _summaries(self, through: str | None = None, pending: str | None = None) -> DataFrame:
-        """The summaries that count: of all merged files, or of those merged up to the file ``through``.
+        """The summaries that count: of all merged files, or as it was after the file ``through`` was merged.
 
         ``pending`` names a part to include although it is not committed yet.
         """
-        position = F.struct("merged_at", "first_exported_at", "export_file")
         log = self.log()
-        counted = log.groupBy("export_file", "stream_id", "batch_id").agg(F.min(F.struct(position, "part")).alias("m"))
-        counted = counted.select("export_file", F.col("m.part").alias("part"), F.col("m.col1").alias("position"))
         if through is not None:
-            last = counted.where(F.col("export_file") == through).agg(F.max("position").alias("last"))
-            counted = counted.join(last, F.col("position") <= F.col("last"), "left_semi")
+            position = F.struct("merged_at", "first_exported_at", "export_file")
+            last = log.where((F.col("export_file") == through) & (F.col("action") == MERGED)).agg(F.max(position).alias("last"))
+            log = log.withColumn("position", position).join(last, F.col("position") <= F.col("last"), "left_semi")
+        counted = counted_entries(log)
         # Listed after the log was read, so that every logged part is there.
         state = self._read("state", self._no_summaries)
-        committed = state.join(counted, ["part", "export_file"], "left_semi")
+        committed = state.join(counted, ["part", "export_file", "delivery"], "left_semi")
         return committed if pending is None else committed.unionByName(state.where(F.col("part") == pending))
 
     def variants(self, through: str | None = None, pending: str | None = None) -> DataFrame:
@@ -156,39 +180,74 @@ class MergeTable:
     def stage(self, rows: DataFrame, batch: tuple[str, int] | None = None) -> str | None:
         """Write the summaries of scanned export rows as a part that does not count before ``commit``.
 
-        Without ``batch``, rows of files already in the log are left out;
-        ``batch`` is the stream and number of a micro-batch, which is taken
-        whole unless it was committed before. Returns the part's name, or
-        None when there is nothing to merge.
+        Without ``batch``, the rows are those of whole files, and files that
+        count already are left out. ``batch`` is the stream and number of a
+        micro-batch; nothing is merged if it was committed before. Its rows may
+        name the landed file they were read from in ``landed_file``; landed
+        files that count already are left out, as are rows of files that were
+        merged whole. Returns the part's name, or None when there is nothing to
+        merge.
         """
         log = self.log()
+        counted = counted_entries(log)
         if batch is None:
-            rows = rows.join(log.select("export_file").distinct(), "export_file", "left_anti")
+            rows = rows.withColumn("delivery", F.lit(WHOLE_FILE)).join(counted, "export_file", "left_anti")
         elif not log.where((F.col("stream_id") == batch[0]) & (F.col("batch_id") == batch[1])).isEmpty():
             return None
+        else:
+            landed = F.col("landed_file") if "landed_file" in rows.columns else F.lit(f"{batch[0]}#{batch[1]}")
+            rows = rows.withColumn("delivery", landed)
+            known = (rows.export_file == counted.export_file) & counted.delivery.isin(F.lit(WHOLE_FILE), rows.delivery)
+            rows = rows.join(counted, known, "left_anti")
         part = f"p{uuid.uuid4().hex}"
         path = f"{self.table_dir}/state/part={part}"
         summaries = self._summarize(rows)
         summaries.write.parquet(path)
         return None if self.spark.read.schema(summaries.schema).parquet(path).isEmpty() else part
 
+    def _append_log(self, entries: DataFrame, name: str) -> None:
+        """Add log entries, one per export file and delivery: a single small file appears at once or not at all."""
+        entries = entries.withColumn("merged_at", F.current_timestamp())
+        columns = [F.col(f.name).cast(f.dataType) if f.name in entries.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in LOG_SCHEMA if f.name != "part"]
+        entries.select(*columns).repartition(1).write.parquet(f"{self.table_dir}/log/part={name}")
+
     def commit(self, part: str, batch: tuple[str, int] | None = None) -> None:
         """Make a staged part count by logging its files."""
         stream_id, batch_id = batch or (None, None)
         files = (
             self.spark.read.parquet(f"{self.table_dir}/state/part={part}")
-            .groupBy("export_file")
+            .groupBy("export_file", "delivery")
             .agg(F.min("first.exported_at").alias("first_exported_at"))
         )
-        entries = files.withColumns(
-            {
-                "stream_id": F.lit(stream_id).cast("string"),
-                "batch_id": F.lit(batch_id).cast("long"),
-                "merged_at": F.current_timestamp(),
-            }
-        )
-        # One row per export file: a single small file appears at once or not at all.
-        entries.repartition(1).write.parquet(f"{self.table_dir}/log/part={part}")
+        entries = files.withColumns({"action": F.lit(MERGED), "stream_id": F.lit(stream_id), "batch_id": F.lit(batch_id)})
+        self._append_log(entries, part)
+
+    def withdraw(self, files: DataFrame) -> bool:
+        """Take the export files named in ``files`` (export_file) out again; returns whether any of them counted.
+
+        Rows of other files that were copies of, or in conflict with,
+        withdrawn rows lose those flags, and where a kept row goes, the first
+        remaining copy takes its place.
+        """
+        counted = counted_entries(self.log()).select("export_file").distinct()
+        names = counted.join(files.select("export_file"), "export_file", "left_semi")
+        if names.isEmpty():
+            return False
+        self._append_log(names.withColumn("action", F.lit(WITHDRAWN)), f"w{uuid.uuid4().hex}")
+        return True
+
+    def flagged_rows_by_file(self) -> DataFrame:
+        """(export_file, first_exported_at, flagged_rows): rows of each counted file with any quality flag.
+
+        Counted from the summaries: all rows of a duplicated or conflicting
+        variant carry a flag; of the others, those with a row-level flag.
+        """
+        by_file = self._summaries().select("export_file", F.struct(*VARIANT_KEY).alias("key"), "variant_rows", "n_clean", "first.exported_at")
+        duplicate = F.col("exact_duplicate_row") | F.col("conflicting_duplicate_order_id")
+        flags = self.variants().select(F.struct(*VARIANT_KEY).alias("key"), duplicate.alias("duplicate"))
+        flagged = F.col("variant_rows") - F.when(F.col("duplicate"), F.lit(0)).otherwise(F.col("n_clean"))
+        counts = by_file.join(flags, "key").groupBy("export_file")
+        return counts.agg(F.min("exported_at").alias("first_exported_at"), F.sum(flagged).alias("flagged_rows"))
 
     def merge(self, rows: DataFrame) -> bool:
         """Merge whole export files (scanned, with load metadata); returns whether any of them was new."""

@@ -3,10 +3,9 @@
 A Structured Streaming query reads export files as they land and hands each
 micro-batch to a ``MergeTable`` through ``foreachBatch``. The stream's
 checkpoint records which files were read; the merge table's log records
-which batches of which stream were merged, so a batch replayed after a
-failure is skipped and no row is lost or counted twice. A stream is known by
-its checkpoint folder: one with a new checkpoint reads its landing folder
-from the start and merges all it finds there. There is no watermark: rows
+which batches and which landed files were merged, so a batch replayed after a
+failure is skipped and no row is lost or counted twice, even if a stream with
+a new checkpoint reads its landing folder from the start. There is no watermark: rows
 that arrive months after their order date, and copies re-sent weeks later,
 are merged like any other row.
 
@@ -56,6 +55,7 @@ def start_order_stream(
         spark.readStream.schema(RAW_ORDERS_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing_path)
+        .select("*", F.col("_metadata.file_path").alias("landed_file"))
     )
     writer = (
         stream.writeStream.foreachBatch(lambda rows, batch_id: merge_batch(table, rows, checkpoint_dir, batch_id))

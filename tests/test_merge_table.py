@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir, diff
+from frames import raw_frame
 from ordersieve.plans import jobs
 from ordersieve.plans.audit import OrderAudit
 from ordersieve.schemas import RAW_ORDERS_SCHEMA
@@ -129,3 +130,53 @@ def test_stream_resumes_and_matches_batch(spark, raw, scratch_dir):
     audit = OrderAudit(raw)
     assert not diff(rows_of(table.cleaned()), rows_of(audit.cleaned()))
     assert not diff(rows_of(latest_metrics(spark, table_dir)), rows_of(audit.quality_report()))
+
+
+def test_withdrawn_files_leave_and_return(spark, raw, rebuilt, scratch_dir):
+    table = MergeTable(spark, os.path.join(scratch_dir, "table"))
+    assert table.merge(raw)
+    bad = raw.select("export_file").distinct().where(F.crc32("export_file") % 3 == 0)
+    assert table.withdraw(bad)
+    rest = rows_of(OrderAudit(raw.join(bad, "export_file", "left_anti")).cleaned())
+    assert not diff(rows_of(table.cleaned()), rest)
+    entries = table.log().count()
+    assert not table.withdraw(bad) and table.log().count() == entries
+    assert table.merge(raw)
+    assert not diff(rows_of(table.cleaned()), rebuilt)
+    assert not table.merge(raw)
+    assert table.withdraw(bad)
+    assert not diff(rows_of(table.cleaned()), rest)
+
+
+def test_withdrawing_a_kept_row_promotes_its_copy(spark, scratch_dir):
+    order = dict(order_id="O1", customer_id="C1", discount="0", quantity=1, unit_price=5.0, sales=5.0, cost=1.0, profit=4.0, order_date="2024-01-02", ship_date="2024-01-03", order_status="Completed", ship_mode="x", export_file="a")
+    rows = [order | {"region": "Unknown"}, order | {"region": None, "export_file": "b"}, order | {"region": "East", "export_file": "c"}]
+    table = MergeTable(spark, os.path.join(scratch_dir, "table"))
+    table.merge(scan_orders(raw_frame(spark, rows)))
+    flags = lambda: sorted((r.region, r.data_quality_flag) for r in table.cleaned().collect())
+    conflict, copy = "conflicting_duplicate_order_id", "exact_duplicate_row"
+    assert flags() == [("East", conflict), ("Unknown", f"{copy}; {conflict}")]
+    names = lambda *files: spark.createDataFrame([(f,) for f in files], "export_file string")
+    assert table.withdraw(names("a", "c", "never merged"))
+    assert flags() == [("Unknown", "missing_region")]
+    assert not table.withdraw(names("a"))
+
+
+def test_flagged_rows_by_file_equal_the_quality_monitor(spark, raw, scratch_dir):
+    table = MergeTable(spark, os.path.join(scratch_dir, "table"))
+    table.merge(raw)
+    columns = ["export_file", "first_exported_at", "flagged_rows"]
+    monitor = jobs.export_quality_monitor(spark, data_dir("sf0.001")).select(*columns)
+    assert not diff(rows_of(table.flagged_rows_by_file().select(*columns)), rows_of(monitor))
+
+
+def test_file_merged_whole_and_streamed_counts_once(spark, raw, rebuilt, scratch_dir):
+    landing, folder = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "table")
+    source = spark.read.parquet(f"{data_dir('sf0.001')}/raw_orders.parquet").select(*[f.name for f in RAW_ORDERS_SCHEMA.fields])
+    source.write.parquet(f"{landing}/arrival")
+    some = F.crc32("export_file") % 2 == 0
+    assert MergeTable(spark, folder).merge(raw.where(some))
+    for checkpoint in ("one", "two"):
+        table = run_order_stream(spark, f"{landing}/*/*.parquet", folder, os.path.join(scratch_dir, checkpoint))
+        assert not diff(rows_of(table.cleaned()), rebuilt)
+        assert {r.Count for r in table.quality_report().where("Metric = 'Total raw rows'").collect()} == {raw.count()}
