@@ -180,3 +180,27 @@ def crosstab(
 def crosstab_from_long(long: DataFrame, row_key: str, column_key: str, values: list[str], count_col: str) -> DataFrame:
     """Pivot a long count table into a wide one with 0 for absent pairs."""
     return crosstab(long, row_key, column_key, values, F.sum(count_col))
+
+
+def crosstab_of_all(long: DataFrame, row_key: str, column_key: str, count_col: str) -> tuple[DataFrame, dict[str, str]]:
+    """A wide count table with one column per ``column_key`` value found, sorted, and the value of each column.
+
+    The columns are named after their values. An empty text gives the column
+    ``(empty)``, and a name that is taken, upper and lower case being the same
+    to Spark, gets a number. Rows with a null key are left out.
+    """
+    present = drop_null_keys(long, [row_key, column_key])
+    values = [r[0] for r in present.select(column_key).distinct().orderBy(column_key).collect()]
+    columns: dict[str, str] = {}
+    taken = {row_key.lower()}
+    for value in values:
+        name, n = value or "(empty)", 1
+        while name.lower() in taken:
+            n += 1
+            name = f"{value or '(empty)'} {n}"
+        taken.add(name.lower())
+        columns[name] = value
+    cells = [F.coalesce(F.sum(F.when(F.col(column_key) == F.lit(v), F.col(count_col))), F.lit(0)).cast("long").alias(c) for c, v in columns.items()]
+    if not cells:
+        return present.select(row_key).distinct(), columns
+    return present.groupBy(row_key).agg(*cells).orderBy(row_key), columns

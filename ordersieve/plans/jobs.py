@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ordersieve.operators import analysis
+from ordersieve.operators import analysis, history
 from ordersieve.operators.cleaning import (
     clean_rows,
     date_features,
@@ -28,6 +29,7 @@ from ordersieve.operators.kpis import (
     KPI_KEYS,
     completed_orders,
     crosstab_from_long,
+    crosstab_of_all,
     grouped_sales,
     kpi_groups,
     non_completed_orders,
@@ -42,7 +44,7 @@ from ordersieve.plans.audit import OrderAudit
 from ordersieve.schemas import BUSINESS_COLUMNS, TEXT_COLUMNS
 from ordersieve.sources.orders import read_raw_orders, scan_orders, scanned_orders
 from ordersieve.sources.rules_sheet import read_business_rules, rule_parameters
-from ordersieve.sources.sinks import write_table, write_tables
+from ordersieve.sources.sinks import read_csv_table, write_csv_table, write_table, write_tables
 from ordersieve.plans.workspace import job_dir, run_dir
 
 KPI_NAMES = [
@@ -600,3 +602,51 @@ def withdraw_export_files(spark: SparkSession, data_dir: str, choose=worst_expor
     if table.withdraw(bad):
         raise RuntimeError("an export file was withdrawn twice")
     return table.cleaned()
+
+
+# History and publication -------------------------------------------------------
+
+
+def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The successive versions of every order, when each was valid and what changed."""
+    return history.order_versions(lazy_order_audit(spark, data_dir).rows, run_dir(spark, "order_version_history"))
+
+
+def sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order month's sales as known at the end of every export month."""
+    return history.sales_restatement(lazy_order_audit(spark, data_dir).rows)
+
+
+def cleaned_orders_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned table as comma-separated text for spreadsheets; returns what the files hold, dates as text."""
+    cleaned = cleaned_table(spark, data_dir)
+    path = write_csv_table(cleaned, job_dir(spark, "cleaned_orders_text"), "cleaned_orders")
+    as_text = T.StructType([T.StructField(f.name, T.StringType() if f.dataType == T.DateType() else f.dataType) for f in cleaned.schema])
+    return read_csv_table(spark, path, as_text)
+
+
+def write_status_crosstabs(cleaned: DataFrame, output_dir: str) -> DataFrame:
+    """Write orders per region and status, and per region and problem payment, one column per status found.
+
+    Returns the written cells as (table_name, region, status, order_count).
+    """
+    spark = cleaned.sparkSession
+    groups = kpi_groups(cleaned, ["order_status_by_region_long", "payment_status_by_region"])
+    groups = spark.read.parquet(write_table(groups, output_dir, "status_counts"))
+    sources = {
+        "order_status_by_region": (status_counts(groups), "order_status"),
+        "payment_status_by_region": (payment_counts(groups), "payment_status"),
+    }
+    cells = spark.createDataFrame([], "table_name string, region string, status string, order_count bigint")
+    for name, (long, key) in sources.items():
+        wide, columns = crosstab_of_all(long, "region", key, "order_count")
+        written = spark.read.schema(wide.schema).parquet(write_table(wide, output_dir, name))
+        if columns:
+            pairs = [F.struct(F.lit(status).alias("status"), F.col(f"`{c.replace('`', '``')}`").alias("order_count")) for c, status in columns.items()]
+            cells = cells.unionByName(written.select(F.lit(name).alias("table_name"), "region", F.inline(F.array(*pairs))))
+    return cells
+
+
+def status_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order and payment status tables by region, with a column for every status in the data."""
+    return write_status_crosstabs(cleaned_table(spark, data_dir), job_dir(spark, "status_crosstabs"))

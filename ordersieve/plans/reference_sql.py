@@ -609,3 +609,74 @@ LEFT JOIN (
   FROM completed
 ) ON found = bucket
 GROUP BY bucket"""
+
+_CHANGED_FIELDS = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER seen THEN '{c}' END" for c in _CONFLICT_FIELD_LIST)
+ORDER_VERSIONS = ORDER_AUDIT + f"""
+, compared AS (
+  SELECT *, row_number() OVER seen AS row_no, list_filter([{_CHANGED_FIELDS}], lambda x: x IS NOT NULL) AS changes
+  FROM rows WHERE order_id IS NOT NULL WINDOW seen AS (PARTITION BY order_id ORDER BY exported_at, row_id)
+),
+numbered AS (
+  SELECT *, sum(CASE WHEN row_no = 1 OR len(changes) > 0 THEN 1 ELSE 0 END)
+    OVER (PARTITION BY order_id ORDER BY row_no) AS version_no
+  FROM compared
+),
+versions AS (
+  SELECT order_id, version_no, count(*) AS row_count, min(exported_at) AS valid_from, any_value(order_status) AS order_status,
+    any_value(sales) AS sales, CASE WHEN version_no = 1 THEN [] ELSE arg_min(changes, row_no) END AS changed_columns
+  FROM numbered GROUP BY order_id, version_no
+)
+SELECT order_id, version_no, row_count, valid_from, lead(valid_from) OVER later AS valid_to,
+  lead(version_no) OVER later IS NULL AS is_current, order_status, sales, changed_columns
+FROM versions WINDOW later AS (PARTITION BY order_id ORDER BY version_no)
+"""
+
+SALES_RESTATEMENT = ORDER_AUDIT + f"""
+, as_of AS (SELECT DISTINCT date_trunc('month', exported_at)::DATE AS as_of_month FROM rows),
+known AS (
+  SELECT DISTINCT as_of_month, {_KEY}, order_year, order_month, calculated_sales, calculated_profit
+  FROM as_of JOIN rows ON date_trunc('month', exported_at) <= as_of_month
+  WHERE order_status = 'Completed' AND order_date IS NOT NULL
+),
+totals AS (
+  SELECT as_of_month, order_year, order_month, {_measures(with_margin=False)}
+  FROM known GROUP BY as_of_month, order_year, order_month
+)
+SELECT *, {_round('total_calculated_sales - lag(total_calculated_sales, 1, 0.0::DOUBLE) OVER (PARTITION BY order_year, order_month ORDER BY as_of_month)', 2)}
+  AS sales_change
+FROM totals
+"""
+
+CLEANED_ORDERS_TEXT = (
+    "SELECT * REPLACE (strftime(order_date, '%Y-%m-%d') AS order_date, strftime(ship_date, '%Y-%m-%d') AS ship_date)"
+    f" FROM ({CLEANED_ORDERS})"
+)
+
+
+def _cells(table_name: str, key: str, condition: str) -> str:
+    source = f"(SELECT region, {key} AS status, order_id FROM cleaned WHERE region IS NOT NULL AND {key} IS NOT NULL AND {condition})"
+    return (
+        f"SELECT '{table_name}' AS table_name, r.region, s.status, count(o.order_id) AS order_count"
+        f" FROM (SELECT DISTINCT region FROM {source}) r CROSS JOIN (SELECT DISTINCT status FROM {source}) s"
+        f" LEFT JOIN {source} o ON o.region = r.region AND o.status = s.status GROUP BY r.region, s.status"
+    )
+
+
+STATUS_CROSSTABS = (
+    ORDER_AUDIT
+    + _cells("order_status_by_region", "order_status", "order_status <> 'Completed'")
+    + " UNION ALL "
+    + _cells("payment_status_by_region", "payment_status", "payment_status IN ('Refunded', 'Failed', 'Pending')")
+)
+
+_WORST_MONTH_FILES = ORDER_AUDIT + """
+, files AS (
+  SELECT export_file, date_trunc('month', min(exported_at)) AS month, count_if(data_quality_flag <> 'OK') AS flagged_rows
+  FROM audit GROUP BY export_file
+)
+SELECT export_file FROM files
+WHERE month = (SELECT month FROM files GROUP BY month ORDER BY sum(flagged_rows) DESC, month LIMIT 1)
+"""
+WITHOUT_WORST_EXPORT_MONTH = CLEANED_ORDERS.replace(
+    "FROM raw_orders", f"FROM (SELECT * FROM raw_orders WHERE export_file NOT IN ({_WORST_MONTH_FILES}))"
+)

@@ -7,6 +7,8 @@ same set of outputs. Dates stay dates; Parquet keeps every type as is.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -38,20 +40,26 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], output_dir:
     return spark.createDataFrame(counts, schema)
 
 
-def write_csv_table(df: DataFrame, output_dir: str, name: str) -> str:
-    """Write one table as CSV with a header, dates as yyyy-MM-dd.
+# Fields are quoted as RFC 4180 says: quotes double inside quotes, and a backslash is an ordinary character.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "encoding": "UTF-8", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_csv_table(df: DataFrame, output_dir: str, name: str, rows_per_file: int = 1_000_000) -> str:
+    """Write one table as comma-separated text with a header in every file, dates as yyyy-MM-dd.
 
-    Whitespace and empty strings are kept as they are, so text defects stay
-    visible to whoever opens the file.
+    Nothing is trimmed or replaced. A null is an empty field and an empty text
+    a pair of quotes. Fields may hold line breaks, so a file can only be read
+    as a whole; ``rows_per_file`` keeps files small enough for that.
     """
     path = table_path(output_dir, name)
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("emptyValue", '""')
-        .csv(path)
-    )
+    writer = df.write.mode("overwrite").options(**CSV_FORMAT, dateFormat="yyyy-MM-dd", nullValue="", emptyValue='""')
+    writer.option("maxRecordsPerFile", rows_per_file).csv(path)
     return path
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a table that ``write_csv_table`` wrote; a file whose header or values do not fit ``schema`` is an error."""
+    # Spark reads any field equal to the null text as null, quoted ones too. One that no file holds keeps "" apart.
+    null_text = f"null-{uuid.uuid4().hex}"
+    reader = spark.read.schema(schema).options(**CSV_FORMAT, multiLine=True, enforceSchema=False, mode="FAILFAST", dateFormat="yyyy-MM-dd")
+    return reader.options(nullValue=null_text, emptyValue="", maxCharsPerColumn=-1).csv(path)
