@@ -8,6 +8,9 @@ leads. Day and month take one or two digits, the year exactly four.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,10 +50,32 @@ def _parse_text(text: Column, index: Column) -> Column:
     return parsed
 
 
-def parse_flexible_date(col: Column) -> Column:
-    """Parse date text written in any accepted layout; null when none reads it."""
+# What the parts of a layout such as %d/%m/%Y match, and the Spark pattern that reads them.
+LAYOUT_PARTS = {"%d": ("[0-9]{1,2}", "d"), "%m": ("[0-9]{1,2}", "M"), "%b": ("[A-Za-z]{3}", "MMM"), "%Y": ("[0-9]{4}", "yyyy")}
+
+
+def read_layout(layout: str) -> tuple[str, str] | None:
+    """The shape and the Spark pattern of a layout; null if it has other parts than those or lacks day, month or year."""
+    parts = re.findall(r"%.|[^%A-Za-z']", layout)
+    kinds = sorted(LAYOUT_PARTS[p][1][0] for p in parts if p in LAYOUT_PARTS)
+    if "".join(parts) != layout or kinds != ["M", "d", "y"] or any(p.startswith("%") and p not in LAYOUT_PARTS for p in parts):
+        return None
+    shape = "".join(LAYOUT_PARTS[p][0] if p in LAYOUT_PARTS else p if p in " -/," else re.escape(p) for p in parts)
+    return f"^{shape}$", "".join(LAYOUT_PARTS[p][1] if p in LAYOUT_PARTS else p for p in parts)
+
+
+def parse_flexible_date(col: Column, layouts: Sequence[str] | None = None) -> Column:
+    """Parse date text written in any accepted layout; null when none reads it.
+
+    Other ``layouts`` than the built-in ones are tried in their order.
+    """
     text = squeeze_whitespace(col)
-    return _parse_text(text, _layout_index(text))
+    if layouts is None:
+        return _parse_text(text, _layout_index(text))
+    readers = [read_layout(layout) for layout in layouts]
+    if None in readers:
+        raise ValueError(f"unreadable date layout in {list(layouts)}")
+    return F.coalesce(*[F.when(text.rlike(shape), F.try_to_date(text, pattern)) for shape, pattern in readers])
 
 
 def date_layout(col: Column) -> Column:

@@ -13,6 +13,7 @@ money, reconcile it against the reported figures, and flag the status.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -75,8 +76,14 @@ def discount_guards(columns: list[str] | None = None) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
 
 
-def impute_discount(df: DataFrame) -> DataFrame:
-    """Read a missing discount as zero when the money fields are all present.
+def fill_further(df: DataFrame, fills: dict[str, str]) -> DataFrame:
+    """Fill nulls of further text columns with their fill text and flag them as ``missing_<column>``."""
+    flagged = df.withColumns({f"missing_{c}": F.col(c).isNull() for c in fills})
+    return flagged.withColumns({c: F.coalesce(F.col(c), F.lit(text)) for c, text in fills.items()})
+
+
+def impute_discount(df: DataFrame, fill: float = 0.0) -> DataFrame:
+    """Read a missing discount as ``fill`` when the money fields are all present.
 
     Adds ``imputed_discount`` (unrounded) and the two flags
     ``missing_discount_filled_as_zero`` and ``missing_discount_unresolved``,
@@ -91,12 +98,12 @@ def impute_discount(df: DataFrame) -> DataFrame:
         }
     ).withColumn(
         "imputed_discount",
-        F.when(F.col("missing_discount_filled_as_zero"), F.lit(0.0)).otherwise(F.col("parsed_discount")),
+        F.when(F.col("missing_discount_filled_as_zero"), F.lit(float(fill))).otherwise(F.col("parsed_discount")),
     )
 
 
-def validate_discount(df: DataFrame, threshold: float = HIGH_DISCOUNT_THRESHOLD) -> DataFrame:
-    """Flag negative and unusually high discounts, then round to four places.
+def validate_discount(df: DataFrame, threshold: float = HIGH_DISCOUNT_THRESHOLD, lowest: float = 0.0) -> DataFrame:
+    """Flag discounts below ``lowest`` and above ``threshold``, then round to four places.
 
     The flags look at the unrounded value, so 0.50004 is flagged though it
     is stored as 0.5. Values are never clipped. Adds ``cleaned_discount``.
@@ -104,24 +111,26 @@ def validate_discount(df: DataFrame, threshold: float = HIGH_DISCOUNT_THRESHOLD)
     d = F.col("imputed_discount")
     return df.withColumns(
         {
-            "negative_discount": F.coalesce(d < F.lit(0.0), F.lit(False)),
+            "negative_discount": F.coalesce(d < F.lit(float(lowest)), F.lit(False)),
             "unusually_high_discount": F.coalesce(d > F.lit(float(threshold)), F.lit(False)),
             "cleaned_discount": round_half_even(d, 4),
         }
     )
 
 
-def parse_dates(df: DataFrame) -> DataFrame:
+def parse_dates(df: DataFrame, layouts: Sequence[str] | None = None) -> DataFrame:
     """Replace the order and ship date texts by dates; unreadable text is null.
 
+    ``layouts`` gives other layouts than the built-in ones, such as
+    ``%d/%m/%Y``; the first one that reads a text decides.
     The texts stay available as ``raw_order_date`` and ``raw_ship_date``.
     """
     return df.withColumns(
         {"raw_order_date": F.col("order_date"), "raw_ship_date": F.col("ship_date")}
     ).withColumns(
         {
-            "order_date": parse_flexible_date(F.col("raw_order_date")),
-            "ship_date": parse_flexible_date(F.col("raw_ship_date")),
+            "order_date": parse_flexible_date(F.col("raw_order_date"), layouts),
+            "ship_date": parse_flexible_date(F.col("raw_ship_date"), layouts),
         }
     )
 
@@ -216,6 +225,10 @@ def clean_rows(
     sales_tolerance: float = MONEY_TOLERANCE,
     profit_tolerance: float = MONEY_TOLERANCE,
     completed_status: str = COMPLETED_STATUS,
+    discount_fill: float = 0.0,
+    lowest_discount: float = 0.0,
+    date_layouts: Sequence[str] | None = None,
+    further_fills: dict[str, str] | None = None,
 ) -> DataFrame:
     """Apply every row-level rule to scanned rows.
 
@@ -225,6 +238,8 @@ def clean_rows(
     """
     df = standardize_text(scanned)
     df = fill_missing(df, region_fill, ship_mode_fill)
+    if further_fills:
+        df = fill_further(df, further_fills)
     df = df.withColumn("_discount_text", squeeze_whitespace(F.col("discount")))
     df = df.withColumns(
         {
@@ -232,9 +247,9 @@ def clean_rows(
             "parsed_discount": parse_squeezed_rate(F.col("_discount_text")),
         }
     )
-    df = impute_discount(df)
-    df = validate_discount(df, high_discount_threshold)
-    df = parse_dates(df)
+    df = impute_discount(df, discount_fill)
+    df = validate_discount(df, high_discount_threshold, lowest_discount)
+    df = parse_dates(df, date_layouts)
     df = validate_dates(df)
     df = date_features(df)
     df = recalculate_financials(df)

@@ -54,9 +54,9 @@ def _bit(position: Column) -> Column:
     return F.pow(F.lit(2.0), position).cast("long")
 
 
-def variant_key() -> Column:
-    """The comparison key as one struct value; struct equality treats nulls as equal."""
-    return F.struct(*[F.col(c) for c in VARIANT_KEY])
+def variant_key(further: list[str] | None = None) -> Column:
+    """The comparison key (and ``further`` columns) as one struct value; struct equality treats nulls as equal."""
+    return F.struct(*[F.col(c) for c in [*VARIANT_KEY, *(further or [])]])
 
 
 # The first row's row flags and percent-text mark travel as bits of one
@@ -214,24 +214,26 @@ def cleaned_from_variants(flagged: DataFrame, extra: list[str] | None = None, wi
     return df.select(*extra, *CLEANED_COLUMNS, *(ALL_FLAGS if with_flags else []))
 
 
-def audit_rows(rows: DataFrame, flagged: DataFrame, order_col: str = "row_id") -> DataFrame:
+def audit_rows(rows: DataFrame, flagged: DataFrame, order_col: str = "row_id", further_key: list[str] | None = None) -> DataFrame:
     """Attach the duplicate flags and the flag text to every row, copies included.
 
     Adds ``exact_duplicate_row``, ``conflicting_duplicate_order_id``,
     ``variant_rows``, ``first_order`` (the kept row's ``order_col``), ``kept``
     and ``data_quality_flag``. A join on the key struct, in which the key columns
     travel once, brings the variant results back; a hot key is split by
-    adaptive skew-join handling.
+    adaptive skew-join handling. ``further_key`` are key columns besides the
+    usual ones, by which the variants were grouped as well.
     """
+    key = [*VARIANT_KEY, *(further_key or [])]
     right = flagged.select(
-        variant_key().alias("_variant"),
+        variant_key(further_key).alias("_variant"),
         "variant_rows",
         F.col("first")["_order"].alias("first_order"),
         "exact_duplicate_row",
         "conflicting_duplicate_order_id",
     )
-    packed = rows.select(variant_key().alias("_variant"), *[c for c in rows.columns if c not in VARIANT_KEY])
-    unpacked = [F.col("_variant")[c].alias(c) if c in VARIANT_KEY else F.col(c) for c in rows.columns]
+    packed = rows.select(variant_key(further_key).alias("_variant"), *[c for c in rows.columns if c not in key])
+    unpacked = [F.col("_variant")[c].alias(c) if c in key else F.col(c) for c in rows.columns]
     joined = packed.join(right, "_variant").select(*unpacked, *right.columns[1:])
     return joined.withColumns(
         {

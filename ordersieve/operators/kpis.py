@@ -120,19 +120,23 @@ KPI_KEYS = {
 }
 
 
-def kpi_groups(cleaned: DataFrame, names: list[str] | None = None) -> DataFrame:
-    """The groups of all KPI tables (or of those in ``names``) in one small table, from one scan.
+def kpi_sums(cleaned: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """Sums and counts per group of all KPI tables (or of those in ``names``), from one scan; see ``add_kpi_sums``.
 
-    Column ``kpi`` names the table. Sales, margins, delays and
-    ``completed_count`` cover completed orders, ``order_count`` every order.
+    Column ``kpi`` names the table. All but ``order_count`` cover completed
+    orders only. ``*_rest`` are the double sums of amounts that fit no decimal.
     """
     done = F.col("order_status").eqNullSafe(F.lit(COMPLETED_STATUS))
+    measures = []
+    for name, decimal_type in (("calculated_sales", MONEY_DECIMAL), ("calculated_profit", MONEY_DECIMAL), ("profit_margin", MARGIN_DECIMAL)):
+        value = F.when(done, F.col(name))
+        exact = value.try_cast(decimal_type)
+        measures += [F.sum(exact).alias(name), F.sum(F.when(exact.isNull(), value)).alias(f"{name}_rest")]
     delay = F.when(done, F.col("shipping_delay_days"))
-    measures = [
-        exact_sum(F.when(done, F.col("calculated_sales"))).alias("total_calculated_sales"),
-        exact_sum(F.when(done, F.col("calculated_profit"))).alias("total_calculated_profit"),
-        exact_mean(F.when(done, F.col("profit_margin"))).alias("avg_profit_margin"),
-        F.when(F.count(delay) > 0, F.sum(delay.cast("long")).cast("double") / F.count(delay).cast("double")).alias("avg_shipping_delay_days"),
+    measures += [
+        F.count(F.when(done, F.col("profit_margin"))).alias("margins"),
+        F.sum(delay.cast("long")).alias("delay_days"),
+        F.count(delay).alias("delays"),
         F.count_if(done).alias("completed_rows"),
         F.count(F.when(done, F.col("order_id"))).alias("completed_count"),
         F.count("order_id").alias("order_count"),
@@ -140,6 +144,41 @@ def kpi_groups(cleaned: DataFrame, names: list[str] | None = None) -> DataFrame:
     return grouped_by_each(cleaned, {n: KPI_KEYS[n] for n in names or KPI_KEYS}, measures, "kpi")
 
 
+def add_kpi_sums(*parts: DataFrame) -> DataFrame:
+    """The sums of several disjoint sets of orders as those of all of them; all columns are additive."""
+    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    keys = ["kpi", *[k for k in union.columns if any(k in own for own in KPI_KEYS.values())]]
+    return union.groupBy(*keys).agg(*[F.sum(c).cast(union.schema[c].dataType).alias(c) for c in union.columns if c not in keys])
+
+
+def kpi_values(sums: DataFrame) -> DataFrame:
+    """The KPI measures of every group out of its sums; means are null without values."""
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.col(name).cast("double"), F.lit(0.0)) + F.coalesce(F.col(f"{name}_rest"), F.lit(0.0))
+
+    measured = [c for c in sums.columns if c == "kpi" or any(c in own for own in KPI_KEYS.values())]
+    return sums.select(
+        *measured,
+        total("calculated_sales").alias("total_calculated_sales"),
+        total("calculated_profit").alias("total_calculated_profit"),
+        F.when(F.col("margins") > 0, total("profit_margin") / F.col("margins").cast("double")).alias("avg_profit_margin"),
+        F.when(F.col("delays") > 0, F.col("delay_days").cast("double") / F.col("delays").cast("double")).alias("avg_shipping_delay_days"),
+        "completed_rows",
+        "completed_count",
+        "order_count",
+    )
+
+
+def kpi_groups(cleaned: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """The groups of all KPI tables (or of those in ``names``) in one small table, from one scan.
+
+    Column ``kpi`` names the table. Sales, margins, delays and
+    ``completed_count`` cover completed orders, ``order_count`` every order.
+    """
+    return kpi_values(kpi_sums(cleaned, names))
+
+
 def sales_kpi(groups: DataFrame, name: str, measures: list[str], order: list[str | Column]) -> DataFrame:
     """One table over completed orders out of ``kpi_groups``."""
     own = groups.where((F.col("kpi") == name) & (F.col("completed_rows") > 0)).drop("order_count")

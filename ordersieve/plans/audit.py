@@ -41,7 +41,8 @@ class OrderAudit:
     ``scanned`` holds the business columns, already scanned (missing-value
     tokens and NaN as null), plus the column named by ``order_col`` that
     gives source order. ``carry`` names further input columns to keep with
-    each variant's first row (for example a source name).
+    each variant's first row (for example a source name). ``further_key``
+    names columns that have to be equal between copies as well.
     """
 
     scanned: DataFrame
@@ -49,25 +50,17 @@ class OrderAudit:
     conflict_rule: str = "single_row_variant"
     order_col: str = "row_id"
     carry: list[str] = field(default_factory=list)
+    further_key: list[str] = field(default_factory=list)
 
     @cached_property
     def rows(self) -> DataFrame:
         """Every input row, cleaned, with the twelve row-level flags."""
-        p = self.params
-        return clean_rows(
-            self.scanned,
-            region_fill=p.region_fill,
-            ship_mode_fill=p.ship_mode_fill,
-            high_discount_threshold=p.high_discount_threshold,
-            sales_tolerance=p.sales_tolerance,
-            profit_tolerance=p.profit_tolerance,
-            completed_status=p.completed_status,
-        )
+        return clean_rows(self.scanned, **self.params.for_cleaning())
 
     @cached_property
     def variant_summary(self) -> DataFrame:
         """One row per variant: size, first row and per-flag row counts."""
-        return summarize_variants(self.rows, self.order_col, self.carry)
+        return summarize_variants(self.rows, self.order_col, self.carry, self.further_key)
 
     @cached_property
     def variants(self) -> DataFrame:
@@ -96,7 +89,7 @@ class OrderAudit:
 
         if rows:
             self.rows = written(self.rows, "rows")
-        self.variant_summary = written(summarize_variants(self.rows, self.order_col, self.carry), "variant_summary")
+        self.variant_summary = written(summarize_variants(self.rows, self.order_col, self.carry, self.further_key), "variant_summary")
         # Flagging reads the written summary twice (variants and per-id
         # results). For one output that is cheaper than writing the flagged
         # table too; jobs with several outputs ask for it with ``flagged``.
@@ -111,7 +104,7 @@ class OrderAudit:
 
     def rows_with_flags(self) -> DataFrame:
         """Every input row with all 14 flags, the flag text and ``kept``."""
-        return audit_rows(self.rows, self.variants, self.order_col)
+        return audit_rows(self.rows, self.variants, self.order_col, self.further_key)
 
     def audit_table(self) -> DataFrame:
         """Row id, the 28 cleaned columns and the 14 flags of every input row."""

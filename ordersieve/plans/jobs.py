@@ -9,6 +9,8 @@ forms, from the shared workspace (``plans.workspace``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -215,6 +217,18 @@ def kpi_table(groups: DataFrame, name: str) -> DataFrame:
     return sales_kpi(groups, name, [*totals, "avg_profit_margin"], [F.desc("total_calculated_sales"), *KPI_KEYS[name]])
 
 
+def stacked_kpis(groups: DataFrame) -> DataFrame:
+    """All long KPI tables in one: table_name, up to two group values as text, and the measures each table has."""
+    measures = {"total_calculated_sales": "double", "total_calculated_profit": "double", "order_count": "bigint", "avg_profit_margin": "double", "avg_shipping_delay_days": "double"}
+    tables = []
+    for name, keys in KPI_KEYS.items():
+        own = payment_counts(groups) if name == "payment_status_by_region" else kpi_table(groups, name)
+        texts = [F.col(k).cast("string") for k in keys] + [F.lit("")]
+        columns = [F.col(m) if m in own.columns else F.lit(None).cast(kind).alias(m) for m, kind in measures.items()]
+        tables.append(own.select(F.lit(name).alias("table_name"), texts[0].alias("group_1"), texts[1].alias("group_2"), *columns))
+    return reduce(DataFrame.unionByName, tables)
+
+
 def kpi_tables(cleaned: DataFrame, work_dir: str | None = None) -> dict[str, DataFrame]:
     """The nine KPI tables of the deduplicated table.
 
@@ -355,6 +369,12 @@ def run_order_audit(spark: SparkSession, input_path: str, output_dir: str, work_
     variant table.
     """
     audit = OrderAudit(scan_orders(read_raw_orders(spark, input_path))).materialize(work_dir, flagged=True)
+    return write_audit_tables(audit, output_dir, work_dir)
+
+
+def write_audit_tables(audit: OrderAudit, output_dir: str, work_dir: str) -> DataFrame:
+    """Write the 18 outputs of an audit whose flagged variants are stored; returns (output_name, row_count)."""
+    spark = audit.scanned.sparkSession
     cleaned_manifest = write_tables(spark, {"cleaned_orders": audit.cleaned()}, output_dir)
     cleaned = spark.read.parquet(f"{output_dir.rstrip('/')}/cleaned_orders")
     quality_manifest = write_quality_report(spark, audit, output_dir)

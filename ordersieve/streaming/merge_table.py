@@ -107,16 +107,7 @@ class MergeTable:
         return self._read("log", self.spark.createDataFrame([], LOG_SCHEMA))
 
     def _summarize(self, rows: DataFrame) -> DataFrame:
-        p = self.params
-        cleaned = clean_rows(
-            rows,
-            region_fill=p.region_fill,
-            ship_mode_fill=p.ship_mode_fill,
-            high_discount_threshold=p.high_discount_threshold,
-            sales_tolerance=p.sales_tolerance,
-            profit_tolerance=p.profit_tolerance,
-            completed_status=p.completed_status,
-        )
+        cleaned = clean_rows(rows, **self.params.for_cleaning())
         return summarize_variants(cleaned, carry=["exported_at"], per=["export_file", "delivery"])
 
     @cached_property

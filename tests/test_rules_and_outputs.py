@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
+from frames import raw_frame
 from ordersieve.operators.kpis import exact_sum
 from ordersieve.plans import jobs
 from ordersieve.plans.audit import OrderAudit
 from ordersieve.plans.workspace import job_dir
 from ordersieve.schemas import BUSINESS_RULES_SCHEMA, CLEANED_COLUMNS, VARIANT_KEY, high_discount_label
 from ordersieve.sources.orders import SchemaMismatchError, read_raw_orders, scan_orders
-from ordersieve.sources.rules_sheet import RuleParameters, RuleSheetError, rule_parameters
+from ordersieve.plans.rule_preview import preview_rule_change
+from ordersieve.sources.rules_sheet import RuleParameters, RuleSheetError, compile_rules, read_business_rules, rule_parameters
 
 RULES = [
     (1, "region", "fill", "fill_and_flag", "Unknown"),
@@ -164,3 +166,39 @@ def test_cleaned_orders_are_written_and_replaced(spark, data_root):
     first = jobs.cleaned_orders(spark, folder).count()
     assert jobs.cleaned_orders(spark, folder).count() == first
     assert spark.read.parquet(f"{job_dir(spark, 'cleaned_orders')}/cleaned_orders").count() == first
+
+
+def test_present_sheet_compiles_to_the_defaults(spark):
+    sheet = read_business_rules(spark, f"{data_dir('sf0.001')}/business_rules.parquet")
+    assert compile_rules(sheet) == RuleParameters()
+    assert compile_rules(sheet.limit(0)) == RuleParameters()
+
+
+def test_changed_and_added_rules_take_effect(spark):
+    def sheet(*rows):
+        return spark.createDataFrame([(n, field, "made up for the test", action, parameter) for n, field, action, parameter in rows], BUSINESS_RULES_SCHEMA)
+
+    changed = sheet(
+        (15, "segment", "fill_and_flag", None), (5, "discount", "flag", "-0.1"), (4, "discount", "fill_and_flag", "0.05"),
+        (7, "order_date", "parse_and_flag", "%d/%m/%Y|%Y.%m.%d"), (6, "discount", "flag", "half"), (14, "city", "fill_and_flag", "Nowhere"),
+    )
+    rules = compile_rules(changed)
+    assert rules == RuleParameters(discount_fill=0.05, lowest_discount=-0.1, date_layouts=("%d/%m/%Y", "%Y.%m.%d"), further_fills=(("city", "Nowhere"), ("segment", "Unknown")))
+    money = dict(quantity=1, unit_price=100.0, sales=1.0, cost=1.0, profit=1.0)
+    rows = [money | {"order_date": "31/12/2024", "ship_date": "2025.1.2"}, {"order_date": "2024-05-01", "discount": "-0.05", "city": "elm"}, {"discount": "-0.2"}]
+    got = OrderAudit(scan_orders(raw_frame(spark, rows)), params=rules).rows.orderBy("row_id").collect()
+    assert (got[0].shipping_delay_days, got[0].cleaned_discount, got[0].calculated_sales) == (2, 0.05, 95.0)
+    assert [r.unparseable_order_date for r in got] == [False, True, True]
+    assert [r.negative_discount for r in got] == [False, False, True]
+    assert [(r.city, r.missing_city, r.segment, r.missing_segment) for r in got][:2] == [("Nowhere", True, "Unknown", True), ("Elm", False, "Unknown", True)]
+    for bad in ((14, "quantity", "fill_and_flag", "1"), (14, "city", "report", "x")):
+        with pytest.raises(RuleSheetError, match="no known kind"):
+            compile_rules(sheet(bad))
+
+
+def test_unchanged_sheet_changes_no_flag(spark, scratch_dir):
+    sheet = read_business_rules(spark, f"{data_dir('sf0.001')}/business_rules.parquet")
+    rows = [{"order_id": "1"}, {"order_id": "1"}, {"order_id": "2", "region": "East"}]
+    preview = preview_rule_change(scan_orders(raw_frame(spark, rows)), sheet, sheet.orderBy(F.desc("rule_no")), scratch_dir).collect()
+    assert len(preview) == 14 and all(r.present_rows == r.changed_rows and r.gained_rows == r.lost_rows == 0 for r in preview)
+    assert {r.flag: r.present_rows for r in preview}["missing_region"] == 2
