@@ -27,9 +27,9 @@ def unexplained_mismatches(rows: DataFrame) -> DataFrame:
         | F.col("negative_discount")
         | F.col("unusually_high_discount")
     )
-    return rows.where(mismatch & ~discount_issue).select(
-        "row_id", "order_id", "cleaned_discount", "sales", "calculated_sales", "profit", "calculated_profit"
-    )
+    columns = ["row_id", "order_id", "cleaned_discount", "sales", "calculated_sales", "profit", "calculated_profit"]
+    # A filter would be moved below the cleaning and repeat it for every flag; an array of one row or none is not.
+    return rows.select(F.inline(F.when(mismatch & ~discount_issue, F.array(F.struct(*columns)))))
 
 
 def conflict_evidence(flagged: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from ordersieve.operators.duplicates import (
 )
 from ordersieve.operators.kpis import completed_orders, non_completed_orders, problem_payments
 from ordersieve.operators.reports import ROW_SUMMARIES, countable_rows, flagged_rows, quality_report
-from ordersieve.schemas import ALL_FLAGS, CLEANED_COLUMNS
+from ordersieve.schemas import ALL_FLAGS, CLEANED_COLUMNS, ROW_FLAGS, VARIANT_KEY
 from ordersieve.sources.rules_sheet import RuleParameters
 
 
@@ -67,9 +67,12 @@ class OrderAudit:
         """One row per variant with its duplicate and conflict flags."""
         return flag_variants(self.variant_summary, self.conflict_rule)
 
-    def materialize(self, work_dir: str, rows: bool = False, flagged: bool = False) -> "OrderAudit":
+    def materialize(self, work_dir: str, rows: bool | list[str] = False, flagged: bool = False) -> "OrderAudit":
         """Write the variant summary (and with ``rows`` the cleaned rows) and read from it.
 
+        ``rows`` may list the columns that are needed of each row besides its
+        order, comparison key and flags; the others are not written.
+
         Each stage is used by several branches of a plan (the id summary and
         the variants themselves; the variant summary and the join back to
         rows). Spark cannot share the work between branches that the
@@ -87,8 +90,9 @@ class OrderAudit:
             df.write.mode("overwrite").parquet(f"{base}/{name}")
             return spark.read.parquet(f"{base}/{name}")
 
-        if rows:
-            self.rows = written(self.rows, "rows")
+        if rows is not False:
+            needed = [self.order_col, *VARIANT_KEY, *self.further_key, *ROW_FLAGS, "discount_is_percent_text"]
+            self.rows = written(self.rows if rows is True else self.rows.select(*dict.fromkeys([*needed, *self.carry, *rows])), "rows")
         self.variant_summary = written(summarize_variants(self.rows, self.order_col, self.carry, self.further_key), "variant_summary")
         # Flagging reads the written summary twice (variants and per-id
         # results). For one output that is cheaper than writing the flagged

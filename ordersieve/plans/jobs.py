@@ -43,7 +43,7 @@ from ordersieve.operators.kpis import (
 )
 from ordersieve.operators.reports import QUALITY_SUMMARY_PARTS, ROW_SUMMARIES, SUMMARY_NAMES
 from ordersieve.plans.audit import OrderAudit
-from ordersieve.schemas import BUSINESS_COLUMNS, TEXT_COLUMNS
+from ordersieve.schemas import BUSINESS_COLUMNS, CLEANED_COLUMNS, TEXT_COLUMNS
 from ordersieve.sources.orders import read_raw_orders, scan_orders, scanned_orders
 from ordersieve.sources.rules_sheet import read_business_rules, rule_parameters
 from ordersieve.sources.sinks import read_csv_table, write_csv_table, write_table, write_tables
@@ -73,9 +73,10 @@ def raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_orders(read_raw_orders(spark, table(data_dir, "raw_orders")))
 
 
-def order_audit(spark: SparkSession, data_dir: str, rows: bool = False, **options) -> OrderAudit:
+def order_audit(spark: SparkSession, data_dir: str, rows: bool | list[str] = False, **options) -> OrderAudit:
     """The audit preset over the store exports in ``data_dir``, with its variant
-    table (and with ``rows`` its cleaned rows) written to a new run folder."""
+    table (and with ``rows`` its cleaned rows, or the listed columns of them)
+    written to a new run folder."""
     audit = OrderAudit(raw_orders(spark, data_dir), **options)
     return audit.materialize(run_dir(spark, "order_audit"), rows=rows)
 
@@ -156,15 +157,15 @@ def order_audit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_flag_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_audit(spark, data_dir, rows=True).rows_with_flags().select("row_id", "data_quality_flag")
+    return order_audit(spark, data_dir, rows=[]).rows_with_flags().select("row_id", "data_quality_flag")
 
 
 def mark_exact_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_audit(spark, data_dir, rows=True).rows_with_flags().select("row_id", "exact_duplicate_row")
+    return order_audit(spark, data_dir, rows=[]).rows_with_flags().select("row_id", "exact_duplicate_row")
 
 
 def mark_conflicting_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_audit(spark, data_dir, rows=True).rows_with_flags().select("row_id", "conflicting_duplicate_order_id")
+    return order_audit(spark, data_dir, rows=[]).rows_with_flags().select("row_id", "conflicting_duplicate_order_id")
 
 
 def drop_exact_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,7 +422,7 @@ def issue_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.flag_combinations(order_audit(spark, data_dir, rows=True).rows_with_flags())
+    return analysis.flag_combinations(order_audit(spark, data_dir, rows=[]).rows_with_flags())
 
 
 def duplicate_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -465,7 +466,7 @@ def reported_vs_calculated_by_region(spark: SparkSession, data_dir: str) -> Data
 
 
 def export_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.export_quality_monitor(order_audit(spark, data_dir, rows=True).rows_with_flags())
+    return analysis.export_quality_monitor(order_audit(spark, data_dir, rows=["export_file", "exported_at"]).rows_with_flags())
 
 
 def late_export_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -480,7 +481,7 @@ def discount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def issue_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate of every quality flag within each region, category, status and export month, against its overall rate."""
-    return analysis.issue_hotspots(order_audit(spark, data_dir, rows=True).rows_with_flags())
+    return analysis.issue_hotspots(order_audit(spark, data_dir, rows=["exported_at"]).rows_with_flags())
 
 
 def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -513,21 +514,24 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine
 
 
+WEB_ORDER = 10**19
+
+
 def combined_orders(store: DataFrame, web: DataFrame) -> DataFrame:
-    """Store and web-shop rows in one table, with a source name and a source order.
+    """Store and web-shop rows in one table, with a source order.
 
     All store rows (by row_id) come before all web rows (by line_id); that
-    order decides which copy of a duplicate is kept. The order is one
-    decimal, source rank times 10^19 plus the id (ids are non-negative
-    longs, below 10^19), so it stays a fixed-width aggregation value.
+    order decides which copy of a duplicate is kept. The order is one decimal,
+    the id plus ``WEB_ORDER`` for web rows (ids are non-negative longs, below
+    it), so it stays a fixed-width aggregation value and tells the source.
     """
 
-    def source_order(rank: int, id_col: str):
-        offset = F.lit(str(rank * 10**19)).cast("decimal(38,0)")
+    def source_order(first: int, id_col: str):
+        offset = F.lit(str(first)).cast("decimal(38,0)")
         return (offset + F.col(id_col).cast("decimal(38,0)")).cast("decimal(38,0)").alias("source_order")
 
-    store_rows = store.select(F.lit("store").alias("source"), source_order(0, "row_id"), *BUSINESS_COLUMNS)
-    web_rows = web.select(F.lit("web").alias("source"), source_order(1, "line_id"), *BUSINESS_COLUMNS)
+    store_rows = store.select(source_order(0, "row_id"), *BUSINESS_COLUMNS)
+    web_rows = web.select(source_order(WEB_ORDER, "line_id"), *BUSINESS_COLUMNS)
     return store_rows.unionByName(web_rows)
 
 
@@ -541,9 +545,9 @@ def run_combined_audit(spark: SparkSession, orders_path: str, csv_path: str, wor
 
     web, _ = write_csv_scan(spark, read_raw_order_csv(spark, csv_path), work_dir)
     store = scan_orders(read_raw_orders(spark, orders_path))
-    audit = OrderAudit(combined_orders(store, web), order_col="source_order", carry=["source"])
-    audit.materialize(f"{work_dir.rstrip('/')}/audit")
-    return cleaned_from_variants(audit.variants, extra=["source"])
+    audit = OrderAudit(combined_orders(store, web), order_col="source_order").materialize(f"{work_dir.rstrip('/')}/audit")
+    source = F.when(F.col("_order") < F.lit(str(WEB_ORDER)).cast("decimal(38,0)"), F.lit("store")).otherwise(F.lit("web"))
+    return cleaned_from_variants(audit.variants, extra=["_order"]).select(source.alias("source"), *CLEANED_COLUMNS)
 
 
 def combined_sources_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.functions.numbers import parse_decimal_text, parse_integer_text
-from ordersieve.schemas import BUSINESS_FIELDS, RAW_ORDER_CSV_SCHEMA
+from ordersieve.schemas import BUSINESS_COLUMNS, BUSINESS_FIELDS, RAW_ORDER_CSV_SCHEMA
 from ordersieve.sources.orders import null_token, read_table
+from ordersieve.sources.sinks import table_path
 
 FIELD_COUNT = len(BUSINESS_FIELDS)
 
@@ -99,36 +100,39 @@ def typed_field(value: Column, dtype) -> Column:
     return null_token(value)
 
 
-def scan_order_csv(lines: DataFrame) -> DataFrame:
-    """Valid data lines as typed order rows, mapped by each file's own header.
-
-    Columns: line_id, export_file and the 21 business columns.
-    """
-    valid = classify_lines(lines).where(F.col("reason").isNull())
-    fields = valid.select(
-        "line_id", "export_file", "header_names", split_fields(F.col("line"), FIELD_COUNT).alias("fields")
-    )
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every data line with its fault ``reason``; valid lines also as a typed order row, mapped by their file's header."""
+    classified = classify_lines(lines)
+    fields = F.when(F.col("reason").isNull(), split_fields(F.col("line"), FIELD_COUNT))
+    classified = classified.withColumn("fields", fields)
     columns = []
     for name, dtype in BUSINESS_FIELDS:
         position = F.array_position(F.col("header_names"), F.lit(name)).cast("int")
         value = F.try_element_at(F.col("fields"), F.when(position > 0, position))
         columns.append(typed_field(value, dtype).alias(name))
-    return fields.select("line_id", "export_file", *columns)
+    return classified.select("line_id", "export_file", "line_no", "line", "reason", *columns)
 
 
-def quarantine_csv(lines: DataFrame) -> DataFrame:
+def valid_orders(parsed: DataFrame) -> DataFrame:
+    """The valid lines as order rows: line_id, export_file and the 21 business columns."""
+    return parsed.where(F.col("reason").isNull()).select("line_id", "export_file", *BUSINESS_COLUMNS)
+
+
+def quarantined_lines(parsed: DataFrame) -> DataFrame:
     """Data lines that do not parse, unchanged, with the reason."""
-    bad = classify_lines(lines).where(F.col("reason").isNotNull())
-    return bad.select("line_id", "export_file", "line_no", "line", "reason")
+    return parsed.where(F.col("reason").isNotNull()).select("line_id", "export_file", "line_no", "line", "reason")
 
 
 def write_csv_scan(spark: SparkSession, lines: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write parsed rows (``orders``) and quarantined lines (``quarantine``) side by side.
+    """Write parsed rows and quarantined lines side by side, from one pass over the lines.
 
-    Returns both tables as read back from storage.
+    Returns both tables as read back from storage: the valid rows are under
+    ``lines/quarantined=false``, the others under ``lines/quarantined=true``.
     """
-    from ordersieve.sources.sinks import write_table
-
-    orders_path = write_table(scan_order_csv(lines), output_dir, "orders")
-    quarantine_path = write_table(quarantine_csv(lines), output_dir, "quarantine")
-    return spark.read.parquet(orders_path), spark.read.parquet(quarantine_path)
+    parsed = parse_lines(lines).withColumn("quarantined", F.col("reason").isNotNull())
+    # The text of a valid line is in its columns already.
+    parsed = parsed.withColumn("line", F.when(F.col("quarantined"), F.col("line")))
+    path = table_path(output_dir, "lines")
+    parsed.write.mode("overwrite").partitionBy("quarantined").parquet(path)
+    written = spark.read.schema(parsed.schema).parquet(path)
+    return valid_orders(written.where(~F.col("quarantined"))), quarantined_lines(written.where("quarantined"))

@@ -56,8 +56,13 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, what: str,
 
 
 def read_raw_orders(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
-    """Read store exports with their load metadata (row_id, export_file, exported_at)."""
-    return read_table(spark, path, RAW_ORDERS_SCHEMA, "raw_orders", partitions)
+    """Read store exports with their load metadata (row_id, export_file, exported_at).
+
+    Without ``partitions``, the session's ``ordersieve.input.partitions`` is
+    used if it is set, so that any job can be told to deal out its input.
+    """
+    partitions = partitions or int(spark.conf.get("ordersieve.input.partitions", "0"))
+    return read_table(spark, path, RAW_ORDERS_SCHEMA, "raw_orders", partitions or None)
 
 
 def null_token(col: Column, tokens: list[str] | None = None) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import data_dir
 from ordersieve.schemas import BUSINESS_FIELDS, NULL_TOKENS, RAW_ORDER_CSV_SCHEMA
-from ordersieve.sources.csv_export import quarantine_csv, scan_order_csv
+from ordersieve.sources.csv_export import parse_lines, quarantined_lines, valid_orders
 
 FIELD_COUNT = 21
 NUMBER_CHARS = set("0123456789")
@@ -115,8 +115,8 @@ MADE_UP = [
 
 def run(spark, lines):
     df = spark.createDataFrame(lines, RAW_ORDER_CSV_SCHEMA)
-    parsed = {r.line_id: r.asDict() for r in scan_order_csv(df).collect()}
-    quarantined = {r.line_id: r.reason for r in quarantine_csv(df).collect()}
+    parsed = {r.line_id: r.asDict() for r in valid_orders(parse_lines(df)).collect()}
+    quarantined = {r.line_id: r.reason for r in quarantined_lines(parse_lines(df)).collect()}
     return parsed, quarantined
 
 
@@ -151,7 +151,7 @@ def test_every_line_is_accounted_for(spark):
     df = spark.read.parquet(f"{data_dir('sf0.01')}/raw_order_csv.parquet")
     total = df.count()
     headers = df.where(F.col("line_no") == 1).count()
-    parsed, quarantined = scan_order_csv(df).count(), quarantine_csv(df).count()
+    parsed, quarantined = valid_orders(parse_lines(df)).count(), quarantined_lines(parse_lines(df)).count()
     header_text = df.where(F.col("line_no") == 1).select(
         "export_file", F.regexp_replace("line", "^\ufeff", "").alias("header")
     )
