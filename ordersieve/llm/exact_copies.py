@@ -98,10 +98,11 @@ def text_groups(docs: DataFrame, capacity: int = BUCKET_KEYS) -> DataFrame:
     without an id stays only where no copy has one.
     """
     index = build_index(docs, run_dir(docs.sparkSession, "exact_copies"), capacity)
-    rows = index.select("key", "chain", "text_sha256", "page", F.posexplode("members").alias("at", "doc_id"))
-    order = F.struct("doc_id", "page", "at")
-    totals = rows.groupBy("key", "chain").agg(F.max(order).alias("best"), F.count("*").alias("group_size"))
-    return rows.join(totals, ["key", "chain"]).select(
+    # Copies stay folded in their page entries until the result is known, so a very common text is a few rows here.
+    last = F.array_max(F.transform("members", lambda doc_id, at: F.struct(doc_id.alias("doc_id"), F.col("page").alias("page"), at.alias("at"))))
+    totals = index.groupBy("key", "chain").agg(F.max(last).alias("best"), F.sum(F.size("members")).alias("group_size"))
+    rows = index.join(totals, ["key", "chain"]).select("*", F.posexplode("members").alias("at", "doc_id"))
+    return rows.select(
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
         "group_size",

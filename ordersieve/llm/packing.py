@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 CAPACITY = 16_384
 SOURCE_PLACES = 4
 SHARD_ROWS = 4096
+SHARD_CHARS = 1 << 24
 
 
 def place_documents(lengths: list[int], sources: list[int], clusters: list[int], capacity: int, source_places: int) -> list[int]:
@@ -60,7 +61,8 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, source_places: int
     character. Null and empty texts take no room but stay in the result, so
     every row appears. Null sources count as one source.
     """
-    shards = max(1, -(-docs.count() // SHARD_ROWS))
+    size = docs.agg(F.count("*").alias("n"), F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("chars")).first()
+    shards = max(1, -(-size.n // SHARD_ROWS), -(-size.chars // SHARD_CHARS))
     same = F.col(cluster) if cluster else F.lower(F.regexp_replace("text", r"\s+", " "))
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("source").alias("source"), F.xxhash64(same).alias("cluster"))
     rows = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))

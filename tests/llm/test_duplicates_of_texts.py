@@ -70,3 +70,15 @@ def test_overfull_buckets_split_until_they_fit(spark):
 
 def test_no_documents(no_docs):
     assert remove_repeats(no_docs).count() == similar_groups(no_docs).count() == text_groups(no_docs).count() == 0
+
+
+def test_one_text_copied_many_times(spark):
+    # Invented: copies of one text, near copies of another, and texts without words, over many partitions.
+    words = [f"w{i}" for i in range(60)]
+    near = lambda i: " ".join([*words[:30], f"x{i}", *words[31:]])
+    rows = [(i, "one common text of seven words here" if i % 3 == 0 else near(i) if i % 3 == 1 else " ") for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(9)
+    copies = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in text_groups(docs).collect()}
+    assert all(copies[i] == ((1497, 500, i == 1497), (i, 1, True), (1499, 500, i == 1499))[i % 3] for i in range(1500))
+    groups = {r.doc_id: r.component_id for r in similar_groups(docs).collect()}
+    assert groups == {i: (0, 1, i)[i % 3] for i in range(1500)}
