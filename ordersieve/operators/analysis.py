@@ -382,6 +382,23 @@ def late_export_summary(rows: DataFrame) -> DataFrame:
     )
 
 
+def missing_exports(rows: DataFrame) -> DataFrame:
+    """The longest runs of days, between a store's first and last export, on which it sent nothing.
+
+    The store is the file name up to its first underscore. Copies of a day are
+    dropped before the window, which holds one row per export day of a store.
+    """
+    days = rows.select(F.substring_index("export_file", "_", 1).alias("store"), F.col("exported_at").cast("date").alias("day")).distinct()
+    following = days.withColumn("next_day", F.lead("day").over(Window.partitionBy("store").orderBy("day")))
+    missing = F.date_diff("next_day", "day") - 1
+    return following.where(missing > 0).select(
+        "store",
+        F.date_add("day", 1).alias("first_missing_day"),
+        F.date_sub("next_day", 1).alias("last_missing_day"),
+        missing.alias("missing_days"),
+    )
+
+
 def discount_distribution(completed: DataFrame) -> DataFrame:
     """Rows per range of the cleaned discount: always the same six rows, 0 where a range is empty."""
     discount = F.col("cleaned_discount")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordersieve.operators import analysis, history
+from ordersieve.operators import analysis, customers, history
 from ordersieve.operators.cleaning import (
     clean_rows,
     date_features,
@@ -42,6 +42,7 @@ from ordersieve.operators.kpis import (
     without_payments,
 )
 from ordersieve.operators.reports import QUALITY_SUMMARY_PARTS, ROW_SUMMARIES, SUMMARY_NAMES
+from ordersieve.operators.rulings import apply_rulings, rulings_in_force
 from ordersieve.plans.audit import OrderAudit
 from ordersieve.schemas import BUSINESS_COLUMNS, CLEANED_COLUMNS, TEXT_COLUMNS
 from ordersieve.sources.orders import read_raw_orders, scan_orders, scanned_orders
@@ -474,6 +475,11 @@ def late_export_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.late_export_summary(parse_dates(raw_orders(spark, data_dir)))
 
 
+def missing_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a store sent no export, although it did before and after."""
+    return analysis.missing_exports(read_raw_orders(spark, table(data_dir, "raw_orders")))
+
+
 def discount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed orders per range of the cleaned discount."""
     return analysis.discount_distribution(completed_orders(cleaned_table(spark, data_dir)))
@@ -489,6 +495,11 @@ def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.customer_master(combined_sources_audit(spark, data_dir))
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat purchases in store and web shop by the month of a customer's first order."""
+    return customers.customer_retention(combined_sources_audit(spark, data_dir))
+
+
 # Web-shop CSV exports ------------------------------------------------------
 
 
@@ -628,6 +639,26 @@ def withdraw_export_files(spark: SparkSession, data_dir: str, choose=worst_expor
     return table.cleaned()
 
 
+# Reviewed duplicates -----------------------------------------------------------
+
+
+def settle_reviewed_orders(orders: DataFrame, rulings: DataFrame, output_dir: str) -> DataFrame:
+    """Deduplicate scanned store exports and settle repeated orders by reviewers' rulings.
+
+    Writes two tables under ``output_dir``: ``reviewed_orders``, which is
+    returned, with the cleaned columns and ``review``; and ``rejected_orders``,
+    the rows that standing rulings turned down.
+    """
+    spark = orders.sparkSession
+    folder = run_dir(spark, "reviewed_orders")
+    audit = OrderAudit(orders).materialize(folder, rows=["exported_at"])
+    in_force = spark.read.parquet(write_table(rulings_in_force(audit.rows, rulings), folder, "rulings"))
+    judged = apply_rulings(cleaned_from_variants(audit.variants, with_flags=True), in_force)
+    write_table(judged.where("rejected").select(*CLEANED_COLUMNS), output_dir, "rejected_orders")
+    kept = judged.where("not rejected").drop("rejected")
+    return spark.read.schema(kept.schema).parquet(write_table(kept, output_dir, "reviewed_orders"))
+
+
 # History and publication -------------------------------------------------------
 
 

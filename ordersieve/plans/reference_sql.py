@@ -599,6 +599,18 @@ SELECT year(exported_at) AS export_year, month(exported_at) AS export_month, spl
   count(*) FILTER (order_date IS NULL) AS undated_rows
 FROM rows GROUP BY ALL"""
 
+MISSING_EXPORTS = """
+WITH days AS (SELECT DISTINCT split_part(export_file, '_', 1) AS store, exported_at::DATE AS day FROM raw_orders),
+calendar AS (
+  SELECT store, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM days GROUP BY store
+),
+missing AS (
+  SELECT store, day, day - CAST(row_number() OVER (PARTITION BY store ORDER BY day) AS INTEGER) AS run
+  FROM (SELECT * FROM calendar EXCEPT SELECT * FROM days)
+)
+SELECT store, min(day) AS first_missing_day, max(day) AS last_missing_day, count(*)::INTEGER AS missing_days
+FROM missing GROUP BY store, run"""
+
 DISCOUNT_DISTRIBUTION = ORDER_AUDIT + """
 SELECT bucket, count(found) AS row_count
 FROM (VALUES ('negative'), ('0'), ('up to 0.25'), ('up to 0.50'), ('above 0.50'), ('missing')) AS buckets(bucket)
