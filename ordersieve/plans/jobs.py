@@ -9,6 +9,7 @@ forms, from the shared workspace (``plans.workspace``).
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -639,6 +640,20 @@ def withdraw_export_files(spark: SparkSession, data_dir: str, choose=worst_expor
     return table.cleaned()
 
 
+def expire_customer_data(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
+    """Merge all store exports, then remove the identity of customers who have been inactive for ``months`` months.
+
+    All figures stay as they are. The key for recognizing later copies is made
+    up for this table and goes with the session.
+    """
+    from ordersieve.streaming.merge_table import MergeTable, new_table_dir
+
+    table = MergeTable(spark, new_table_dir(job_dir(spark, "expire_customer_data")), identity_key=secrets.token_hex(32))
+    merge_exports_in_order(table, raw_orders(spark, data_dir), "year")
+    table.expire_customers(months)
+    return table.cleaned()
+
+
 # Reviewed duplicates -----------------------------------------------------------
 
 

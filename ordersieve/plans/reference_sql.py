@@ -692,3 +692,14 @@ WHERE month = (SELECT month FROM files GROUP BY month ORDER BY sum(flagged_rows)
 WITHOUT_WORST_EXPORT_MONTH = CLEANED_ORDERS.replace(
     "FROM raw_orders", f"FROM (SELECT * FROM raw_orders WHERE export_file NOT IN ({_WORST_MONTH_FILES}))"
 )
+
+WITHOUT_EXPIRED_CUSTOMERS = ORDER_AUDIT + """
+, expired AS (
+  SELECT customer_id AS expired_id FROM rows WHERE customer_id IS NOT NULL GROUP BY customer_id
+  HAVING max(exported_at) < (SELECT max(exported_at) - INTERVAL 12 MONTH FROM rows)
+)
+SELECT cleaned.* REPLACE (
+  CASE WHEN expired_id IS NULL THEN customer_id END AS customer_id, CASE WHEN expired_id IS NULL THEN customer_name END AS customer_name
+)
+FROM cleaned LEFT JOIN expired ON customer_id = expired_id
+"""

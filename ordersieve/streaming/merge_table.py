@@ -12,10 +12,11 @@ Layout under the table folder:
 
     state/part=<name>/   the summaries that one merge added
     log/part=<name>/     which export files they belong to
+    rewrites/part=<name>/  which parts the part of that name replaces
 
 A merge writes only its own rows' summaries, then its log entry, which is
-the commit: a part that no log entry names does not count. Nothing is ever
-rewritten, so merges that run at the same time keep each other's rows; if
+the commit: a part that no log entry names does not count. Merges and
+withdrawals rewrite nothing, so merges that run at the same time keep each other's rows; if
 both took the same file, one of the two equal summaries counts.
 
 A file's rows may come whole (``merge``) or bit by bit from a stream, whose
@@ -25,6 +26,11 @@ of a file that was merged whole are not taken from a stream again.
 Withdrawing a file adds a log entry as well. For every export file, only what
 was merged after its last withdrawal counts, so a withdrawn file can be merged
 again, and the table is always what a rebuild from the counted rows would give.
+
+Expiring customers does rewrite the parts that name them. Id and name give way
+to fingerprints under a secret key, which only the table's owner holds. They
+keep the rows apart as before, so counts and flags stay, and a copy that
+arrives later is still recognized. Readers see nulls in their place.
 """
 
 from __future__ import annotations
@@ -34,7 +40,7 @@ import uuid
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +50,7 @@ from ordersieve.operators.duplicates import (
     flag_variants,
     merge_variant_summaries,
     summarize_variants,
+    variant_key,
 )
 from ordersieve.operators.reports import quality_report
 from ordersieve.schemas import RAW_ORDERS_SCHEMA, VARIANT_KEY
@@ -64,6 +71,24 @@ LOG_SCHEMA = T.StructType(
 )
 MERGED, WITHDRAWN = "merged", "withdrawn"
 WHOLE_FILE = ""
+ERASED = "erased:"
+IDENTITY = ["customer_id", "customer_name"]
+
+
+def is_erased(column: str) -> Column:
+    """Whether a value of ``customer_id`` or ``customer_name`` is the fingerprint of an erased one."""
+    return F.coalesce(F.col(column).rlike(f"^{ERASED}[0-9a-f]{{64}}$"), F.lit(False))
+
+
+def fingerprints(key: str) -> dict[str, Column]:
+    """What takes the place of id and name under the secret ``key``; nulls stay null."""
+    parts = {"customer_id": ["customer_id"], "customer_name": IDENTITY}
+    return {c: F.concat(F.lit(ERASED), F.sha2(F.concat(F.lit(key), *[F.concat(F.lit("\0"), F.col(p)) for p in own]), 256)) for c, own in parts.items()}
+
+
+def without_erased(cleaned: DataFrame) -> DataFrame:
+    """The cleaned table as readers see it, with nulls for erased ids and names."""
+    return cleaned.withColumns({c: F.when(~is_erased(c), F.col(c)) for c in IDENTITY})
 
 
 def counted_entries(log: DataFrame) -> DataFrame:
@@ -84,12 +109,19 @@ def counted_entries(log: DataFrame) -> DataFrame:
 
 
 class MergeTable:
-    """A cleaned-order table kept current by merging export rows into it."""
+    """A cleaned-order table kept current by merging export rows into it.
+
+    ``identity_key`` is the secret for fingerprints of expired customers. Expiring
+    needs it, and so does every merge afterwards. Keep it apart from the table:
+    whoever has both can test whether a known customer is among the expired.
+    """
 
-    def __init__(self, spark: SparkSession, table_dir: str, params: RuleParameters | None = None):
+    def __init__(self, spark: SparkSession, table_dir: str, params: RuleParameters | None = None, identity_key: str | None = None):
         self.spark = spark
         self.table_dir = table_dir.rstrip("/")
         self.params = params or RuleParameters()
+        self.identity_key = identity_key
+        self._own_parts: set[str] = set()
 
     # Reading ---------------------------------------------------------------
 
@@ -108,15 +140,29 @@ class MergeTable:
 
     def _summarize(self, rows: DataFrame) -> DataFrame:
         cleaned = clean_rows(rows, **self.params.for_cleaning())
-        return summarize_variants(cleaned, carry=["exported_at"], per=["export_file", "delivery"])
+        return summarize_variants(cleaned, carry=["exported_at"], per=["export_file", "delivery", "exported_at"])
 
     @cached_property
     def _no_summaries(self) -> DataFrame:
         """The state of an empty table."""
         rows = scan_orders(self.spark.createDataFrame([], RAW_ORDERS_SCHEMA)).withColumn("delivery", F.lit(WHOLE_FILE))
-        schema = self._summarize(rows).withColumn("part", F.lit("")).schema
+        schema = self._summarize(rows).withColumns({"merge": F.lit(""), "part": F.lit("")}).schema
         return self.spark.createDataFrame([], schema)
 
+    def _rewrites(self) -> DataFrame:
+        """(replaced, part): the parts that others have replaced."""
+        return self._read("rewrites", self.spark.createDataFrame([], "replaced string, part string"))
+
+    def _state(self) -> DataFrame:
+        """All summaries, whether they count or not. ``part`` is the merge that added them, ``stored_in`` the part they are in now."""
+        state = self._read("state", self._no_summaries).withColumnRenamed("part", "stored_in")
+        rewrites = self._rewrites()
+        current = state.where(F.col("merge") == F.col("stored_in"))
+        if not rewrites.isEmpty():
+            rewritten = state.join(rewrites.select(F.col("part").alias("stored_in")), "stored_in", "left_semi")
+            current = current.unionByName(rewritten).join(rewrites.select(F.col("replaced").alias("stored_in")), "stored_in", "left_anti")
+        return current.withColumnRenamed("merge", "part")
+
     def _summaries(self, through: str | None = None, pending: str | None = None) -> DataFrame:
         """The summaries that count: of all merged files, or as it was after the file ``through`` was merged.
 
@@ -129,7 +175,7 @@ class MergeTable:
             log = log.withColumn("position", position).join(last, F.col("position") <= F.col("last"), "left_semi")
         counted = counted_entries(log)
         # Listed after the log was read, so that every logged part is there.
-        state = self._read("state", self._no_summaries)
+        state = self._state()
         committed = state.join(counted, ["part", "export_file", "delivery"], "left_semi")
         return committed if pending is None else committed.unionByName(state.where(F.col("part") == pending))
 
@@ -139,7 +185,7 @@ class MergeTable:
 
     def cleaned(self, through: str | None = None) -> DataFrame:
         """The cleaned table (28 columns) of everything merged so far, or as it was after the file ``through``."""
-        return cleaned_from_variants(self.variants(through))
+        return without_erased(cleaned_from_variants(self.variants(through)))
 
     def quality_report(self, pending: str | None = None) -> DataFrame:
         """The quality summaries over everything merged so far."""
@@ -164,7 +210,7 @@ class MergeTable:
         touched = summaries.join(ids, "order_id", "left_semi").unionByName(
             without_id.join(keys, "_key", "left_semi").drop("_key")
         )
-        return cleaned_from_variants(flag_variants(merge_variant_summaries(touched)))
+        return without_erased(cleaned_from_variants(flag_variants(merge_variant_summaries(touched))))
 
     # Merging ---------------------------------------------------------------
 
@@ -192,7 +238,8 @@ class MergeTable:
             rows = rows.join(counted, known, "left_anti")
         part = f"p{uuid.uuid4().hex}"
         path = f"{self.table_dir}/state/part={part}"
-        summaries = self._summarize(rows)
+        summaries = self._recognize_erased(self._summarize(rows)).withColumn("merge", F.lit(part))
+        self._own_parts.add(part)
         summaries.write.parquet(path)
         return None if self.spark.read.schema(summaries.schema).parquet(path).isEmpty() else part
 
@@ -227,6 +274,66 @@ class MergeTable:
         self._append_log(names.withColumn("action", F.lit(WITHDRAWN)), f"w{uuid.uuid4().hex}")
         return True
 
+    # Expiring customers ----------------------------------------------------
+
+    def _recognize_erased(self, summaries: DataFrame) -> DataFrame:
+        """New summaries with fingerprints in those that are copies of rows whose identity was erased."""
+        if self._rewrites().isEmpty():
+            return summaries
+        if self.identity_key is None:
+            raise ValueError("this table has expired customers: merging into it needs its identity_key")
+        hidden = fingerprints(self.identity_key)
+        erased = self._state().where(is_erased("customer_id")).select(variant_key().alias("_hidden")).distinct()
+        keyed = summaries.withColumn("_hidden", F.struct(*[hidden.get(c, F.col(c)).alias(c) for c in VARIANT_KEY]))
+        joined = keyed.join(erased.withColumn("_erased", F.lit(True)), "_hidden", "left")
+        return joined.withColumns({c: F.when(F.col("_erased"), F.col("_hidden")[c]).otherwise(F.col(c)) for c in IDENTITY}).select(*summaries.columns)
+
+    def expire_customers(self, months: int = 12) -> bool:
+        """Erase id and name of customers without an export in the last ``months`` months; returns whether there were any.
+
+        Months count back from the table's latest export. Names in rows that
+        no longer count go as well, unless the customer is active. Let no merge
+        run meanwhile. The replaced parts still name the customers: those that
+        this object wrote are deleted; ``replaced_parts`` lists the others, for
+        the table's owner to delete.
+        """
+        if self.identity_key is None:
+            raise ValueError("expiring customers needs an identity_key")
+        counted = self._summaries()
+        cutoff = counted.agg((F.max("exported_at") - F.make_ym_interval(F.lit(0), F.lit(months))).alias("cutoff"))
+        last = counted.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.max("exported_at").alias("last"))
+        active = last.join(F.broadcast(cutoff), F.col("last") >= F.col("cutoff")).select("customer_id")
+        readable = F.col("customer_id").isNotNull() & ~is_erased("customer_id")
+        state = self._state()
+        named = state.where(readable)
+        affected = named.join(active, "customer_id", "left_anti").select("stored_in").distinct()
+        # Rows without a readable id need no look at the active customers.
+        kept = state.where(~readable).unionByName(named.join(active, "customer_id", "left_semi"))
+        erased = named.join(active, "customer_id", "left_anti").withColumns(fingerprints(self.identity_key))
+        rows = kept.unionByName(erased).join(affected, "stored_in", "left_semi")
+        part = f"e{uuid.uuid4().hex}"
+        path = f"{self.table_dir}/state/part={part}"
+        self._own_parts.add(part)
+        rows.withColumnsRenamed({"part": "merge", "stored_in": "replaced"}).write.parquet(path)
+        replaced = self.spark.read.schema("replaced string").parquet(path).distinct()
+        if replaced.isEmpty():
+            return False
+        # One small file makes the new part count and the old ones stop.
+        replaced.repartition(1).write.parquet(f"{self.table_dir}/rewrites/part={part}")
+        self._delete_own_replaced()
+        return True
+
+    def replaced_parts(self) -> DataFrame:
+        """(path): the folders of parts that no longer count, deleted ones included."""
+        return self._rewrites().select(F.concat(F.lit(f"{self.table_dir}/state/part="), "replaced").alias("path"))
+
+    def _delete_own_replaced(self) -> None:
+        """Delete the replaced parts that this object wrote itself."""
+        for row in self._rewrites().where(F.col("replaced").isin(sorted(self._own_parts))).collect():
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.table_dir}/state/part={row.replaced}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._own_parts.discard(row.replaced)
+
     def flagged_rows_by_file(self) -> DataFrame:
         """(export_file, first_exported_at, flagged_rows): rows of each counted file with any quality flag.
 

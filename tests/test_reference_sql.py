@@ -75,6 +75,7 @@ PAIRS = {
     "kpi_report": (jobs.kpi_report_job, ref.KPI_REPORT_MANIFEST),
     "full_order_audit": (jobs.full_order_audit, ref.FULL_AUDIT_MANIFEST),
     "late_export_summary": (jobs.late_export_summary, ref.LATE_EXPORTS),
+    "expire_customer_data": (jobs.expire_customer_data, ref.WITHOUT_EXPIRED_CUSTOMERS),
     "missing_exports": (jobs.missing_exports, ref.MISSING_EXPORTS),
     "discount_distribution": (jobs.discount_distribution, ref.DISCOUNT_DISTRIBUTION),
 }
