@@ -4,11 +4,15 @@ Spaced seeds sample a few of the tokens under a mask and ignore the others, so
 a replaced word breaks only the seeds that use it. Equal seeds of a document
 and a benchmark item give an alignment, which is then checked token by token
 around the hit: it counts when most tokens of a stretch agree.
+
+Short items leave little room for masks, so they have further ones. Those of
+10 to 13 tokens are found wherever any two words are replaced; shorter ones are
+found word for word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,6 +24,9 @@ from ordersieve.llm.buffers import lower_ascii, mix, pieces, span_hashes, words
 from ordersieve.plans.workspace import run_dir
 
 MASKS = ("1101100101", "1011010011", "11100010101")
+SHORT_MASKS = {10: ("111011", "110001011"), 11: ("111011", "110001011"), 12: ("111111",), 13: ("111111",)}
+SHORTEST_CHANGED = 10
+SHORTEST_QUOTED = 5
 STRETCH = 13
 MIN_AGREE = 0.8
 FILTER_BITS = 1 << 24
@@ -34,15 +41,28 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return (span_hashes(low, starts, ends) if len(starts) else np.zeros(0, np.uint64)), before
 
 
-def seeds(hashes: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(seed, position of its first token) under every mask, never across rows."""
+def masks_for(size: int) -> tuple[str, ...]:
+    """The masks that find an item of ``size`` tokens."""
+    if size < SHORTEST_CHANGED:
+        return ("1" * size,) if size else ()
+    return MASKS + SHORT_MASKS.get(size, ())
+
+
+def seeds(hashes: np.ndarray, before: np.ndarray, masks: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(seed, position of its first token) under every mask, never across rows.
+
+    Masks under five tokens apply only to rows of just that size: so few words stand in any text.
+    """
     if not len(hashes):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     last = np.repeat(before[1:], np.diff(before))
-    found, places = [], []
-    for number, mask in enumerate(MASKS):
-        at = np.flatnonzero(np.arange(len(hashes)) + len(mask) <= last)
-        total = np.full(len(at), number + 1, np.uint64)
+    found, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for mask in masks:
+        if len(mask) < SHORTEST_QUOTED:
+            at = before[:-1][np.diff(before) == len(mask)]
+        else:
+            at = np.flatnonzero(np.arange(len(hashes)) + len(mask) <= last)
+        total = np.full(len(at), int(f"1{mask}", 2), np.uint64)
         for k, used in enumerate(mask):
             if used == "1":
                 total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[at + k]
@@ -62,12 +82,11 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece, data, offsets in pieces(batches, "text"):
             hashes, before = tokens(data, offsets)
-            seed, at = seeds(hashes, before)
-            rows = [hashes[a:b].view(np.int64) for a, b in zip(before[:-1], before[1:], strict=True)]
-            item = np.searchsorted(before, at, "right") - 1
-            hits = [[] for _ in rows]
-            for i, s, p in zip(item.tolist(), seed.view(np.int64).tolist(), (at - before[item]).tolist(), strict=True):
-                hits[i].append((s, p))
+            rows, hits = [], []
+            for a, b in zip(before[:-1], before[1:], strict=True):
+                seed, at = seeds(hashes[a:b], np.array([0, b - a]), masks_for(int(b - a)))
+                rows.append(hashes[a:b].view(np.int64))
+                hits.append(list(zip(seed.view(np.int64).tolist(), at.tolist(), strict=True)))
             yield pa.RecordBatch.from_arrays(
                 [piece.column(0), pa.array(rows, pa.list_(pa.int64())), pa.array(hits, pa.list_(pa.struct([("seed", pa.int64()), ("item_at", pa.int32())])))],
                 ["item_id", "item_tokens", "hits"],
@@ -108,7 +127,9 @@ def agreement(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             sums = np.convolve(equal, np.ones(size, int), "valid")
             good = np.flatnonzero(sums >= MIN_AGREE * size)
             if len(good):
-                a, b = good[0], good[-1] + size
+                runs = np.split(good, np.flatnonzero(np.diff(good) > size) + 1)
+                longest = max(runs, key=lambda run: run[-1] - run[0])
+                a, b = longest[0], longest[-1] + size
                 found.append((doc, item, start + first + a, b - a, int(equal[a:b].sum())))
         yield pd.DataFrame(found, columns=["doc_id", "item_id", "first_token", "n_tokens", "n_equal"])
 
@@ -116,8 +137,9 @@ def agreement(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, first_token, n_tokens, n_equal): benchmark passages found in documents.
 
-    A passage counts from 13 tokens on (the whole item, where that is
-    shorter, from 10 on), with at least 80 % of the tokens equal. Null and
+    A passage counts from 13 tokens on, with at least 80 % of the tokens equal.
+    Shorter items count as a whole: from 10 tokens on with 80 % equal, from 5 on
+    word for word, and below that where they are all that a document says. Null and
     empty texts match nothing; equal benchmark texts are reported under their
     smallest item_id; rows without doc_id are reported with a null id.
     """
@@ -127,11 +149,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = spark.read.parquet(f"{folder}/items")
     known = items.select("item_id", F.explode("hits").alias("hit")).select("item_id", "hit.*")
     wanted = seed_filter(known)
+    sizes = items.select(F.least(F.size("item_tokens"), F.lit(STRETCH + 1)).alias("size")).distinct().collect()
+    masks = sorted({mask for r in sizes for mask in masks_for(r["size"])})
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece, data, offsets in pieces(batches, "text"):
             hashes, before = tokens(data, offsets)
-            seed, at = seeds(hashes, before)
+            seed, at = seeds(hashes, before, masks)
             passes = np.ones(len(seed), bool)
             for slot in slots(seed):
                 passes &= (wanted[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1

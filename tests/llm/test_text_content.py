@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from itertools import product
+from itertools import combinations, product
 
 from corpus_pipeline import keep_known_languages
 from ordersieve.llm.chat_format import ROLES, format_chats, repair, role_number
@@ -115,6 +115,31 @@ def test_leaks_survive_replaced_words(spark):
     assert {r.doc_id for r in drop_leaks(frame, items).collect()} == {2, 3, 4}
 
 
+def test_short_items_are_found(spark):
+    items, docs, expected = [], [], set()
+    for size in range(1, 14):
+        words = [f"w{size}x{i}" for i in range(size)]
+        items.append((size, " ".join(words)))
+        places = combinations(range(size), 2) if size >= 10 else [(), (0,)]
+        for changed in places:
+            text = " ".join("other" if i in changed else w for i, w in enumerate(words))
+            for doc, found in ((text, size >= 10 or not changed), (f"before {text} after", size >= 10 or (size >= 5 and not changed))):
+                expected |= {(len(docs), size)} if found else set()
+                docs.append((len(docs), doc))
+    docs.append((len(docs), " ".join("other" if i in (0, 4, 8) else f"w13x{i}" for i in range(13))))
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame([*items, (99, ""), (98, "?!")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(frame, benchmark).collect()} == expected
+
+
+def test_a_leak_is_its_longest_run(spark):
+    item = [f"w{i}" for i in range(70)]
+    text = [w if i < 15 or i >= 40 else f"other{i}" for i, w in enumerate(item)]
+    frame = spark.createDataFrame([(1, " ".join(text))], "doc_id long, text string")
+    (leak,) = find_leaks(frame, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert 38 <= leak.first_token <= 40 and leak.first_token + leak.n_tokens <= 70 and leak.n_equal >= 0.8 * leak.n_tokens
+
+
 def test_packing_keeps_every_text_and_its_limits(odd_docs, no_docs):
     bins = pack_documents(odd_docs, capacity=1000, source_places=2).collect()
     assert sum(len(t) for b in bins for t in b.texts) == sum(len(r.text or "") for r in odd_docs.collect())
