@@ -1,6 +1,6 @@
 """Column expressions shared by the operators: text, numbers and dates."""
 
-from ordersieve.functions.dates import DATE_LAYOUTS, date_layout, parse_flexible_date
+from ordersieve.functions.dates import DATE_LAYOUTS, date_layout, parse_flexible_date, parse_squeezed_date
 from ordersieve.functions.numbers import (
     nan_to_null,
     parse_decimal_text,
@@ -18,6 +18,7 @@ __all__ = [
     "parse_decimal_text",
     "parse_integer_text",
     "parse_flexible_date",
+    "parse_squeezed_date",
     "parse_rate",
     "parse_squeezed_rate",
     "round_half_even",

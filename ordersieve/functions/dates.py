@@ -43,11 +43,35 @@ def _layout_index(text: Column) -> Column:
     )
 
 
+MONTHS = "jan feb mar apr may jun jul aug sep oct nov dec"
+
+
+def _iso_text(text: Column, index: Column) -> Column:
+    """The text's year, month and day as yyyy-M-d, which Spark casts much faster than it reads a pattern."""
+
+    def parts(separator: str) -> list[Column]:
+        return [F.split_part(text, F.lit(separator), F.lit(i)) for i in (1, 2, 3)]
+
+    def iso(year: Column, month: Column, day: Column) -> Column:
+        return F.concat_ws("-", year, month, day)
+
+    day, name, year = parts(" ")
+    month = ((F.instr(F.lit(MONTHS), F.lower(name)) + 3) / 4).cast("int")
+    slashed, hyphened = parts("/"), parts("-")
+    return (
+        F.when(index == 0, iso(year, month.cast("string"), day))
+        .when(index == 1, iso(slashed[2], slashed[0], slashed[1]))
+        .when(index == 2, iso(hyphened[2], hyphened[1], hyphened[0]))
+        .when(index == 3, text)
+    )
+
+
+# The shapes of all layouts.
+_ANY_SHAPE = "|".join(shape for _, shape, _ in DATE_LAYOUTS)
+
+
 def _parse_text(text: Column, index: Column) -> Column:
-    parsed = F.lit(None).cast("date")
-    for i, (_, shape, pattern) in enumerate(DATE_LAYOUTS):
-        parsed = F.when((index == i) & text.rlike(shape), F.try_to_date(text, pattern)).otherwise(parsed)
-    return parsed
+    return F.when(text.rlike(_ANY_SHAPE), _iso_text(text, index).try_cast("date"))
 
 
 # What the parts of a layout such as %d/%m/%Y match, and the Spark pattern that reads them.
@@ -69,7 +93,11 @@ def parse_flexible_date(col: Column, layouts: Sequence[str] | None = None) -> Co
 
     Other ``layouts`` than the built-in ones are tried in their order.
     """
-    text = squeeze_whitespace(col)
+    return parse_squeezed_date(squeeze_whitespace(col), layouts)
+
+
+def parse_squeezed_date(text: Column, layouts: Sequence[str] | None = None) -> Column:
+    """``parse_flexible_date`` for text whose whitespace is already squeezed and trimmed."""
     if layouts is None:
         return _parse_text(text, _layout_index(text))
     readers = [read_layout(layout) for layout in layouts]

@@ -11,12 +11,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode whitespace: the White_Space property plus the information
-# separators U+001C to U+001F, which Python's str.isspace also counts.
+# separators U+001C to U+001F, which Python's str.isspace also counts. The
+# first two ranges rule out visible ASCII characters at once.
 WHITESPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A"
-    "\\u2028\\u2029\\u202F\\u205F\\u3000]"
+    "[\\x00-\\x20\\x7F-\\x{10FFFF}&&[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A"
+    "\\u2028\\u2029\\u202F\\u205F\\u3000]]"
 )
 
+# A run of whitespace that is anything but one plain space.
+_ODD_RUN = f" {WHITESPACE_CLASS}+|(?! ){WHITESPACE_CLASS}+"
+
+# ASCII words, one space apart, whose letters all come before their digits and
+# signs: here a run of letters only ever starts a word. Most values look like this.
+_PLAIN_WORDS = "^[A-Za-z]*+[!-@\\[-`{-~]*+(?: (?=[!-~])[A-Za-z]*+[!-@\\[-`{-~]*+)*+\\z"
+
 # A character that is not a cased letter, followed by a cased letter: the
 # place where a new run of letters starts.
 _RUN_START = "(\\P{LC})(?=\\p{LC})"
@@ -27,7 +35,7 @@ def squeeze_whitespace(col: Column) -> Column:
 
     Null stays null; whitespace-only text becomes the empty string.
     """
-    return F.trim(F.regexp_replace(col, WHITESPACE_CLASS + "+", " "))
+    return F.trim(F.regexp_replace(col, _ODD_RUN, " "))
 
 
 def title_case(col: Column) -> Column:
@@ -49,6 +57,9 @@ def title_case(col: Column) -> Column:
 
 
 def standardize(col: Column) -> Column:
-    """Squeeze whitespace, then title-case."""
-    squeezed = squeeze_whitespace(col)
-    return title_case(squeezed)
+    """Squeeze whitespace, then title-case.
+
+    Plain words need no more than ``initcap``, which saves most of the time.
+    """
+    trimmed = F.trim(col)
+    return F.when(trimmed.rlike(_PLAIN_WORDS), F.initcap(trimmed)).otherwise(title_case(squeeze_whitespace(col)))

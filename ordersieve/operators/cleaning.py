@@ -13,14 +13,14 @@ money, reconcile it against the reported figures, and flag the status.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions import (
-    parse_flexible_date,
+    parse_squeezed_date,
     parse_rate,
     parse_squeezed_rate,
     round_half_even,
@@ -42,8 +42,20 @@ from ordersieve.schemas import (
 
 def standardize_text(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Squeeze whitespace and title-case the descriptive text columns."""
-    columns = TEXT_COLUMNS if columns is None else columns
-    return df.withColumns({c: standardize(F.col(c)) for c in columns})
+    return each_value(df, TEXT_COLUMNS if columns is None else columns, standardize)
+
+
+def each_value(df: DataFrame, columns: list[str], *steps: Callable[[Column], Column]) -> DataFrame:
+    """Apply ``steps``, one after the other, to the values of several columns of one type.
+
+    The steps are written once for all columns. Spelled out for each column
+    they make one method too long for the JVM to compile, which then
+    interprets the whole cleaning stage.
+    """
+    values = F.array(*[F.col(c) for c in columns])
+    for step in steps:
+        values = F.transform(values, step)
+    return df.withColumn("_values", values).withColumns({c: F.col("_values")[i] for i, c in enumerate(columns)}).drop("_values")
 
 
 def fill_missing(df: DataFrame, region_fill: str = FILL_TEXT, ship_mode_fill: str = FILL_TEXT) -> DataFrame:
@@ -125,14 +137,8 @@ def parse_dates(df: DataFrame, layouts: Sequence[str] | None = None) -> DataFram
     ``%d/%m/%Y``; the first one that reads a text decides.
     The texts stay available as ``raw_order_date`` and ``raw_ship_date``.
     """
-    return df.withColumns(
-        {"raw_order_date": F.col("order_date"), "raw_ship_date": F.col("ship_date")}
-    ).withColumns(
-        {
-            "order_date": parse_flexible_date(F.col("raw_order_date"), layouts),
-            "ship_date": parse_flexible_date(F.col("raw_ship_date"), layouts),
-        }
-    )
+    raw = df.withColumns({"raw_order_date": F.col("order_date"), "raw_ship_date": F.col("ship_date")})
+    return each_value(raw, ["order_date", "ship_date"], squeeze_whitespace, lambda text: parse_squeezed_date(text, layouts))
 
 
 def validate_dates(df: DataFrame) -> DataFrame:
