@@ -225,16 +225,19 @@ def audit_rows(rows: DataFrame, flagged: DataFrame, order_col: str = "row_id", f
     usual ones, by which the variants were grouped as well.
     """
     key = [*VARIANT_KEY, *(further_key or [])]
+    # Sorting by a number first spares nearly all comparisons of whole keys.
+    number = F.xxhash64(*[F.col(c) for c in key]).alias("_number")
     right = flagged.select(
+        number,
         variant_key(further_key).alias("_variant"),
         "variant_rows",
         F.col("first")["_order"].alias("first_order"),
         "exact_duplicate_row",
         "conflicting_duplicate_order_id",
     )
-    packed = rows.select(variant_key(further_key).alias("_variant"), *[c for c in rows.columns if c not in key])
+    packed = rows.select(number, variant_key(further_key).alias("_variant"), *[c for c in rows.columns if c not in key])
     unpacked = [F.col("_variant")[c].alias(c) if c in key else F.col(c) for c in rows.columns]
-    joined = packed.join(right, "_variant").select(*unpacked, *right.columns[1:])
+    joined = packed.join(right, ["_number", "_variant"]).select(*unpacked, *right.columns[2:])
     return joined.withColumns(
         {
             "kept": F.col(order_col) == F.col("first_order"),
