@@ -1,9 +1,9 @@
 """Sales KPIs that are current after every arrival of export rows.
 
 Copies of an order row count once, so only rows with a comparison key not seen
-before can change a KPI. Structured Streaming keeps the keys seen so far in its
-state and looks up just the keys of the rows that arrive; nothing merged earlier
-is read again. What is new is summed per group and added to the running sums,
+before can change a KPI. Structured Streaming keeps 128-bit fingerprints of the
+keys seen so far in its state and looks up just those of the rows that arrive;
+nothing merged earlier is read again. What is new is summed per group and added to the running sums,
 a small table with one row per group.
 
 Progress, state and sums all live under one folder. The sums of a batch are
@@ -15,19 +15,27 @@ state in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.operators.cleaning import clean_rows
-from ordersieve.operators.kpis import add_kpi_sums, kpi_sums, kpi_values
+from ordersieve.operators.kpis import KPI_KEYS, add_kpi_sums, kpi_sums, kpi_values
 from ordersieve.plans.jobs import stacked_kpis
 from ordersieve.schemas import RAW_ORDERS_SCHEMA, VARIANT_KEY
 from ordersieve.sources.orders import scan_orders
 from ordersieve.sources.rules_sheet import RuleParameters
 
+FINGERPRINT = ["key_1", "key_2"]
 MEASURED = ["order_year", "order_month", "shipping_delay_days", "calculated_sales", "calculated_profit", "profit_margin"]
 
 
+def fingerprint() -> dict[str, Column]:
+    """Two 64-bit hashes of the comparison key. Hashing passes over nulls, so which values are null is hashed as well."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in VARIANT_KEY])
+    orders = (VARIANT_KEY, VARIANT_KEY[::-1])
+    return {name: F.xxhash64(F.lit(i), nulls, *order) for i, (name, order) in enumerate(zip(FINGERPRINT, orders, strict=True))}
+
+
 class KpiStream:
     """KPIs over the export files that land under ``landing_path``, kept under ``folder``."""
 
@@ -62,7 +70,8 @@ class KpiStream:
         """Start the stream; with ``available_now`` it takes every file present and stops. Returns the StreamingQuery."""
         arrivals = self.spark.readStream.schema(RAW_ORDERS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(self.landing_path)
         rows = clean_rows(scan_orders(arrivals), **self.params.for_cleaning())
-        first_seen = rows.select(*VARIANT_KEY, *MEASURED).dropDuplicates(VARIANT_KEY)
+        groups = {c for keys in KPI_KEYS.values() for c in keys} - set(MEASURED)
+        first_seen = rows.withColumns(fingerprint()).select(*FINGERPRINT, "order_id", *sorted(groups), *MEASURED).dropDuplicates(FINGERPRINT)
         writer = first_seen.writeStream.outputMode("append").foreachBatch(self.add).option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
 

@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir, diff
+from frames import raw_frame
+from ordersieve.operators.cleaning import clean_rows
 from ordersieve.operators.kpis import kpi_groups
 from ordersieve.plans.audit import OrderAudit
 from ordersieve.plans.jobs import stacked_kpis
-from ordersieve.schemas import RAW_ORDERS_SCHEMA
+from ordersieve.schemas import RAW_ORDERS_SCHEMA, VARIANT_KEY
 from ordersieve.sources.orders import scan_orders
-from ordersieve.streaming.kpi_stream import KpiStream
+from ordersieve.streaming.kpi_stream import FINGERPRINT, KpiStream, fingerprint
 
 
 def rows_of(df):
@@ -45,3 +47,9 @@ def test_kpis_after_every_arrival(spark, scratch_dir, monkeypatch):
         problem = diff(rows_of(stream.kpis()), rows_of(expected))
         assert not problem, problem
     assert {r[0] for r in rows_of(stream.kpis(0))} == {r[0] for r in rows_of(stream.kpis())}
+
+
+def test_fingerprints_tell_nulls_in_different_columns_apart(spark):
+    rows = [{"customer_id": "A"}, {"customer_name": "A"}, {"state": "A"}, {"city": "A"}, {"city": "A"}]
+    keys = clean_rows(scan_orders(raw_frame(spark, rows))).withColumns(fingerprint())
+    assert keys.select(*FINGERPRINT).distinct().count() == keys.select(*VARIANT_KEY).distinct().count() == 4
