@@ -590,7 +590,7 @@ def merge_exports_in_order(table, rows: DataFrame, unit: str = "quarter") -> int
     merges = 0
     for batch in batches:
         batch_files = files.where(F.col("merge_batch") == F.lit(batch)).select("export_file")
-        merges += table.merge(rows.join(batch_files, "export_file", "left_semi"))
+        merges += table.merge(rows.join(F.broadcast(batch_files), "export_file", "left_semi"))
     return merges
 
 

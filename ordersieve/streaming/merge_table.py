@@ -159,8 +159,10 @@ class MergeTable:
         rewrites = self._rewrites()
         current = state.where(F.col("merge") == F.col("stored_in"))
         if not rewrites.isEmpty():
-            rewritten = state.join(rewrites.select(F.col("part").alias("stored_in")), "stored_in", "left_semi")
-            current = current.unionByName(rewritten).join(rewrites.select(F.col("replaced").alias("stored_in")), "stored_in", "left_anti")
+            rewritten = state.join(F.broadcast(rewrites.select(F.col("part").alias("stored_in"))), "stored_in", "left_semi")
+            current = current.unionByName(rewritten).join(
+                F.broadcast(rewrites.select(F.col("replaced").alias("stored_in"))), "stored_in", "left_anti"
+            )
         return current.withColumnRenamed("merge", "part")
 
     def _summaries(self, through: str | None = None, pending: str | None = None) -> DataFrame:
@@ -176,7 +178,7 @@ class MergeTable:
         counted = counted_entries(log)
         # Listed after the log was read, so that every logged part is there.
         state = self._state()
-        committed = state.join(counted, ["part", "export_file", "delivery"], "left_semi")
+        committed = state.join(F.broadcast(counted), ["part", "export_file", "delivery"], "left_semi")
         return committed if pending is None else committed.unionByName(state.where(F.col("part") == pending))
 
     def variants(self, through: str | None = None, pending: str | None = None) -> DataFrame:
@@ -228,14 +230,14 @@ class MergeTable:
         log = self.log()
         counted = counted_entries(log)
         if batch is None:
-            rows = rows.withColumn("delivery", F.lit(WHOLE_FILE)).join(counted, "export_file", "left_anti")
+            rows = rows.withColumn("delivery", F.lit(WHOLE_FILE)).join(F.broadcast(counted), "export_file", "left_anti")
         elif not log.where((F.col("stream_id") == batch[0]) & (F.col("batch_id") == batch[1])).isEmpty():
             return None
         else:
             landed = F.col("landed_file") if "landed_file" in rows.columns else F.lit(f"{batch[0]}#{batch[1]}")
             rows = rows.withColumn("delivery", landed)
             known = (rows.export_file == counted.export_file) & counted.delivery.isin(F.lit(WHOLE_FILE), rows.delivery)
-            rows = rows.join(counted, known, "left_anti")
+            rows = rows.join(F.broadcast(counted), known, "left_anti")
         part = f"p{uuid.uuid4().hex}"
         path = f"{self.table_dir}/state/part={part}"
         summaries = self._recognize_erased(self._summarize(rows)).withColumn("merge", F.lit(part))
@@ -307,10 +309,13 @@ class MergeTable:
         state = self._state()
         named = state.where(readable)
         affected = named.join(active, "customer_id", "left_anti").select("stored_in").distinct()
+        # A part may hold a year of rows, so rows are never brought together by part: the few names go to them.
+        state = state.join(F.broadcast(affected), "stored_in", "left_semi")
         # Rows without a readable id need no look at the active customers.
-        kept = state.where(~readable).unionByName(named.join(active, "customer_id", "left_semi"))
-        erased = named.join(active, "customer_id", "left_anti").withColumns(fingerprints(self.identity_key))
-        rows = kept.unionByName(erased).join(affected, "stored_in", "left_semi")
+        judged = state.where(readable).join(active.withColumn("_active", F.lit(True)), "customer_id", "left")
+        hidden = fingerprints(self.identity_key)
+        judged = judged.withColumns({c: F.when(F.col("_active"), F.col(c)).otherwise(value) for c, value in hidden.items()})
+        rows = state.where(~readable).unionByName(judged.drop("_active"))
         part = f"e{uuid.uuid4().hex}"
         path = f"{self.table_dir}/state/part={part}"
         self._own_parts.add(part)
