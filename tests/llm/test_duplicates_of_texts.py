@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 
+import numpy as np
+
+from ordersieve.llm.buffers import BASE, TABLE_POWERS, powers
 from ordersieve.llm.exact_copies import drop_exact_copies, split_buckets, text_groups
 from ordersieve.llm.repeated_passages import LENGTH, remove_repeats
 from ordersieve.llm.similar_texts import drop_similar, similar_groups
@@ -82,3 +85,11 @@ def test_one_text_copied_many_times(spark):
     assert all(copies[i] == ((1497, 500, i == 1497), (i, 1, True), (1499, 500, i == 1499))[i % 3] for i in range(1500))
     groups = {r.doc_id: r.component_id for r in similar_groups(docs).collect()}
     assert groups == {i: (0, 1, i)[i % 3] for i in range(1500)}
+
+
+def test_pieces_share_one_table_of_powers():
+    """The powers behind the fingerprints depend on nothing in the text, so they are not worked out per piece."""
+    assert np.shares_memory(powers(10), powers(20))
+    assert powers(5).tolist() == [pow(BASE, i, 1 << 64) for i in range(5)]
+    longer = powers(TABLE_POWERS + 2)
+    assert longer[:-2].tolist() == powers(TABLE_POWERS).tolist() and int(longer[-1]) == pow(BASE, TABLE_POWERS + 1, 1 << 64)
