@@ -25,17 +25,22 @@ _ODD_RUN = f" {WHITESPACE_CLASS}+|(?! ){WHITESPACE_CLASS}+"
 # signs: here a run of letters only ever starts a word. Most values look like this.
 _PLAIN_WORDS = "^[A-Za-z]*+[!-@\\[-`{-~]*+(?: (?=[!-~])[A-Za-z]*+[!-@\\[-`{-~]*+)*+\\z"
 
-# A character that is not a cased letter, followed by a cased letter: the
-# place where a new run of letters starts.
-_RUN_START = "(\\P{LC})(?=\\p{LC})"
+# Visible ASCII words, one space apart: nothing to squeeze.
+_SINGLE_SPACED = "^(?:[!-~]++ ?)*+\\z"
+
+# A character that is neither a cased letter nor a space, followed by a cased
+# letter: the place within a word where a new run of letters starts.
+_RUN_START = "(?<=[^\\p{LC} ])(?=\\p{LC})"
 
 
 def squeeze_whitespace(col: Column) -> Column:
     """Collapse every run of Unicode whitespace to one space and trim the ends.
 
-    Null stays null; whitespace-only text becomes the empty string.
+    Null stays null; whitespace-only text becomes the empty string. Most text
+    needs no more than a trim, which one quick look tells.
     """
-    return F.trim(F.regexp_replace(col, _ODD_RUN, " "))
+    trimmed = F.trim(col)
+    return F.when(trimmed.rlike(_SINGLE_SPACED), trimmed).otherwise(F.trim(F.regexp_replace(col, _ODD_RUN, " ")))
 
 
 def title_case(col: Column) -> Column:
@@ -43,17 +48,15 @@ def title_case(col: Column) -> Column:
 
     A run restarts after any character that is not a cased letter, so
     ``o'neil`` gives ``O'Neil``, ``usb-c`` gives ``Usb-C`` and ``3m`` gives
-    ``3M``. Spark's ``initcap`` only starts a word after a space, so the
-    text is prepared for it: spaces are parked as tabs, a space is put
-    before every letter that starts a run, ``initcap`` is applied, and the
-    inserted spaces are dropped and the tabs turned back into spaces.
+    ``3M``. Spark's ``initcap`` only starts a word after a space, so a tab and
+    a space are put before every letter that starts a run within a word,
+    ``initcap`` is applied, and what was inserted is dropped.
 
     Expects text squeezed by ``squeeze_whitespace``, which holds no tabs.
     Everything stays a native expression inside whole-stage codegen.
     """
-    parked = F.translate(col, " ", "\t")
-    split = F.regexp_replace(parked, _RUN_START, "$1 ")
-    return F.translate(F.replace(F.initcap(split), F.lit(" "), F.lit("")), "\t", " ")
+    split = F.regexp_replace(col, _RUN_START, "\t ")
+    return F.replace(F.initcap(split), F.lit("\t "), F.lit(""))
 
 
 def standardize(col: Column) -> Column:

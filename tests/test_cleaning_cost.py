@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from frames import raw_frame
-from ordersieve.functions.text import standardize, title_case
+from ordersieve.functions.text import squeeze_whitespace, standardize, title_case
 from ordersieve.operators.cleaning import clean_rows
 from ordersieve.schemas import TEXT_COLUMNS
 from ordersieve.sources.orders import scan_orders
@@ -23,3 +23,24 @@ def test_plain_words_are_cased_like_all_others(spark):
     squeezed = F.trim(F.regexp_replace("t", "\\s+", " "))
     rows = frame.select(standardize(F.col("t")).alias("got"), title_case(squeezed).alias("expected")).collect()
     assert [r.got for r in rows] == [r.expected for r in rows]
+
+
+def optimized(frame):
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_casing_needs_one_search_and_one_replacement(spark):
+    # Values made up for the test.
+    frame = spark.createDataFrame([("usb-c  o'neil 3m",), ("élan a.b",)], "t string")
+    cased = frame.select(title_case(F.regexp_replace("t", " +", " ")).alias("t"))
+    assert [r.t for r in cased.collect()] == ["Usb-C O'Neil 3M", "Élan A.B"]
+    assert "translate(" not in optimized(cased)
+
+
+def test_single_spaced_text_is_only_trimmed(spark):
+    # Values made up for the test.
+    texts = {" a b ": "a b", "": "", "   ": "", "a\t b": "a b", "a  b": "a b", "\xa0é b\n": "é b", "a\n": "a"}
+    squeezed = spark.createDataFrame([(t,) for t in texts], "t string").select(squeeze_whitespace(F.col("t")).alias("t"))
+    assert [r.t for r in squeezed.collect()] == list(texts.values())
+    plan = optimized(squeezed)
+    assert 0 <= plan.find("RLIKE") < plan.find("regexp_replace(")
