@@ -72,15 +72,19 @@ def _first_struct(order: Column, bits: Column, carry: dict[str, Column]) -> Colu
     return F.struct(order.alias("_order"), *[v.alias(k) for k, v in carry.items()], *flags)
 
 
-def _with_first(aggregated: DataFrame, carry: list[str], per: list[str]) -> DataFrame:
+def _with_first(aggregated: DataFrame, carry: list[str], per: list[str], least: list[str]) -> DataFrame:
     first = _first_struct(
         F.col("_first_order"), F.col("_first_bits"), {c: F.col(f"_first_{c}") for c in carry}
     )
-    return aggregated.select(*per, *VARIANT_KEY, "variant_rows", first.alias("first"), *_COUNT_COLUMNS)
+    return aggregated.select(*per, *VARIANT_KEY, "variant_rows", first.alias("first"), *_COUNT_COLUMNS, *[f"least_{c}" for c in least])
 
 
 def summarize_variants(
-    rows: DataFrame, order_col: str = "row_id", carry: list[str] | None = None, per: list[str] | None = None
+    rows: DataFrame,
+    order_col: str = "row_id",
+    carry: list[str] | None = None,
+    per: list[str] | None = None,
+    least: list[str] | None = None,
 ) -> DataFrame:
     """One row per variant of cleaned, flagged rows (and per value of the ``per`` columns).
 
@@ -91,10 +95,12 @@ def summarize_variants(
     row-level flag); and ``varying_patterns``, a bitmap of the distinct
     combinations of ``VARYING_FLAGS`` seen among its rows (bit ``p`` set for
     combination ``p``). Together with the first row's other flags it gives
-    every distinct flag text of the variant.
+    every distinct flag text of the variant. For each column named in ``least``,
+    ``least_<column>`` is its smallest value among the variant's rows.
     """
     carry = [] if carry is None else carry
     per = [] if per is None else per
+    least = [] if least is None else least
     order = F.col(order_col)
     aggregated = rows.groupBy(*per, *VARIANT_KEY).agg(
         F.count(F.lit(1)).alias("variant_rows"),
@@ -105,8 +111,9 @@ def summarize_variants(
         F.count_if(F.col("discount_is_percent_text")).alias("n_percent_text"),
         F.count_if(~any_flag(ROW_FLAGS)).alias("n_clean"),
         F.bit_or(_bit(flag_mask(VARYING_FLAGS))).alias("varying_patterns"),
+        *[F.min(c).alias(f"least_{c}") for c in least],
     )
-    return _with_first(aggregated, carry, per)
+    return _with_first(aggregated, carry, per, least)
 
 
 def merge_variant_summaries(*summaries: DataFrame) -> DataFrame:
@@ -136,7 +143,7 @@ def merge_variant_summaries(*summaries: DataFrame) -> DataFrame:
         F.sum("n_clean").alias("n_clean"),
         F.bit_or("varying_patterns").alias("varying_patterns"),
     )
-    return _with_first(aggregated, carry, [])
+    return _with_first(aggregated, carry, [], [])
 
 
 def summarize_order_ids(variants: DataFrame) -> DataFrame:

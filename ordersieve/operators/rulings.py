@@ -24,13 +24,19 @@ def rulings_in_force(rows: DataFrame, rulings: DataFrame) -> DataFrame:
     variants change nothing. ``rows`` are cleaned rows with ``exported_at``.
     Rulings without an order id, or on ids that have no rows, are left out.
     """
+    # Copies are folded before the join, so an id with many of them costs no more than others.
+    variants = rows.where(F.col("order_id").isNotNull()).groupBy(*VARIANT_KEY).agg(F.min("exported_at").alias("least_exported_at"))
+    return rulings_on_variants(variants, rulings)
+
+
+def rulings_on_variants(variants: DataFrame, rulings: DataFrame) -> DataFrame:
+    """``rulings_in_force`` for variants that are known already, each with its ``least_exported_at``."""
     latest = rulings.groupBy("order_id").agg(F.max(F.struct("ruled_at", "accepted")).alias("ruling"))
     latest = latest.select("order_id", "ruling.ruled_at", "ruling.accepted")
-    # Copies are folded before the join, so an id with many of them costs no more than others.
-    variants = rows.where(F.col("order_id").isNotNull()).groupBy(*VARIANT_KEY).agg(F.min("exported_at").alias("first_exported_at"))
-    variants = variants.select("order_id", variant_key().alias("variant"), "first_exported_at")
+    known = variants.where(F.col("order_id").isNotNull())
+    known = known.select("order_id", variant_key().alias("variant"), F.col("least_exported_at").alias("first_exported_at"))
     seen = (F.max("first_exported_at") < F.first("ruled_at")) & F.bool_or(F.col("variant") == F.col("accepted"))
-    return variants.join(latest, "order_id").groupBy("order_id").agg(F.first("accepted").alias("accepted"), seen.alias("stands"))
+    return known.join(latest, "order_id").groupBy("order_id").agg(F.first("accepted").alias("accepted"), seen.alias("stands"))
 
 
 def apply_rulings(cleaned: DataFrame, in_force: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ class OrderAudit:
     tokens and NaN as null), plus the column named by ``order_col`` that
     gives source order. ``carry`` names further input columns to keep with
     each variant's first row (for example a source name). ``further_key``
-    names columns that have to be equal between copies as well.
+    names columns that have to be equal between copies as well. ``least`` names
+    columns whose smallest value among its copies each variant keeps.
     """
 
     scanned: DataFrame
@@ -51,6 +52,7 @@ class OrderAudit:
     order_col: str = "row_id"
     carry: list[str] = field(default_factory=list)
     further_key: list[str] = field(default_factory=list)
+    least: list[str] = field(default_factory=list)
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -60,7 +62,7 @@ class OrderAudit:
     @cached_property
     def variant_summary(self) -> DataFrame:
         """One row per variant: size, first row and per-flag row counts."""
-        return summarize_variants(self.rows, self.order_col, self.carry, self.further_key)
+        return summarize_variants(self.rows, self.order_col, self.carry, self.further_key, self.least)
 
     @cached_property
     def variants(self) -> DataFrame:
@@ -93,7 +95,7 @@ class OrderAudit:
         if rows is not False:
             needed = [self.order_col, *VARIANT_KEY, *self.further_key, *ROW_FLAGS, "discount_is_percent_text"]
             self.rows = written(self.rows if rows is True else self.rows.select(*dict.fromkeys([*needed, *self.carry, *rows])), "rows")
-        self.variant_summary = written(summarize_variants(self.rows, self.order_col, self.carry, self.further_key), "variant_summary")
+        self.variant_summary = written(summarize_variants(self.rows, self.order_col, self.carry, self.further_key, self.least), "variant_summary")
         # Flagging reads the written summary twice (variants and per-id
         # results). For one output that is cheaper than writing the flagged
         # table too; jobs with several outputs ask for it with ``flagged``.

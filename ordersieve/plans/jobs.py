@@ -43,7 +43,7 @@ from ordersieve.operators.kpis import (
     without_payments,
 )
 from ordersieve.operators.reports import QUALITY_SUMMARY_PARTS, ROW_SUMMARIES, SUMMARY_NAMES
-from ordersieve.operators.rulings import apply_rulings, rulings_in_force
+from ordersieve.operators.rulings import apply_rulings, rulings_on_variants
 from ordersieve.plans.audit import OrderAudit
 from ordersieve.schemas import BUSINESS_COLUMNS, CLEANED_COLUMNS, TEXT_COLUMNS
 from ordersieve.sources.orders import read_raw_orders, scan_orders, scanned_orders
@@ -666,8 +666,8 @@ def settle_reviewed_orders(orders: DataFrame, rulings: DataFrame, output_dir: st
     """
     spark = orders.sparkSession
     folder = run_dir(spark, "reviewed_orders")
-    audit = OrderAudit(orders).materialize(folder, rows=["exported_at"])
-    in_force = spark.read.parquet(write_table(rulings_in_force(audit.rows, rulings), folder, "rulings"))
+    audit = OrderAudit(orders, least=["exported_at"]).materialize(folder, rows=["exported_at"])
+    in_force = spark.read.parquet(write_table(rulings_on_variants(audit.variant_summary, rulings), folder, "rulings"))
     judged = apply_rulings(cleaned_from_variants(audit.variants, with_flags=True), in_force)
     write_table(judged.where("rejected").select(*CLEANED_COLUMNS), output_dir, "rejected_orders")
     kept = judged.where("not rejected").drop("rejected")

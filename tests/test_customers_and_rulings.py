@@ -8,6 +8,7 @@ from frames import raw_frame
 from ordersieve.operators.analysis import missing_exports
 from ordersieve.operators.customers import customer_retention
 from ordersieve.operators.duplicates import variant_key
+from ordersieve.operators.rulings import rulings_in_force, rulings_on_variants
 from ordersieve.plans.audit import OrderAudit
 from ordersieve.plans.jobs import settle_reviewed_orders
 from ordersieve.sources.orders import scan_orders
@@ -82,3 +83,14 @@ def test_rulings_settle_orders_until_they_change(spark, scratch_dir):
     }
     rejected = spark.read.parquet(f"{scratch_dir}/rejected_orders")
     assert [(r.order_id, r.city) for r in rejected.collect()] == [("settled", "Elm")]
+
+
+def test_variants_know_when_they_were_first_exported(spark):
+    """Rulings follow from the variant table, without another look at the rows."""
+    early, late = dt.datetime(2024, 6, 1), dt.datetime(2024, 8, 1)
+    rows = [ORDER | {"exported_at": late}, ORDER | {"exported_at": early}, ORDER | {"city": "Oak", "exported_at": late}]
+    audit = OrderAudit(scan_orders(raw_frame(spark, rows)), least=["exported_at"])
+    assert {(r.city, r.least_exported_at) for r in audit.variant_summary.collect()} == {(None, early), ("Oak", late)}
+    ruled = audit.rows.where("city = 'Oak'").select("order_id", variant_key().alias("accepted"))
+    ruled = ruled.selectExpr("order_id", "timestamp_ntz '2024-09-01 00:00:00' AS ruled_at", "accepted")
+    assert rulings_on_variants(audit.variant_summary, ruled).collect() == rulings_in_force(audit.rows, ruled).collect()
