@@ -59,6 +59,25 @@ def variant_key(further: list[str] | None = None) -> Column:
     return F.struct(*[F.col(c) for c in [*VARIANT_KEY, *(further or [])]])
 
 
+FINGERPRINT = ["key_1", "key_2"]
+
+
+def fingerprint(further: list[str] | None = None) -> dict[str, Column]:
+    """Two 64-bit hashes of the comparison key (and ``further`` columns), which stand for it where rows are only matched.
+
+    They spare sending the whole key through every shuffle. Hashing passes over
+    nulls, so which values are null is hashed as well.
+    """
+    key = [*VARIANT_KEY, *(further or [])]
+    nulls = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in key])
+    return {name: F.xxhash64(F.lit(i), nulls, *order) for i, (name, order) in enumerate(zip(FINGERPRINT, (key, key[::-1]), strict=True))}
+
+
+def with_fingerprint(df: DataFrame, further: list[str] | None = None) -> DataFrame:
+    """``df`` with the ``FINGERPRINT`` of its comparison key, unless it has one already."""
+    return df if set(FINGERPRINT) <= set(df.columns) else df.withColumns(fingerprint(further))
+
+
 # The first row's row flags and percent-text mark travel as bits of one
 # integer, so every aggregation buffer stays fixed-width and Spark can use
 # hash aggregation (a struct buffer forces sorting all rows).
@@ -66,17 +85,27 @@ _FIRST_BITS = [*ROW_FLAGS, "discount_is_percent_text"]
 _COUNT_COLUMNS = [*[f"n_{f}" for f in ROW_FLAGS], "n_percent_text", "n_clean", "varying_patterns"]
 
 
+def packed_flags() -> Column:
+    """A cleaned row's flags and percent-text mark as one integer."""
+    return flag_mask(_FIRST_BITS)
+
+
+def unpack_flags(rows: DataFrame, packed: str = "flags") -> DataFrame:
+    """The columns that ``packed_flags`` put into one integer."""
+    return rows.withColumns({f: F.col(packed).bitwiseAND(F.lit(1 << i)) != 0 for i, f in enumerate(_FIRST_BITS)})
+
+
 def _first_struct(order: Column, bits: Column, carry: dict[str, Column]) -> Column:
     """The ``first`` struct from the first row's order, bit-packed flags and carried values."""
     flags = [(bits.bitwiseAND(F.lit(1 << i)) != 0).alias(f) for i, f in enumerate(_FIRST_BITS)]
     return F.struct(order.alias("_order"), *[v.alias(k) for k, v in carry.items()], *flags)
 
 
-def _with_first(aggregated: DataFrame, carry: list[str], per: list[str], least: list[str]) -> DataFrame:
+def _with_first(aggregated: DataFrame, carry: list[str], key: list[str], least: list[str]) -> DataFrame:
     first = _first_struct(
         F.col("_first_order"), F.col("_first_bits"), {c: F.col(f"_first_{c}") for c in carry}
     )
-    return aggregated.select(*per, *VARIANT_KEY, "variant_rows", first.alias("first"), *_COUNT_COLUMNS, *[f"least_{c}" for c in least])
+    return aggregated.select(*key, "variant_rows", first.alias("first"), *_COUNT_COLUMNS, *[f"least_{c}" for c in least])
 
 
 def summarize_variants(
@@ -85,6 +114,7 @@ def summarize_variants(
     carry: list[str] | None = None,
     per: list[str] | None = None,
     least: list[str] | None = None,
+    key: list[str] | None = None,
 ) -> DataFrame:
     """One row per variant of cleaned, flagged rows (and per value of the ``per`` columns).
 
@@ -97,12 +127,15 @@ def summarize_variants(
     combination ``p``). Together with the first row's other flags it gives
     every distinct flag text of the variant. For each column named in ``least``,
     ``least_<column>`` is its smallest value among the variant's rows.
+    ``key`` names other columns that tell variants apart, such as the
+    ``FINGERPRINT`` and the few values of the key that are needed.
     """
     carry = [] if carry is None else carry
     per = [] if per is None else per
     least = [] if least is None else least
+    key = [*per, *(VARIANT_KEY if key is None else key)]
     order = F.col(order_col)
-    aggregated = rows.groupBy(*per, *VARIANT_KEY).agg(
+    aggregated = rows.groupBy(*key).agg(
         F.count(F.lit(1)).alias("variant_rows"),
         F.min(order).alias("_first_order"),
         F.min_by(flag_mask(_FIRST_BITS), order).alias("_first_bits"),
@@ -113,7 +146,7 @@ def summarize_variants(
         F.bit_or(_bit(flag_mask(VARYING_FLAGS))).alias("varying_patterns"),
         *[F.min(c).alias(f"least_{c}") for c in least],
     )
-    return _with_first(aggregated, carry, per, least)
+    return _with_first(aggregated, carry, key, least)
 
 
 def merge_variant_summaries(*summaries: DataFrame) -> DataFrame:
@@ -143,7 +176,7 @@ def merge_variant_summaries(*summaries: DataFrame) -> DataFrame:
         F.sum("n_clean").alias("n_clean"),
         F.bit_or("varying_patterns").alias("varying_patterns"),
     )
-    return _with_first(aggregated, carry, [], [])
+    return _with_first(aggregated, carry, VARIANT_KEY, [])
 
 
 def summarize_order_ids(variants: DataFrame) -> DataFrame:
@@ -188,10 +221,11 @@ def flag_variants(variants: DataFrame, rule: str = "single_row_variant") -> Data
         conflict_rule(rule).alias("conflicting_duplicate_order_id"),
     )
     missing = F.col("order_id").isNull()
+    key = FINGERPRINT if set(FINGERPRINT) <= set(variants.columns) else VARIANT_KEY
     keyed = variants.withColumns(
         {
             "_id_missing": missing,
-            "_id_key": F.when(missing, F.xxhash64(*[F.col(c) for c in VARIANT_KEY]).cast("string")).otherwise(
+            "_id_key": F.when(missing, F.xxhash64(*[F.col(c) for c in key]).cast("string")).otherwise(
                 F.col("order_id")
             ),
         }
@@ -216,9 +250,12 @@ def cleaned_from_variants(flagged: DataFrame, extra: list[str] | None = None, wi
     extra = [] if extra is None else extra
     df = flagged.withColumns({f: F.col("first")[f] for f in ROW_FLAGS})
     df = df.withColumns({e: F.col("first")[e] for e in extra})
-    df = recalculate_financials(date_features(df))
-    df = df.withColumn("data_quality_flag", flag_text(ALL_FLAGS))
-    return df.select(*extra, *CLEANED_COLUMNS, *(ALL_FLAGS if with_flags else []))
+    return cleaned_from_kept(df).select(*extra, *CLEANED_COLUMNS, *(ALL_FLAGS if with_flags else []))
+
+
+def cleaned_from_kept(kept: DataFrame) -> DataFrame:
+    """Kept rows with their comparison key and all 14 flags, with the derived columns and the flag text added."""
+    return recalculate_financials(date_features(kept)).withColumn("data_quality_flag", flag_text(ALL_FLAGS))
 
 
 def audit_rows(rows: DataFrame, flagged: DataFrame, order_col: str = "row_id", further_key: list[str] | None = None) -> DataFrame:
@@ -226,25 +263,21 @@ def audit_rows(rows: DataFrame, flagged: DataFrame, order_col: str = "row_id", f
 
     Adds ``exact_duplicate_row``, ``conflicting_duplicate_order_id``,
     ``variant_rows``, ``first_order`` (the kept row's ``order_col``), ``kept``
-    and ``data_quality_flag``. A join on the key struct, in which the key columns
-    travel once, brings the variant results back; a hot key is split by
-    adaptive skew-join handling. ``further_key`` are key columns besides the
-    usual ones, by which the variants were grouped as well.
+    and ``data_quality_flag``. The variant results come back by a join on the
+    ``FINGERPRINT`` of the comparison key, so only columns that are used later
+    travel with a row; a hot key is split by adaptive skew-join handling.
+    ``further_key`` are key columns besides the usual ones, by which the
+    variants were grouped as well.
     """
-    key = [*VARIANT_KEY, *(further_key or [])]
-    # Sorting by a number first spares nearly all comparisons of whole keys.
-    number = F.xxhash64(*[F.col(c) for c in key]).alias("_number")
-    right = flagged.select(
-        number,
-        variant_key(further_key).alias("_variant"),
+    right = with_fingerprint(flagged, further_key).select(
+        *FINGERPRINT,
         "variant_rows",
         F.col("first")["_order"].alias("first_order"),
         "exact_duplicate_row",
         "conflicting_duplicate_order_id",
     )
-    packed = rows.select(number, variant_key(further_key).alias("_variant"), *[c for c in rows.columns if c not in key])
-    unpacked = [F.col("_variant")[c].alias(c) if c in key else F.col(c) for c in rows.columns]
-    joined = packed.join(right, ["_number", "_variant"]).select(*unpacked, *right.columns[2:])
+    columns = [c for c in rows.columns if c not in FINGERPRINT]
+    joined = with_fingerprint(rows, further_key).join(right, FINGERPRINT).select(*columns, *right.columns[2:])
     return joined.withColumns(
         {
             "kept": F.col(order_col) == F.col("first_order"),

@@ -15,27 +15,20 @@ state in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.operators.cleaning import clean_rows
+from ordersieve.operators.duplicates import FINGERPRINT, fingerprint
 from ordersieve.operators.kpis import KPI_KEYS, add_kpi_sums, kpi_sums, kpi_values
 from ordersieve.plans.jobs import stacked_kpis
-from ordersieve.schemas import RAW_ORDERS_SCHEMA, VARIANT_KEY
+from ordersieve.schemas import RAW_ORDERS_SCHEMA
 from ordersieve.sources.orders import scan_orders
 from ordersieve.sources.rules_sheet import RuleParameters
 
-FINGERPRINT = ["key_1", "key_2"]
 MEASURED = ["order_year", "order_month", "shipping_delay_days", "calculated_sales", "calculated_profit", "profit_margin"]
 
 
-def fingerprint() -> dict[str, Column]:
-    """Two 64-bit hashes of the comparison key. Hashing passes over nulls, so which values are null is hashed as well."""
-    nulls = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in VARIANT_KEY])
-    orders = (VARIANT_KEY, VARIANT_KEY[::-1])
-    return {name: F.xxhash64(F.lit(i), nulls, *order) for i, (name, order) in enumerate(zip(FINGERPRINT, orders, strict=True))}
-
-
 class KpiStream:
     """KPIs over the export files that land under ``landing_path``, kept under ``folder``."""
 

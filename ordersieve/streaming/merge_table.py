@@ -1,23 +1,25 @@
 """A persistent cleaned-order table that absorbs new export files.
 
-The table keeps a variant summary of every row merged so far, one per export
-file (see ``operators.duplicates.summarize_variants``). All summary columns
-combine by sum, minimum or bitwise or, so the summaries of some files
-combine to exactly the summary of all their rows, and the cleaned table, the
-duplicate and conflict flags and the quality report are derived from it as
-in a full rebuild. Flags of rows merged earlier change as soon as a later
-file makes them copies or conflicts.
+The table keeps every row merged so far, cleaned, with its flags in one integer
+and a fingerprint of its comparison key. The cleaned table, the duplicate and
+conflict flags and the quality report are derived from them as in a full
+rebuild. Flags of rows merged earlier change as soon as a later file makes them
+copies or conflicts.
+
+Copies and conflicts are found among fingerprints and order ids alone. Only the
+cleaned table needs whole rows, and those are shuffled once, to pick the kept ones.
 
 Layout under the table folder:
 
-    state/part=<name>/   the summaries that one merge added
+    state/part=<name>/   the rows that one merge added
     log/part=<name>/     which export files they belong to
     rewrites/part=<name>/  which parts the part of that name replaces
+    variants/<name>/     what a stream's reports on that part were derived from
 
-A merge writes only its own rows' summaries, then its log entry, which is
+A merge writes only its own rows, then its log entry, which is
 the commit: a part that no log entry names does not count. Merges and
 withdrawals rewrite nothing, so merges that run at the same time keep each other's rows; if
-both took the same file, one of the two equal summaries counts.
+both took the same file, one of the two equal sets of rows counts.
 
 A file's rows may come whole (``merge``) or bit by bit from a stream, whose
 landed files each count once, whichever stream or checkpoint reads them. Rows
@@ -44,16 +46,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordersieve.operators.cleaning import clean_rows
+from ordersieve.operators.cleaning import any_flag, clean_rows
 from ordersieve.operators.duplicates import (
-    cleaned_from_variants,
+    FINGERPRINT,
+    cleaned_from_kept,
+    fingerprint,
     flag_variants,
-    merge_variant_summaries,
+    packed_flags,
     summarize_variants,
+    unpack_flags,
     variant_key,
 )
 from ordersieve.operators.reports import quality_report
-from ordersieve.schemas import RAW_ORDERS_SCHEMA, VARIANT_KEY
+from ordersieve.schemas import CLEANED_COLUMNS, RAW_ORDERS_SCHEMA, ROW_FLAGS, VARIANT_KEY
 from ordersieve.sources.orders import scan_orders
 from ordersieve.sources.rules_sheet import RuleParameters
 
@@ -73,6 +78,8 @@ MERGED, WITHDRAWN = "merged", "withdrawn"
 WHOLE_FILE = ""
 ERASED = "erased:"
 IDENTITY = ["customer_id", "customer_name"]
+# Up to so many variants are sent to the rows instead of shuffling the rows.
+FEW_VARIANTS = 500_000
 
 
 def is_erased(column: str) -> Column:
@@ -92,7 +99,7 @@ def without_erased(cleaned: DataFrame) -> DataFrame:
 
 
 def counted_entries(log: DataFrame) -> DataFrame:
-    """(export_file, delivery, part): the one summary that counts for each delivery of each file.
+    """(export_file, delivery, part): the one part that counts for each delivery of each file.
 
     These are deliveries merged after the file's last withdrawal. A whole file
     stands for all its deliveries; of repeated ones the first counts. The
@@ -122,6 +129,7 @@ class MergeTable:
         self.params = params or RuleParameters()
         self.identity_key = identity_key
         self._own_parts: set[str] = set()
+        self._with_variants: set[str] = set()
 
     # Reading ---------------------------------------------------------------
 
@@ -135,18 +143,24 @@ class MergeTable:
             return empty
 
     def log(self) -> DataFrame:
-        """Every merge and withdrawal of an export file; a merge names the part that holds the file's summary."""
+        """Every merge and withdrawal of an export file; a merge names the part that holds the file's rows."""
         return self._read("log", self.spark.createDataFrame([], LOG_SCHEMA))
 
-    def _summarize(self, rows: DataFrame) -> DataFrame:
+    def _clean(self, rows: DataFrame) -> DataFrame:
+        """Scanned rows as the table keeps them, but for their ``merge``, ``place`` and fingerprint."""
         cleaned = clean_rows(rows, **self.params.for_cleaning())
-        return summarize_variants(cleaned, carry=["exported_at"], per=["export_file", "delivery", "exported_at"])
+        return cleaned.select("export_file", "delivery", "exported_at", "row_id", *VARIANT_KEY, packed_flags().alias("flags"))
+
+    def _placed(self, rows: DataFrame, part: str) -> DataFrame:
+        """``place`` tells a stored row from all others, even where row ids repeat."""
+        place = F.xxhash64(F.lit(part), F.monotonically_increasing_id())
+        return rows.withColumns({"merge": F.lit(part), "place": place, **fingerprint()})
 
     @cached_property
-    def _no_summaries(self) -> DataFrame:
+    def _no_rows(self) -> DataFrame:
         """The state of an empty table."""
         rows = scan_orders(self.spark.createDataFrame([], RAW_ORDERS_SCHEMA)).withColumn("delivery", F.lit(WHOLE_FILE))
-        schema = self._summarize(rows).withColumns({"merge": F.lit(""), "part": F.lit("")}).schema
+        schema = self._placed(self._clean(rows), "").withColumn("part", F.lit("")).schema
         return self.spark.createDataFrame([], schema)
 
     def _rewrites(self) -> DataFrame:
@@ -154,8 +168,8 @@ class MergeTable:
         return self._read("rewrites", self.spark.createDataFrame([], "replaced string, part string"))
 
     def _state(self) -> DataFrame:
-        """All summaries, whether they count or not. ``part`` is the merge that added them, ``stored_in`` the part they are in now."""
-        state = self._read("state", self._no_summaries).withColumnRenamed("part", "stored_in")
+        """All rows, whether they count or not. ``part`` is the merge that added them, ``stored_in`` the part they are in now."""
+        state = self._read("state", self._no_rows).withColumnRenamed("part", "stored_in")
         rewrites = self._rewrites()
         current = state.where(F.col("merge") == F.col("stored_in"))
         if not rewrites.isEmpty():
@@ -165,8 +179,8 @@ class MergeTable:
             )
         return current.withColumnRenamed("merge", "part")
 
-    def _summaries(self, through: str | None = None, pending: str | None = None) -> DataFrame:
-        """The summaries that count: of all merged files, or as it was after the file ``through`` was merged.
+    def _rows(self, through: str | None = None, pending: str | None = None) -> DataFrame:
+        """The rows that count: of all merged files, or as it was after the file ``through`` was merged.
 
         ``pending`` names a part to include although it is not committed yet.
         """
@@ -178,21 +192,40 @@ class MergeTable:
         counted = counted_entries(log)
         # Listed after the log was read, so that every logged part is there.
         state = self._state()
-        committed = state.join(F.broadcast(counted), ["part", "export_file", "delivery"], "left_semi")
-        return committed if pending is None else committed.unionByName(state.where(F.col("part") == pending))
-
-    def variants(self, through: str | None = None, pending: str | None = None) -> DataFrame:
-        """The flagged variants of everything merged, or of a part of it (see ``_summaries``)."""
-        return flag_variants(merge_variant_summaries(self._summaries(through, pending)))
+        if pending is None:
+            return state.join(F.broadcast(counted), ["part", "export_file", "delivery"], "left_semi")
+        marked = state.join(F.broadcast(counted.withColumn("_counts", F.lit(True))), ["part", "export_file", "delivery"], "left")
+        return marked.where(F.col("_counts") | (F.col("part") == pending)).drop("_counts")
+
+    def variants(self, rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+        """The flagged variants of stored rows, by fingerprint; of their key they hold the order's id and status."""
+        return flag_variants(summarize_variants(unpack_flags(rows), carry=["place", *carry], key=[*FINGERPRINT, "order_id", "order_status"]))
+
+    def _pending_variants(self, part: str) -> DataFrame:
+        """The variants with a part that is not committed yet in them, written once for all that is derived from them."""
+        path = f"{self.table_dir}/variants/{part}"
+        if part not in self._with_variants:
+            rows = self._rows(pending=part).withColumn("is_new", F.col("part") == part)
+            self.variants(rows, carry=("is_new",)).write.mode("overwrite").parquet(path)
+            self._with_variants.add(part)
+        return self.spark.read.parquet(path)
+
+    def _cleaned(self, rows: DataFrame, variants: DataFrame, join: str = "shuffle_hash") -> DataFrame:
+        """The kept rows of ``variants`` in the 28 cleaned columns."""
+        first = variants.select(*FINGERPRINT, "first.place", "exact_duplicate_row", "conflicting_duplicate_order_id")
+        # Hashing the few values of each variant spares sorting whole rows.
+        kept = rows.join(first.hint(join), [*FINGERPRINT, "place"])
+        return without_erased(cleaned_from_kept(unpack_flags(kept)).select(*CLEANED_COLUMNS))
 
     def cleaned(self, through: str | None = None) -> DataFrame:
         """The cleaned table (28 columns) of everything merged so far, or as it was after the file ``through``."""
-        return without_erased(cleaned_from_variants(self.variants(through)))
+        rows = self._rows(through)
+        return self._cleaned(rows, self.variants(rows))
 
     def quality_report(self, pending: str | None = None) -> DataFrame:
         """The quality summaries over everything merged so far."""
         return quality_report(
-            self.variants(pending=pending),
+            self.variants(self._rows()) if pending is None else self._pending_variants(pending),
             high_discount_threshold=self.params.high_discount_threshold,
             completed_status=self.params.completed_status,
         )
@@ -204,20 +237,22 @@ class MergeTable:
         variant changes the duplicate and conflict flags of all rows of its
         id. Rows without an id change only their own variant.
         """
-        summaries = self._summaries(pending=part)
-        added = summaries.where(F.col("part") == part)
-        ids = added.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-        keys = added.where(F.col("order_id").isNull()).select(F.struct(*VARIANT_KEY).alias("_key")).distinct()
-        without_id = summaries.where(F.col("order_id").isNull()).withColumn("_key", F.struct(*VARIANT_KEY))
-        touched = summaries.join(ids, "order_id", "left_semi").unionByName(
-            without_id.join(keys, "_key", "left_semi").drop("_key")
-        )
-        return without_erased(cleaned_from_variants(flag_variants(merge_variant_summaries(touched))))
+        rows = self._rows(pending=part)
+        variants = self._pending_variants(part)
+        # What a new row can change: all rows of its order or, without an id, its copies.
+        owner = {"_has_id": F.col("order_id").isNotNull(), "_owner": F.coalesce(F.col("order_id"), F.concat_ws(" ", *FINGERPRINT))}
+        added = rows.where(F.col("part") == part).select(*[c.alias(name) for name, c in owner.items()]).distinct()
+        touched = variants.withColumns(owner).join(added, list(owner), "left_semi")
+        new = self._cleaned(rows.where(F.col("part") == part), touched.where("first.is_new"))
+        # Few rows merged earlier are touched as a rule, and they need not be shuffled to be found.
+        earlier = touched.where("not first.is_new")
+        few = earlier.limit(FEW_VARIANTS + 1).count() <= FEW_VARIANTS
+        return new.unionByName(self._cleaned(rows.where(F.col("part") != part), earlier, "broadcast" if few else "shuffle_hash"))
 
     # Merging ---------------------------------------------------------------
 
     def stage(self, rows: DataFrame, batch: tuple[str, int] | None = None) -> str | None:
-        """Write the summaries of scanned export rows as a part that does not count before ``commit``.
+        """Write scanned export rows, cleaned, as a part that does not count before ``commit``.
 
         Without ``batch``, the rows are those of whole files, and files that
         count already are left out. ``batch`` is the stream and number of a
@@ -240,10 +275,10 @@ class MergeTable:
             rows = rows.join(F.broadcast(counted), known, "left_anti")
         part = f"p{uuid.uuid4().hex}"
         path = f"{self.table_dir}/state/part={part}"
-        summaries = self._recognize_erased(self._summarize(rows)).withColumn("merge", F.lit(part))
+        cleaned = self._placed(self._recognize_erased(self._clean(rows)), part)
         self._own_parts.add(part)
-        summaries.write.parquet(path)
-        return None if self.spark.read.schema(summaries.schema).parquet(path).isEmpty() else part
+        cleaned.write.parquet(path)
+        return None if self.spark.read.schema(cleaned.schema).parquet(path).isEmpty() else part
 
     def _append_log(self, entries: DataFrame, name: str) -> None:
         """Add log entries, one per export file and delivery: a single small file appears at once or not at all."""
@@ -257,7 +292,7 @@ class MergeTable:
         files = (
             self.spark.read.parquet(f"{self.table_dir}/state/part={part}")
             .groupBy("export_file", "delivery")
-            .agg(F.min("first.exported_at").alias("first_exported_at"))
+            .agg(F.min("exported_at").alias("first_exported_at"))
         )
         entries = files.withColumns({"action": F.lit(MERGED), "stream_id": F.lit(stream_id), "batch_id": F.lit(batch_id)})
         self._append_log(entries, part)
@@ -278,17 +313,17 @@ class MergeTable:
 
     # Expiring customers ----------------------------------------------------
 
-    def _recognize_erased(self, summaries: DataFrame) -> DataFrame:
-        """New summaries with fingerprints in those that are copies of rows whose identity was erased."""
+    def _recognize_erased(self, rows: DataFrame) -> DataFrame:
+        """New rows with fingerprints of id and name in those that are copies of rows whose identity was erased."""
         if self._rewrites().isEmpty():
-            return summaries
+            return rows
         if self.identity_key is None:
             raise ValueError("this table has expired customers: merging into it needs its identity_key")
         hidden = fingerprints(self.identity_key)
         erased = self._state().where(is_erased("customer_id")).select(variant_key().alias("_hidden")).distinct()
-        keyed = summaries.withColumn("_hidden", F.struct(*[hidden.get(c, F.col(c)).alias(c) for c in VARIANT_KEY]))
+        keyed = rows.withColumn("_hidden", F.struct(*[hidden.get(c, F.col(c)).alias(c) for c in VARIANT_KEY]))
         joined = keyed.join(erased.withColumn("_erased", F.lit(True)), "_hidden", "left")
-        return joined.withColumns({c: F.when(F.col("_erased"), F.col("_hidden")[c]).otherwise(F.col(c)) for c in IDENTITY}).select(*summaries.columns)
+        return joined.withColumns({c: F.when(F.col("_erased"), F.col("_hidden")[c]).otherwise(F.col(c)) for c in IDENTITY}).select(*rows.columns)
 
     def expire_customers(self, months: int = 12) -> bool:
         """Erase id and name of customers without an export in the last ``months`` months; returns whether there were any.
@@ -301,7 +336,7 @@ class MergeTable:
         """
         if self.identity_key is None:
             raise ValueError("expiring customers needs an identity_key")
-        counted = self._summaries()
+        counted = self._rows()
         cutoff = counted.agg((F.max("exported_at") - F.make_ym_interval(F.lit(0), F.lit(months))).alias("cutoff"))
         last = counted.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.max("exported_at").alias("last"))
         active = last.join(F.broadcast(cutoff), F.col("last") >= F.col("cutoff")).select("customer_id")
@@ -319,7 +354,7 @@ class MergeTable:
         part = f"e{uuid.uuid4().hex}"
         path = f"{self.table_dir}/state/part={part}"
         self._own_parts.add(part)
-        rows.withColumnsRenamed({"part": "merge", "stored_in": "replaced"}).write.parquet(path)
+        rows.withColumnsRenamed({"part": "merge", "stored_in": "replaced"}).withColumns(fingerprint()).write.parquet(path)
         replaced = self.spark.read.schema("replaced string").parquet(path).distinct()
         if replaced.isEmpty():
             return False
@@ -342,15 +377,15 @@ class MergeTable:
     def flagged_rows_by_file(self) -> DataFrame:
         """(export_file, first_exported_at, flagged_rows): rows of each counted file with any quality flag.
 
-        Counted from the summaries: all rows of a duplicated or conflicting
-        variant carry a flag; of the others, those with a row-level flag.
+        All rows of a duplicated or conflicting variant carry a flag; of the
+        others, those with a row-level flag.
         """
-        by_file = self._summaries().select("export_file", F.struct(*VARIANT_KEY).alias("key"), "variant_rows", "n_clean", "first.exported_at")
+        rows = self._rows()
         duplicate = F.col("exact_duplicate_row") | F.col("conflicting_duplicate_order_id")
-        flags = self.variants().select(F.struct(*VARIANT_KEY).alias("key"), duplicate.alias("duplicate"))
-        flagged = F.col("variant_rows") - F.when(F.col("duplicate"), F.lit(0)).otherwise(F.col("n_clean"))
-        counts = by_file.join(flags, "key").groupBy("export_file")
-        return counts.agg(F.min("exported_at").alias("first_exported_at"), F.sum(flagged).alias("flagged_rows"))
+        duplicates = self.variants(rows).where(duplicate).select(*FINGERPRINT, F.lit(True).alias("_duplicate"))
+        clean = ~any_flag(ROW_FLAGS) & F.col("_duplicate").isNull()
+        marked = unpack_flags(rows).join(duplicates, FINGERPRINT, "left")
+        return marked.groupBy("export_file").agg(F.min("exported_at").alias("first_exported_at"), F.count_if(~clean).alias("flagged_rows"))
 
     def merge(self, rows: DataFrame) -> bool:
         """Merge whole export files (scanned, with load metadata); returns whether any of them was new."""
