@@ -22,11 +22,13 @@ from pyspark.sql import DataFrame
 
 from ordersieve.operators.cleaning import clean_rows
 from ordersieve.operators.duplicates import (
+    FINGERPRINT,
     audit_rows,
     cleaned_from_variants,
     flag_texts_of_variants,
     flag_variants,
     summarize_variants,
+    with_fingerprint,
 )
 from ordersieve.operators.kpis import completed_orders, non_completed_orders, problem_payments
 from ordersieve.operators.reports import ROW_SUMMARIES, countable_rows, flagged_rows, quality_report
@@ -69,7 +71,7 @@ class OrderAudit:
         """One row per variant with its duplicate and conflict flags."""
         return flag_variants(self.variant_summary, self.conflict_rule)
 
-    def materialize(self, work_dir: str, rows: bool | list[str] = False, flagged: bool = False) -> "OrderAudit":
+    def materialize(self, work_dir: str, rows: bool | list[str] = False, flagged: bool = False, whole_keys: bool = True) -> "OrderAudit":
         """Write the variant summary (and with ``rows`` the cleaned rows) and read from it.
 
         ``rows`` may list the columns that are needed of each row besides its
@@ -84,6 +86,12 @@ class OrderAudit:
         running tasks. ``work_dir`` must be a new folder for this run.
         With ``flagged`` the flagged variants are written as well, for
         jobs that derive several outputs from them.
+
+        Without ``whole_keys`` copies are told by the fingerprint of their key,
+        and of the key itself the variants keep only the order's id and status.
+        That is all that flags, counts and reports need, and it spares moving
+        every text of every row; ``cleaned`` does not work then. The cleaned
+        rows are written in place of the variant summary.
         """
         spark = self.scanned.sparkSession
         base = work_dir.rstrip("/")
@@ -92,6 +100,16 @@ class OrderAudit:
             df.write.mode("overwrite").parquet(f"{base}/{name}")
             return spark.read.parquet(f"{base}/{name}")
 
+        if not whole_keys:
+            needed = [self.order_col, "order_id", "order_status", *ROW_FLAGS, "discount_is_percent_text", *FINGERPRINT]
+            cleaned = with_fingerprint(self.rows, self.further_key)
+            self.rows = written(cleaned if rows is True else cleaned.select(*dict.fromkeys([*needed, *self.carry, *(rows or [])])), "rows")
+            known = [*FINGERPRINT, "order_id", "order_status"]
+            self.variant_summary = summarize_variants(self.rows, self.order_col, self.carry, least=self.least, key=known)
+            self.variants = flag_variants(self.variant_summary, self.conflict_rule)
+            if flagged:
+                self.variants = written(self.variants, "variants")
+            return self
         if rows is not False:
             needed = [self.order_col, *VARIANT_KEY, *self.further_key, *ROW_FLAGS, "discount_is_percent_text"]
             self.rows = written(self.rows if rows is True else self.rows.select(*dict.fromkeys([*needed, *self.carry, *rows])), "rows")

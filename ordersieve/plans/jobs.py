@@ -75,12 +75,17 @@ def raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_orders(read_raw_orders(spark, table(data_dir, "raw_orders")))
 
 
-def order_audit(spark: SparkSession, data_dir: str, rows: bool | list[str] = False, **options) -> OrderAudit:
+def order_audit(spark: SparkSession, data_dir: str, **options) -> OrderAudit:
     """The audit preset over the store exports in ``data_dir``, with its variant
-    table (and with ``rows`` its cleaned rows, or the listed columns of them)
-    written to a new run folder."""
+    table written to a new run folder."""
+    return OrderAudit(raw_orders(spark, data_dir), **options).materialize(run_dir(spark, "order_audit"))
+
+
+def flag_audit(spark: SparkSession, data_dir: str, rows: bool | list[str] = False, **options) -> OrderAudit:
+    """The same for outputs that need flags and counts but no cleaned table. Of
+    its cleaned rows, ``rows`` names the columns that are needed besides their flags."""
     audit = OrderAudit(raw_orders(spark, data_dir), **options)
-    return audit.materialize(run_dir(spark, "order_audit"), rows=rows)
+    return audit.materialize(run_dir(spark, "order_audit"), rows=rows, whole_keys=False)
 
 
 def lazy_order_audit(spark: SparkSession, data_dir: str, **options) -> OrderAudit:
@@ -155,19 +160,19 @@ def validate_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_audit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input row, cleaned, with all 14 flags and the flag text."""
-    return order_audit(spark, data_dir, rows=True).audit_table()
+    return flag_audit(spark, data_dir, rows=True).audit_table()
 
 
 def quality_flag_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_audit(spark, data_dir, rows=[]).rows_with_flags().select("row_id", "data_quality_flag")
+    return flag_audit(spark, data_dir, rows=[]).rows_with_flags().select("row_id", "data_quality_flag")
 
 
 def mark_exact_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_audit(spark, data_dir, rows=[]).rows_with_flags().select("row_id", "exact_duplicate_row")
+    return flag_audit(spark, data_dir, rows=[]).rows_with_flags().select("row_id", "exact_duplicate_row")
 
 
 def mark_conflicting_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_audit(spark, data_dir, rows=[]).rows_with_flags().select("row_id", "conflicting_duplicate_order_id")
+    return flag_audit(spark, data_dir, rows=[]).rows_with_flags().select("row_id", "conflicting_duplicate_order_id")
 
 
 def drop_exact_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,7 +292,7 @@ def weighted_margin_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _summary(name: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        audit = lazy_order_audit if name in ROW_SUMMARIES else order_audit
+        audit = lazy_order_audit if name in ROW_SUMMARIES else flag_audit
         return audit(spark, data_dir).quality_report([name]).select("Metric", "Count")
 
     job.__name__ = name
@@ -305,23 +310,23 @@ final_clean_vs_flagged_count = _summary("final_clean_vs_flagged_count")
 
 
 def flagged_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_audit(spark, data_dir).flagged_rows()
+    return flag_audit(spark, data_dir).flagged_rows()
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five stacked summaries printed at the end of a run (16 rows)."""
-    return order_audit(spark, data_dir).quality_report(QUALITY_SUMMARY_PARTS).select("Metric", "Count")
+    return flag_audit(spark, data_dir).quality_report(QUALITY_SUMMARY_PARTS).select("Metric", "Count")
 
 
 def quality_report_dedup_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality report with per-row counts over the kept rows only."""
-    return order_audit(spark, data_dir).quality_report(basis="deduplicated")
+    return flag_audit(spark, data_dir).quality_report(basis="deduplicated")
 
 
 def rule_sheet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality summary with parameters read from the business rules sheet."""
     params = rule_parameters(read_business_rules(spark, table(data_dir, "business_rules")))
-    audit = order_audit(spark, data_dir, params=params)
+    audit = flag_audit(spark, data_dir, params=params)
     return audit.quality_report(QUALITY_SUMMARY_PARTS).select("Metric", "Count")
 
 
@@ -351,7 +356,7 @@ def write_kpi_report(spark: SparkSession, cleaned: DataFrame, output_dir: str, w
 
 def run_quality_report(spark: SparkSession, input_path: str, output_dir: str, work_dir: str) -> DataFrame:
     """Compute and write the quality report; returns the 23 summary rows."""
-    audit = OrderAudit(scan_orders(read_raw_orders(spark, input_path))).materialize(work_dir, flagged=True)
+    audit = OrderAudit(scan_orders(read_raw_orders(spark, input_path))).materialize(work_dir, flagged=True, whole_keys=False)
     write_quality_report(spark, audit, output_dir)
     return audit.quality_report()
 
@@ -412,19 +417,19 @@ def conflict_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.duplicate_overlap(order_audit(spark, data_dir).variants)
+    return analysis.duplicate_overlap(flag_audit(spark, data_dir).variants)
 
 
 def conflicting_ids_any_variant(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.conflicting_ids_any_variant(order_audit(spark, data_dir).variants)
+    return analysis.conflicting_ids_any_variant(flag_audit(spark, data_dir).variants)
 
 
 def issue_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.issue_rates(order_audit(spark, data_dir).variants)
+    return analysis.issue_rates(flag_audit(spark, data_dir).variants)
 
 
 def flag_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.flag_combinations(order_audit(spark, data_dir, rows=[]).rows_with_flags())
+    return analysis.flag_combinations(flag_audit(spark, data_dir, rows=[]).rows_with_flags())
 
 
 def duplicate_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -432,7 +437,7 @@ def duplicate_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_pattern_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.duplicate_pattern_census(order_audit(spark, data_dir).variants)
+    return analysis.duplicate_pattern_census(flag_audit(spark, data_dir).variants)
 
 
 def standardization_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -468,7 +473,7 @@ def reported_vs_calculated_by_region(spark: SparkSession, data_dir: str) -> Data
 
 
 def export_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.export_quality_monitor(order_audit(spark, data_dir, rows=["export_file", "exported_at"]).rows_with_flags())
+    return analysis.export_quality_monitor(flag_audit(spark, data_dir, rows=["export_file", "exported_at"]).rows_with_flags())
 
 
 def late_export_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -488,7 +493,8 @@ def discount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def issue_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate of every quality flag within each region, category, status and export month, against its overall rate."""
-    return analysis.issue_hotspots(order_audit(spark, data_dir, rows=["exported_at"]).rows_with_flags())
+    attributes = [a for a in analysis.HOTSPOT_ATTRIBUTES if a != "export_month"]
+    return analysis.issue_hotspots(flag_audit(spark, data_dir, rows=[*attributes, "exported_at"]).rows_with_flags())
 
 
 def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:

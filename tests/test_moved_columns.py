@@ -30,3 +30,8 @@ def table(spark, scratch_dir):
 def test_merged_rows_are_shuffled_once_for_the_cleaned_table(table):
     assert shuffles_of_texts(table.cleaned()) == 1
     assert shuffles_of_texts(table.flagged_rows_by_file()) == 0
+
+
+@pytest.mark.parametrize("job", [jobs.export_quality_monitor])
+def test_flags_reach_rows_without_their_texts(spark, job):
+    assert shuffles_of_texts(job(spark, data_dir("sf0.001"))) == 0
