@@ -32,6 +32,6 @@ def test_merged_rows_are_shuffled_once_for_the_cleaned_table(table):
     assert shuffles_of_texts(table.flagged_rows_by_file()) == 0
 
 
-@pytest.mark.parametrize("job", [jobs.export_quality_monitor, jobs.flag_combinations, jobs.issue_hotspots])
+@pytest.mark.parametrize("job", [jobs.export_quality_monitor, jobs.flag_combinations, jobs.issue_hotspots, jobs.mark_conflicting_ids_job])
 def test_flags_reach_rows_without_their_texts(spark, job):
     assert shuffles_of_texts(job(spark, data_dir("sf0.001"))) == 0
