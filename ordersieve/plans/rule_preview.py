@@ -13,7 +13,9 @@ from ordersieve.sources.rules_sheet import RuleParameters, compile_rules
 
 def flags_under(scanned: DataFrame, rules: RuleParameters, flags: list[str], work_dir: str) -> DataFrame:
     """(row_id, mask): the flags of every row under ``rules``, as bits in the order of ``flags``."""
-    rows = OrderAudit(scanned, params=rules).materialize(work_dir, rows=True).rows_with_flags()
+    audit = OrderAudit(scanned, params=rules)
+    further = [f for f in flags if f not in ALL_FLAGS and f in audit.rows.columns]
+    rows = audit.materialize(work_dir, rows=further, whole_keys=False).rows_with_flags()
     absent = {f: F.lit(False) for f in flags if f not in rows.columns}
     return rows.withColumns(absent).select("row_id", flag_mask(flags).alias("mask"))
 
