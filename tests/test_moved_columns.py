@@ -35,3 +35,7 @@ def test_merged_rows_are_shuffled_once_for_the_cleaned_table(table):
 @pytest.mark.parametrize("job", [jobs.export_quality_monitor, jobs.flag_combinations, jobs.issue_hotspots, jobs.mark_conflicting_ids_job])
 def test_flags_reach_rows_without_their_texts(spark, job):
     assert shuffles_of_texts(job(spark, data_dir("sf0.001"))) == 0
+
+
+def test_variants_for_counts_hold_no_texts(spark):
+    assert "product_name" not in jobs.flag_audit(spark, data_dir("sf0.001")).variants.columns
