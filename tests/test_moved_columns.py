@@ -39,3 +39,10 @@ def test_flags_reach_rows_without_their_texts(spark, job):
 
 def test_variants_for_counts_hold_no_texts(spark):
     assert "product_name" not in jobs.flag_audit(spark, data_dir("sf0.001")).variants.columns
+
+
+def test_a_pending_part_moves_only_its_own_texts(table, spark):
+    part = table.stage(scan_orders(raw_frame(spark, [{"row_id": 3, "order_id": "A", "city": "Oak", "export_file": "later"}])))
+    changed = table.changed_rows(part)
+    assert sorted((r.order_id, r.city) for r in changed.fillna("").collect()) == [("A", ""), ("A", "Oak")]
+    assert shuffles_of_texts(changed) <= 1
