@@ -46,3 +46,4 @@ def test_a_pending_part_moves_only_its_own_texts(table, spark):
     changed = table.changed_rows(part)
     assert sorted((r.order_id, r.city) for r in changed.fillna("").collect()) == [("A", ""), ("A", "Oak")]
     assert shuffles_of_texts(changed) <= 1
+    assert shuffles_of_texts(table.quality_report(pending=part)) == 0
