@@ -47,3 +47,8 @@ def test_a_pending_part_moves_only_its_own_texts(table, spark):
     assert sorted((r.order_id, r.city) for r in changed.fillna("").collect()) == [("A", ""), ("A", "Oak")]
     assert shuffles_of_texts(changed) <= 1
     assert shuffles_of_texts(table.quality_report(pending=part)) == 0
+
+
+def test_variants_of_an_order_are_counted_by_fingerprint(spark):
+    plan = plan_text(jobs.conflicting_ids_any_variant(spark, data_dir("sf0.001")))
+    assert "key_1" in plan and "product_name" not in plan
