@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordersieve.operators.duplicates import cleaned_from_variants
 from ordersieve.plans.audit import OrderAudit
@@ -22,5 +23,5 @@ def clean_export_folder(spark: SparkSession, path: str, work_dir: str) -> DataFr
     further = [FURTHER_COLUMNS] if FURTHER_COLUMNS in rows.columns else []
     audit = OrderAudit(scan_orders(rows), order_col="source_order", further_key=further).materialize(f"{work_dir}/audit")
     cleaned = cleaned_from_variants(audit.variants, extra=["_order"])
-    placed = cleaned.select(*source_place("_order"), *CLEANED_COLUMNS).join(files.drop("file_path"), "file_no")
+    placed = cleaned.select(*source_place("_order"), *CLEANED_COLUMNS).join(F.broadcast(files.drop("file_path")), "file_no")
     return placed.select("source_file", "source_row", *CLEANED_COLUMNS)

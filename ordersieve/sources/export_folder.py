@@ -39,7 +39,9 @@ def read_export_folder(spark: SparkSession, path: str, work_dir: str) -> tuple[D
     files = list_files(rows, work_dir)
     row_index = F.col("_metadata.row_index").alias("row_index")
     packed = [F.struct(*further).alias(FURTHER_COLUMNS)] if further else []
-    placed = rows.select(*BUSINESS_COLUMNS, *packed, F.col("_metadata.file_path").alias("file_path"), row_index).join(files, "file_path")
+    placed = rows.select(*BUSINESS_COLUMNS, *packed, F.col("_metadata.file_path").alias("file_path"), row_index)
+    # The short list goes to the rows: shuffled by file, all rows of a file would meet in one task.
+    placed = placed.join(F.broadcast(files), "file_path")
     order = F.col("file_no") * ROWS_PER_FILE + F.col("row_index")
     return placed.withColumn("source_order", order).drop("file_path", "source_file", "file_no", "row_index"), files
 

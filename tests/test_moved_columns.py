@@ -9,6 +9,7 @@ import pytest
 from compare import data_dir
 from frames import raw_frame
 from ordersieve.plans import jobs
+from ordersieve.sources.export_folder import read_export_folder
 from ordersieve.sources.orders import scan_orders
 from ordersieve.streaming.merge_table import MergeTable
 from test_plans import plan_text
@@ -52,3 +53,16 @@ def test_a_pending_part_moves_only_its_own_texts(table, spark):
 def test_variants_of_an_order_are_counted_by_fingerprint(spark):
     plan = plan_text(jobs.conflicting_ids_any_variant(spark, data_dir("sf0.001")))
     assert "key_1" in plan and "product_name" not in plan
+
+
+def test_rows_of_a_folder_stay_where_they_are_read(spark, scratch_dir):
+    raw_frame(spark, [{"order_id": "A"}, {"order_id": "B"}]).write.parquet(f"{scratch_dir}/in")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As with a folder too large for Spark to guess that the list of its files is short.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows, _ = read_export_folder(spark, f"{scratch_dir}/in", f"{scratch_dir}/work")
+        assert shuffles_of_texts(rows) == 0
+        assert rows.count() == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
