@@ -30,9 +30,8 @@ def _layout_index(text: Column) -> Column:
     """Which layout could read the text, judged by its separators alone.
 
     Only one layout can read a given text (each has its own separators, and
-    the two hyphen layouts differ in where the first hyphen is), so picking
-    it by cheap string searches lets every value run one shape check and
-    one parse instead of trying the layouts in turn.
+    the two hyphen layouts differ in where the first hyphen is), so cheap
+    string searches tell which one has read a date.
     """
     hyphen = F.instr(text, "-")
     return (
@@ -46,32 +45,21 @@ def _layout_index(text: Column) -> Column:
 MONTHS = "jan feb mar apr may jun jul aug sep oct nov dec"
 
 
-def _iso_text(text: Column, index: Column) -> Column:
-    """The text's year, month and day as yyyy-M-d, which Spark casts much faster than it reads a pattern."""
+# The layouts of numbers only, or any other text, and how their parts make up yyyy-M-d. No part is left of other text.
+_NUMBERS = (
+    "^(?:([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})|([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
+    "|([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})|(?s:.*))\\z"
+)
+_YEAR_MONTH_DAY = "$1$6$9-$2$4$8-$3$5$7"
 
-    def parts(separator: str) -> list[Column]:
-        return [F.split_part(text, F.lit(separator), F.lit(i)) for i in (1, 2, 3)]
 
-    def iso(year: Column, month: Column, day: Column) -> Column:
-        return F.concat_ws("-", year, month, day)
-
-    day, name, year = parts(" ")
-    month = ((F.instr(F.lit(MONTHS), F.lower(name)) + 3) / 4).cast("int")
-    slashed, hyphened = parts("/"), parts("-")
-    return (
-        F.when(index == 0, iso(year, month.cast("string"), day))
-        .when(index == 1, iso(slashed[2], slashed[0], slashed[1]))
-        .when(index == 2, iso(hyphened[2], hyphened[1], hyphened[0]))
-        .when(index == 3, text)
-    )
-
-
-# The shapes of all layouts.
-_ANY_SHAPE = "|".join(shape for _, shape, _ in DATE_LAYOUTS)
-
-
-def _parse_text(text: Column, index: Column) -> Column:
-    return F.when(text.rlike(_ANY_SHAPE), _iso_text(text, index).try_cast("date"))
+def _parse_text(text: Column) -> Column:
+    """The date that the text stands for, written as yyyy-M-d first, which Spark casts much faster than it reads a pattern."""
+    name = F.lower(F.substring(text, -8, 3))
+    month = ((F.instr(F.lit(MONTHS), name) + 3) / 4).cast("int").cast("string")
+    worded = F.concat_ws("-", F.right(text, F.lit(4)), month, F.substring_index(text, " ", 1))
+    iso = F.when(F.instr(text, " ") == 0, F.regexp_replace(text, _NUMBERS, _YEAR_MONTH_DAY)).when(text.rlike(DATE_LAYOUTS[0][1]), worded)
+    return iso.try_cast("date")
 
 
 # What the parts of a layout such as %d/%m/%Y match, and the Spark pattern that reads them.
@@ -99,7 +87,7 @@ def parse_flexible_date(col: Column, layouts: Sequence[str] | None = None) -> Co
 def parse_squeezed_date(text: Column, layouts: Sequence[str] | None = None) -> Column:
     """``parse_flexible_date`` for text whose whitespace is already squeezed and trimmed."""
     if layouts is None:
-        return _parse_text(text, _layout_index(text))
+        return _parse_text(text)
     readers = [read_layout(layout) for layout in layouts]
     if None in readers:
         raise ValueError(f"unreadable date layout in {list(layouts)}")
@@ -113,6 +101,6 @@ def date_layout(col: Column) -> Column:
     names = F.array(*[F.lit(name) for name, _, _ in DATE_LAYOUTS])
     return (
         F.when(col.isNull(), F.lit("missing"))
-        .when(_parse_text(text, index).isNotNull(), F.element_at(names, index + 1))
+        .when(_parse_text(text).isNotNull(), F.element_at(names, index + 1))
         .otherwise(F.lit("unreadable"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from frames import raw_frame
+from ordersieve.functions.dates import parse_squeezed_date
 from ordersieve.functions.text import squeeze_whitespace, standardize, title_case
 from ordersieve.operators.cleaning import clean_rows
 from ordersieve.schemas import TEXT_COLUMNS
@@ -44,3 +45,12 @@ def test_single_spaced_text_is_only_trimmed(spark):
     assert [r.t for r in squeezed.collect()] == list(texts.values())
     plan = optimized(squeezed)
     assert 0 <= plan.find("RLIKE") < plan.find("regexp_replace(")
+
+
+def test_dates_are_read_without_taking_them_apart(spark):
+    # Values made up for the test.
+    texts = {"7 Mar 2024": "2024-03-07", "3/7/2024": "2024-03-07", "07-03-2024": "2024-03-07", "2024-3-7": "2024-03-07"}
+    unreadable = ["2024-3-7T1/2", "12345-1-2", "7-3-2024 x", "31 Foo 2024", "13/13/2024", "2024/3/7", "-", ""]
+    dates = spark.createDataFrame([(t,) for t in [*texts, *unreadable]], "t string").select(parse_squeezed_date(F.col("t")).cast("string").alias("d"))
+    assert [r.d for r in dates.collect()] == [*texts.values(), *[None] * len(unreadable)]
+    assert "stringsplit" not in optimized(dates)
